@@ -1,8 +1,8 @@
 import pytest
 
 from sitewarden.session import start_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_data import write_awkward_tables
+from tests.support import sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
         "sitewarden tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -22,3 +23,40 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture(scope="session")
+def sample():
+    return sample_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_sample():
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each kind of input in turn: realistic tables, hostile ones, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def tables(tmp_path_factory):
+    """Writes the given rows as a new set of tables, and returns its folder."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def out(tmp_path):
+    return str(tmp_path / "out")
