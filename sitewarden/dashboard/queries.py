@@ -166,6 +166,6 @@ def slice_model(
     """Write the seven tables as the industry slicer leaves them, and list the surviving keys."""
     filters = pages.industry_slicer(industries)
     sliced = relationships.slice_model(Model.read(spark, data_dir), filters)
-    written = sliced.write(output_folder(spark, output_dir, "slice_model"))
+    written = sliced.write(output_folder(spark, "slice_model", data_dir, output_dir))
     keys = {table.name: written[table].select(F.col(table.key).alias("row_id")) for table in TABLES}
     return stack_labelled("table_name", keys)

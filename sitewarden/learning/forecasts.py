@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 from statistics import fmean
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,26 @@ from pyspark.sql import functions as F
 from sitewarden import tallies
 from sitewarden.functions.dates import first_day_of, month_number, month_number_of
 from sitewarden.functions.ratios import ratio_or_zero
+from sitewarden.learning.priors import TYPICAL_DEFICIENT_SHARE, TYPICAL_FAILED_SHARE, steadied
 from sitewarden.model import Model
-from sitewarden.operators.frames import named, one_row_each
+from sitewarden.operators.frames import one_row_each
+from sitewarden.operators.groups import join_groups
+from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.rollup import Tally, roll_up, with_totals
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, INCIDENTS, INSPECTIONS, SITES, Attribute
-from sitewarden.session import concurrently
 from sitewarden.sources.workspace import materialize
 
 HORIZON_MONTHS = 6
 _HISTORY_MONTHS = 24
 
+# How many incidents' worth of evidence the regression has against an industry's or a site's own.
+_INDUSTRY_PRIOR = 20
+_SITE_PRIOR = 4
+
+# The regression sees higher counts as this one, so that one extreme site cannot bend what is
+# typical of the others. The site's own estimate still uses its full count.
+_MOST_TYPICAL_INCIDENTS = 24
+
 
 def monthly_outlook(monthly: DataFrame, cutoff: date) -> dict[int, float]:
     """The expected total of each coming month, from `incident_count` by `month` number.
@@ -77,32 +87,28 @@ def industry_forecast(model: Model, cutoff: date) -> DataFrame:
 
 
 def site_forecast(model: Model, cutoff: date) -> DataFrame:
-    """The coming half year's total, shared among all sites by a Poisson regression.
+    """The coming half year's total, shared among all sites by their estimated incident rates.
 
-    The regression learns how the last half year's incidents followed from what was known of each
-    site before it: its size, its own incident rate, and how its inspections had gone.
+    A Poisson regression on a site's size and inspection results, adjusted for its industry, says
+    what is typical of such a site. The site's own record then pulls the estimate its way, the
+    harder the longer that record is (the gamma-Poisson credibility estimate).
     """
-    start = month_number_of(cutoff)
-    past, present = concurrently(
-        model.spark, lambda month: _site_features(model, month), (start - HORIZON_MONTHS, start)
-    )
-    if past.agg(F.variance("actual_incidents")).first()[0]:
-        regression = GeneralizedLinearRegression(
-            family="poisson",
-            labelCol="actual_incidents",
-            predictionCol="weight",
-            regParam=1e-3,
-            tol=1e-3,
+    sites = _with_typical_incidents(_site_records(model, cutoff))
+    adjustment = (F.sum("label") + _INDUSTRY_PRIOR) / (F.sum("typical") + _INDUSTRY_PRIOR)
+    industries = sites.groupBy("industry").agg(adjustment.alias("adjustment"))
+    typical = F.col("typical") * F.col("adjustment")
+    rate = typical * (_SITE_PRIOR + F.col("past_incidents")) / (_SITE_PRIOR + typical)
+    rated = materialize(
+        join_groups(sites, industries, ["industry"]).select(
+            "site_id", "actual_incidents", rate.alias("rate")
         )
-        weighted = regression.fit(past).transform(present)
-    else:
-        weighted = present.withColumn("weight", F.lit(1.0))
+    )
 
     outlook = monthly_outlook(_monthly_incidents(model, SITES["province"]), cutoff)
     # No incident so far does not make one impossible.
     total = max(sum(outlook.values()), 0.5)
-    expected = F.col("weight") * total / (weighted.agg(F.sum("weight")).first()[0] or 1.0)
-    return weighted.select("site_id", "actual_incidents", expected.alias("expected_incidents"))
+    expected = F.col("rate") * total / (rated.agg(F.sum("rate")).first()[0] or 1.0)
+    return rated.select("site_id", "actual_incidents", expected.alias("expected_incidents"))
 
 
 def _monthly_incidents(model: Model, by: Attribute) -> DataFrame:
@@ -110,32 +116,39 @@ def _monthly_incidents(model: Model, by: Attribute) -> DataFrame:
     return roll_up(model, [tallies.INCIDENT_COUNT], [month, by])
 
 
-def _site_features(model: Model, start: int) -> DataFrame:
-    """Every site's `features` just before the month `start`, and its incidents from then on."""
-    first_day, month = first_day_of(start), month_number("incident_date")
-    model = model.where(EQUIPMENT, F.col("install_date") < first_day)
-    model = model.where(INSPECTIONS, F.col("inspection_date") < first_day)
-    is_recent = month.between(start - _HISTORY_MONTHS + HORIZON_MONTHS, start - 1)
+def _site_records(model: Model, cutoff: date) -> DataFrame:
+    """Every site with its industry, its counts before the cutoff, and its incidents after it."""
+    start, month = month_number_of(cutoff), month_number("incident_date")
+    model = model.where(EQUIPMENT, F.col("install_date") < first_day_of(start))
+    model = model.where(INSPECTIONS, F.col("inspection_date") < first_day_of(start))
+    is_past = month.between(start - _HISTORY_MONTHS, start - 1)
     is_ahead = month.between(start, start + HORIZON_MONTHS - 1)
-    totals = with_totals(
-        model,
-        SITES,
-        [
-            tallies.ITEM_COUNT,
-            tallies.INSPECTION_COUNT,
-            tallies.DEFICIENT_COUNT,
-            tallies.FAILURE_COUNT,
-            Tally("recent_incidents", INCIDENTS, lambda: is_recent),
-            Tally("actual_incidents", INCIDENTS, lambda: is_ahead),
-        ],
+    counted = [
+        tallies.ITEM_COUNT,
+        tallies.INSPECTION_COUNT,
+        tallies.DEFICIENT_COUNT,
+        tallies.FAILURE_COUNT,
+        Tally("past_incidents", INCIDENTS, lambda: is_past),
+        Tally("actual_incidents", INCIDENTS, lambda: is_ahead),
+    ]
+    model = model.replace(sites=with_totals(model, SITES, counted))
+    sites = with_dimensions(model, SITES, [CUSTOMERS["industry"]])
+    return materialize(sites.select("site_id", "industry", *[tally.name for tally in counted]))
+
+
+def _with_typical_incidents(sites: DataFrame) -> DataFrame:
+    """Add the regression's `label` and its estimate, `typical`."""
+    inspections = F.col("inspection_count")
+    features = F.array(
+        F.log1p("total_equipment"),
+        steadied(F.col("deficient_inspections"), inspections, TYPICAL_DEFICIENT_SHARE, weight=10),
+        steadied(F.col("failed_inspections"), inspections, TYPICAL_FAILED_SHARE, weight=10),
+    )
+    label = F.least("past_incidents", F.lit(_MOST_TYPICAL_INCIDENTS))
+    sites = sites.withColumns({"features": array_to_vector(features), "label": label})
+    if not sites.agg(F.variance("label")).first()[0]:
+        return sites.withColumn("typical", F.lit(1.0))
+    regression = GeneralizedLinearRegression(
+        family="poisson", predictionCol="typical", regParam=1e-3, tol=1e-2
     )
-    # Ten typical inspections are added to each site's, to steady the shares of small sites.
-    inspections = F.col("inspection_count") + 10
-    features = {
-        "log_items": F.log1p("total_equipment"),
-        "log_incidents": F.log(F.col("recent_incidents") + 0.5),
-        "deficient_share": (F.col("deficient_inspections") + 3) / inspections,
-        "failed_share": (F.col("failed_inspections") + 0.8) / inspections,
-    }
-    stored = materialize(totals.select("site_id", "actual_incidents", *named(features)))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(stored)
+    return regression.fit(sites).transform(sites)

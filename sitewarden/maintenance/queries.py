@@ -28,7 +28,7 @@ def equipment_due_status(
 
 def equipment_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed of inserts, updates and deletes into equipment, and return the table."""
-    output_dir = output_folder(spark, output_dir, "equipment_merge")
+    output_dir = output_folder(spark, "equipment_merge", data_dir, output_dir)
     table = changes.working_equipment(read_table(spark, data_dir, EQUIPMENT), output_dir)
     return changes.merge_changes(table, read_table(spark, data_dir, EQUIPMENT_UPDATES))
 
@@ -40,7 +40,7 @@ def equipment_history(
     return history.record_history(
         read_table(spark, data_dir, EQUIPMENT),
         read_table(spark, data_dir, EQUIPMENT_UPDATES),
-        output_folder(spark, output_dir, "equipment_history"),
+        output_folder(spark, "equipment_history", data_dir, output_dir),
     )
 
 
@@ -48,7 +48,7 @@ def incremental_risk_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the equipment changes to the stored risk table, and list the customers who moved."""
-    output_dir = output_folder(spark, output_dir, "incremental_risk_refresh")
+    output_dir = output_folder(spark, "incremental_risk_refresh", data_dir, output_dir)
     table = RiskTable(Model.read(spark, data_dir), output_dir)
     return table.refresh(read_table(spark, data_dir, EQUIPMENT_UPDATES))
 
@@ -58,7 +58,7 @@ def assign_keys(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return uploads.append_uploads(
         read_table(spark, data_dir, INSPECTIONS),
         read_table(spark, data_dir, INSPECTION_UPLOADS),
-        output_folder(spark, output_dir, "assign_keys"),
+        output_folder(spark, "assign_keys", data_dir, output_dir),
     )
 
 
@@ -66,6 +66,6 @@ def post_uploads_to_equipment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Move the dates and status of each newly inspected item forward, and list those items."""
-    output_dir = output_folder(spark, output_dir, "post_uploads_to_equipment")
+    output_dir = output_folder(spark, "post_uploads_to_equipment", data_dir, output_dir)
     table = changes.working_equipment(read_table(spark, data_dir, EQUIPMENT), output_dir)
     return uploads.post_to_equipment(table, read_table(spark, data_dir, INSPECTION_UPLOADS), as_of)

@@ -8,6 +8,7 @@ none multiplies another and each parent is joined once.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -148,7 +149,14 @@ def _climb(
     amounts: Sequence[DataFrame], tallies: Sequence[Tally], lookup: DataFrame, how: str
 ) -> list[DataFrame]:
     """Total the amounts that hold the link in `lookup`'s first column, and join them to it."""
-    link = lookup.columns[0]
-    arriving = [rows for rows in amounts if link in rows.columns]
-    others = [rows for rows in amounts if link not in rows.columns]
-    return [*others, _combined(arriving, tallies).join(lookup, link, how).drop(link)]
+    # Facts travel together only if they have the same parents left, or a later join would drop some.
+    companions = defaultdict(list)
+    for rows in amounts:
+        companions[frozenset(c for c in rows.columns if c.startswith(_LINK))].append(rows)
+
+    link, climbed = lookup.columns[0], []
+    for links, frames in companions.items():
+        if link in links:
+            frames = [_combined(frames, tallies).join(lookup, link, how).drop(link)]
+        climbed += frames
+    return climbed

@@ -95,7 +95,7 @@ def load_equipment_files(lines: DataFrame, output_dir: str, as_of: date) -> Data
     """
     parsed = parse_files(lines, EQUIPMENT)
     is_well_formed = F.col("fault").isNull()
-    rejected = parsed.where(~is_well_formed).select("file_name", "line_text", "fault")
+    rejected = parsed.where(~is_well_formed).select("file_name", "line_no", "line_text", "fault")
     write_result(rejected, f"{output_dir}/quarantine", EQUIPMENT.name)
     typed = parsed.where(is_well_formed).select(
         *EQUIPMENT.columns, days_overdue(as_of).alias("days_overdue")

@@ -25,7 +25,7 @@ def model_rebuild(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Rebuild the seven tables with fresh due dates and statuses, and count what was written."""
-    output_dir = output_folder(spark, output_dir, "model_rebuild")
+    output_dir = output_folder(spark, "model_rebuild", data_dir, output_dir)
     return loading.row_counts(loading.rebuild(Model.read(spark, data_dir), output_dir, as_of))
 
 
@@ -37,8 +37,9 @@ def table_load(
     append: bool = False,
 ) -> DataFrame:
     """Replace one table of `output_dir` with that of `data_dir`, or append to it, and count it."""
-    declared, output_dir = TABLES_BY_NAME[table], output_folder(spark, output_dir, "table_load")
-    written = write_table(read_table(spark, data_dir, declared), output_dir, declared, append=append)
+    output_dir = output_folder(spark, "table_load", data_dir, output_dir)
+    rows = read_table(spark, data_dir, TABLES_BY_NAME[table])
+    written = write_table(rows, output_dir, TABLES_BY_NAME[table], append=append)
     return stack_labelled("table_name", {table: count_rows(written, "row_count")})
 
 
@@ -54,7 +55,7 @@ def bucketed_load(
 
     There are as many buckets as the session has shuffle partitions, unless told otherwise.
     """
-    output_dir = output_folder(spark, output_dir, "bucketed_load")
+    output_dir = output_folder(spark, "bucketed_load", data_dir, output_dir)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     arranged = loading.arrange_by_join_keys(Model.read(spark, data_dir), output_dir, buckets)
     return loading.site_activity(arranged)
@@ -62,13 +63,13 @@ def bucketed_load(
 
 def csv_full_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV export into seven typed tables, accounting for every line."""
-    output_dir = output_folder(spark, output_dir, "csv_full_load")
+    output_dir = output_folder(spark, "csv_full_load", data_dir, output_dir)
     return csv_ingest.load_export(read_table(spark, data_dir, CSV_LINES), output_dir)
 
 
 def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """`csv_full_load` for an export that lies in `data_dir` as files named after the tables."""
-    output_dir = output_folder(spark, output_dir, "load_csv_folder")
+    output_dir = output_folder(spark, "load_csv_folder", data_dir, output_dir)
     return csv_ingest.load_export(csv_files.read_export(spark, data_dir), output_dir)
 
 
@@ -95,7 +96,7 @@ def load_equipment_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Type the equipment CSV files in `data_dir` for the dashboard, and add days overdue."""
-    output_dir = output_folder(spark, output_dir, "load_equipment_files")
+    output_dir = output_folder(spark, "load_equipment_files", data_dir, output_dir)
     return csv_ingest.load_equipment_files(csv_files.read_lines(spark, data_dir), output_dir, as_of)
 
 
@@ -103,7 +104,7 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered CSV export and evaluate the five measures per industry on it."""
-    output_dir = output_folder(spark, output_dir, "dashboard_refresh")
+    output_dir = output_folder(spark, "dashboard_refresh", data_dir, output_dir)
     return csv_ingest.refresh_dashboard(read_table(spark, data_dir, CSV_LINES), output_dir)
 
 
@@ -111,7 +112,7 @@ def materialize_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Store the six views as tables for the dashboard, with a control total for each."""
-    output_dir = output_folder(spark, output_dir, "materialize_views")
+    output_dir = output_folder(spark, "materialize_views", data_dir, output_dir)
     return reporting.materialize_views(Model.read(spark, data_dir), output_dir, as_of)
 
 
@@ -119,7 +120,7 @@ def csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Export all tables and views as CSV folders, and measure the tables as they read back."""
-    output_dir = output_folder(spark, output_dir, "csv_export")
+    output_dir = output_folder(spark, "csv_export", data_dir, output_dir)
     return reporting.export_csv(Model.read(spark, data_dir), output_dir, as_of)
 
 
@@ -127,7 +128,7 @@ def validate_and_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """The whole reporting run: five checks, six exported views, three top-ten lists."""
-    output_dir = output_folder(spark, output_dir, "validate_and_report")
+    output_dir = output_folder(spark, "validate_and_report", data_dir, output_dir)
     return reporting.validate_and_report(Model.read(spark, data_dir), output_dir, as_of)
 
 
@@ -135,5 +136,5 @@ def validated_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine faulty rows with all that depends on them, and publish the consistent rest."""
-    output_dir = output_folder(spark, output_dir, "validated_publish")
+    output_dir = output_folder(spark, "validated_publish", data_dir, output_dir)
     return publishing.publish(Model.read(spark, data_dir), output_dir)

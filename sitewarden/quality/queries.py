@@ -91,7 +91,7 @@ def dedupe_inspections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the inspections without repeated entries, and report each group collapsed."""
-    output_dir = output_folder(spark, output_dir, "dedupe_inspections")
+    output_dir = output_folder(spark, "dedupe_inspections", data_dir, output_dir)
     return duplicates.dedupe_inspections(Model.read(spark, data_dir).inspections, output_dir)
 
 

@@ -48,6 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str =
         multiLine=True,
         lineSep=line_end,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         nullValue=uuid.uuid4().hex,
         mode="FAILFAST",
     )

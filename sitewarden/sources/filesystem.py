@@ -9,25 +9,30 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_COMPLETE_MARKER = "_COMPLETE"
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Declare a folder fully written. Creating one empty file is atomic on object stores too."""
-    filesystem, marker = _locate(spark, f"{folder}/{_COMPLETE_MARKER}")
-    filesystem.create(marker, False).close()
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create a new empty file, which is an atomic step on object stores too."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies in the folder; none if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in `parent` that were marked complete."""
-    filesystem, pattern = _locate(spark, f"{parent}/*/{_COMPLETE_MARKER}")
-    markers = filesystem.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name the same place."""
+    located = [_locate(spark, path) for path in (first, second)]
+    one, other = (filesystem.makeQualified(location) for filesystem, location in located)
+    return one.equals(other)
 
 
 def unique_path(parent: str, prefix: str) -> str:

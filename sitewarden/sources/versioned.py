@@ -18,13 +18,16 @@ from pyspark.sql.types import StructType
 
 from sitewarden.operators.frames import empty_frame
 from sitewarden.operators.groups import join_groups
-from sitewarden.sources.filesystem import complete_folders, mark_complete, unique_path
+from sitewarden.sources.filesystem import create_marker, list_names, unique_path
 
 # An upserted row in which this column is true removes its key from the table.
 DELETED = "is_deleted"
 
 _CHANGES_PER_SNAPSHOT = 16
 
+# Holds an empty file named after each complete version, so that one listing finds them all.
+_MARKERS = "_complete"
+
 
 class Version(NamedTuple):
     number: int
@@ -33,7 +36,8 @@ class Version(NamedTuple):
 
 def versions(spark: SparkSession, path: str, before: int | None = None) -> list[Version]:
     """The complete versions under `path`, oldest first."""
-    found = [Version(int(n.split("-")[0]), f"{path}/{n}") for n in complete_folders(spark, path)]
+    names = list_names(spark, f"{path}/{_MARKERS}")
+    found = [Version(int(name.partition("-")[0]), f"{path}/{name}") for name in names]
     return [version for version in found if before is None or version.number < before]
 
 
@@ -47,7 +51,7 @@ def new_version(spark: SparkSession, path: str, number: int) -> Iterator[str]:
     """A folder to fill, which becomes version `number` if the block ends without an error."""
     folder = unique_path(path, f"{number:010d}")
     yield folder
-    mark_complete(spark, folder)
+    create_marker(spark, f"{path}/{_MARKERS}/{folder.rpartition('/')[2]}")
 
 
 def _write_once(rows: DataFrame, path: str, number: int) -> Version:

@@ -11,7 +11,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitewarden.sources.filesystem import folder_until_exit, temporary_folder, unique_path
+from sitewarden.sources.filesystem import (
+    folder_until_exit,
+    is_same_path,
+    temporary_folder,
+    unique_path,
+)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,9 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
     return _session_folder(spark, f"file://{tempfile.gettempdir()}")
 
 
-def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
-    """Where a job writes: the requested folder, or else a new one in the shared folder."""
-    folder = requested or unique_path(shared_folder(spark), job)
+def output_folder(spark: SparkSession, job: str, data_dir: str, output_dir: str | None) -> str:
+    """Where a job writes: `output_dir`, or else a new folder in the shared folder."""
+    # Spark clears a table before it replaces it, so writing in place would destroy the input.
+    if output_dir and is_same_path(spark, data_dir, output_dir):
+        raise ValueError(f"{job} cannot write into the folder that it reads: {output_dir}")
+    folder = output_dir or unique_path(shared_folder(spark), job)
     _log.info("%s writes to %s", job, folder)
     return folder
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitewarden.maintenance.uploads import is_incomplete, with_defaults
 from sitewarden.model import Model
 from sitewarden.operators.frames import stack
+from sitewarden.operators.groups import join_groups
 from sitewarden.schema import INCIDENTS, INSPECTION_UPLOADS, VISIT_COLUMNS
 from sitewarden.sources.csv_files import parse_files
 from sitewarden.sources.versioned import AppendTable
@@ -32,7 +33,9 @@ class IncidentFileIngest(StreamJob):
             self.spark, f"{output_dir}/incidents", INCIDENTS.schema.add("file_name", "string")
         )
         self.quarantine = AppendTable(
-            self.spark, f"{output_dir}/quarantine", "file_name string, line_text string, fault string"
+            self.spark,
+            f"{output_dir}/quarantine",
+            "file_name string, line_no long, line_text string, fault string",
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -74,9 +77,11 @@ class UploadIngest(StreamJob):
         }
         reports = batch
         for flag, stored in lookups.items():
-            # The stored table is the outer side, so for a small batch it is only scanned.
-            found = stored.join(batch, stored.columns, "left_semi").distinct()
-            reports = reports.join(found.withColumn(flag, F.lit(True)), stored.columns, "left")
+            # The stored table is the outer side, so against a small batch it is only scanned.
+            keys = stored.columns
+            asked = materialize(batch.select(keys).dropna().distinct())
+            found = join_groups(stored, asked, keys, "left_semi").distinct()
+            reports = join_groups(reports, found.withColumn(flag, F.lit(True)), keys, "left")
         outcome = (
             F.when(is_incomplete(), "missing_field")
             .when(F.col("has_item").isNull(), "unknown_equipment")

@@ -21,7 +21,7 @@ def stream_incident_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load each incident CSV file that arrives in `data_dir`, quarantining its faulty lines."""
-    output_dir = output_folder(spark, output_dir, "stream_incident_files")
+    output_dir = output_folder(spark, "stream_incident_files", data_dir, output_dir)
     return ingest.IncidentFileIngest(stream_lines(spark, data_dir), output_dir).run(every)
 
 
@@ -29,7 +29,7 @@ def stream_upload_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Validate each field report once, appending the good ones and quarantining the rest."""
-    output_dir = output_folder(spark, output_dir, "stream_upload_ingest")
+    output_dir = output_folder(spark, "stream_upload_ingest", data_dir, output_dir)
     uploads = stream_table(spark, data_dir, INSPECTION_UPLOADS)
     return ingest.UploadIngest(uploads, Model.read(spark, data_dir), output_dir).run(every)
 
@@ -38,7 +38,7 @@ def stream_duplicate_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Flag field reports that were saved more than once, however far apart they arrive."""
-    output_dir = output_folder(spark, output_dir, "stream_duplicate_alerts")
+    output_dir = output_folder(spark, "stream_duplicate_alerts", data_dir, output_dir)
     uploads = stream_table(spark, data_dir, INSPECTION_UPLOADS)
     return alerts.DuplicateAlerts(uploads, output_dir).run(every)
 
@@ -47,7 +47,7 @@ def stream_compliance_by_region(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the compliance report current while items are added, changed, moved and deleted."""
-    output_dir = output_folder(spark, output_dir, "stream_compliance_by_region")
+    output_dir = output_folder(spark, "stream_compliance_by_region", data_dir, output_dir)
     updates = stream_table(spark, data_dir, EQUIPMENT_UPDATES)
     return reports.LiveCompliance(updates, Model.read(spark, data_dir), output_dir).run(every)
 
@@ -56,7 +56,7 @@ def stream_technician_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each technician's performance figures current as inspections are entered."""
-    output_dir = output_folder(spark, output_dir, "stream_technician_performance")
+    output_dir = output_folder(spark, "stream_technician_performance", data_dir, output_dir)
     inspections, model = stream_table(spark, data_dir, INSPECTIONS), Model.read(spark, data_dir)
     return reports.LiveTechnicianPerformance(inspections, model, output_dir).run(every)
 
@@ -65,7 +65,7 @@ def stream_incident_trends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep monthly incident counts by industry and severity current, late incidents included."""
-    output_dir = output_folder(spark, output_dir, "stream_incident_trends")
+    output_dir = output_folder(spark, "stream_incident_trends", data_dir, output_dir)
     incidents = stream_table(spark, data_dir, INCIDENTS)
     return reports.LiveIncidentTrends(incidents, Model.read(spark, data_dir), output_dir).run(every)
 
@@ -74,7 +74,7 @@ def stream_fail_rate_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the fail rate of each equipment type current over sliding seven-day windows."""
-    output_dir = output_folder(spark, output_dir, "stream_fail_rate_windows")
+    output_dir = output_folder(spark, "stream_fail_rate_windows", data_dir, output_dir)
     inspections = stream_table(spark, data_dir, INSPECTIONS)
     return reports.LiveFailRates(inspections, Model.read(spark, data_dir), output_dir).run(every)
 
@@ -83,7 +83,7 @@ def stream_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raise an alert when incidents push a customer's risk score to 50 or more."""
-    output_dir = output_folder(spark, output_dir, "stream_risk_alerts")
+    output_dir = output_folder(spark, "stream_risk_alerts", data_dir, output_dir)
     incidents = stream_table(spark, data_dir, INCIDENTS)
     return alerts.RiskAlerts(incidents, Model.read(spark, data_dir), output_dir).run(every)
 
@@ -96,7 +96,7 @@ def stream_incidents_after_failures(
         stream_table(spark, data_dir, INCIDENTS),
         stream_table(spark, data_dir, INSPECTIONS),
         Model.read(spark, data_dir),
-        output_folder(spark, output_dir, "stream_incidents_after_failures"),
+        output_folder(spark, "stream_incidents_after_failures", data_dir, output_dir),
     )
     return job.run(every)
 
@@ -105,6 +105,6 @@ def stream_work_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Group each technician's field reports into sessions with gaps of at most an hour."""
-    output_dir = output_folder(spark, output_dir, "stream_work_sessions")
+    output_dir = output_folder(spark, "stream_work_sessions", data_dir, output_dir)
     uploads = stream_table(spark, data_dir, INSPECTION_UPLOADS)
     return sessions.WorkSessions(uploads, output_dir).run(every)

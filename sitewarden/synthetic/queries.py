@@ -33,7 +33,7 @@ def generate_model(
     """Write stand-ins for all seven tables of `data_dir`, with its head counts and its codes."""
     model = Model.read(spark, data_dir)
     stand_in = Business(spark, codes_of(model), seed).write_model(
-        output_folder(spark, output_dir, "generate_model"),
+        output_folder(spark, "generate_model", data_dir, output_dir),
         technicians=model.technicians.count(),
         customers=model.customers.count(),
     )
@@ -75,5 +75,5 @@ def inject_duplicates(
 
 def defect_drill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Plant orphans, blank names and duplicates in a copy, and show what the checks then find."""
-    output_dir = output_folder(spark, output_dir, "defect_drill")
+    output_dir = output_folder(spark, "defect_drill", data_dir, output_dir)
     return defects.defect_drill(Model.read(spark, data_dir), output_dir)
