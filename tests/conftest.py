@@ -1,6 +1,7 @@
 import pytest
 
 from sitewarden.session import start_session
+from sitewarden.sources import filesystem, versioned
 from tests.awkward_data import write_awkward_tables
 from tests.support import sample_dir, write_tables
 
@@ -60,3 +61,43 @@ def tables(tmp_path_factory):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keeps Spark from merging the partitions of small data into one."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Makes the next commit to a table fail after its files are written, as a crash would."""
+
+    def arm(table):
+        def fail_once(spark, path):
+            if f"/{table}/" not in path:
+                return filesystem.create_marker(spark, path)
+            monkeypatch.undo()
+            raise RuntimeError("stopped")
+
+        monkeypatch.setattr(versioned, "create_marker", fail_once)
+
+    return arm

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,10 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sitewarden import schema
 
-ALL_TABLES = {
-    table.name: table
-    for table in (*schema.TABLES, schema.CSV_LINES, schema.INSPECTION_UPLOADS, schema.EQUIPMENT_UPDATES)
-}
+_DELIVERIES = (schema.CSV_LINES, schema.INSPECTION_UPLOADS, schema.EQUIPMENT_UPDATES)
+ALL_TABLES = {table.name: table for table in (*schema.TABLES, *_DELIVERIES)}
 
 # What a made-up row holds in the columns that a test says nothing about.
 _DEFAULTS = {
@@ -77,7 +77,8 @@ def add_file(folder: Path | str, name: str, rows: pa.Table) -> None:
     """Add one Parquet file to a table, as a delivery would."""
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, path / f"{len(list(path.iterdir())):04d}.parquet")
+    pq.write_table(rows, path / "_incoming")
+    (path / "_incoming").rename(path / f"{len(list(path.iterdir())):04d}.parquet")
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
@@ -121,6 +122,29 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return in_order(duckdb_over(data_dir).sql(sql).fetchall())
 
 
+def rewritten(data_dir: str, folder: Path, **queries: str) -> str:
+    """A copy of the tables in `folder`, in which those named hold the rows of a query instead."""
+    connection = duckdb_over(data_dir)
+    folder.mkdir(exist_ok=True)
+    for name in ALL_TABLES:
+        query = queries.get(name, f"FROM {name}")
+        connection.execute(f"COPY ({query}) TO '{folder}/{name}.parquet'")
+    return str(folder)
+
+
+def reordered(data_dir: str, folder: Path) -> str:
+    """A copy of the tables with the rows in another order."""
+    return rewritten(data_dir, folder, **{t: f"FROM {t} ORDER BY hash({t})" for t in ALL_TABLES})
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan with which the frame was run."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain()
+    return output.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     for got, wanted in zip(actual, expected, strict=False):
         assert all(map(_same_value, got, wanted)), f"got {got}, wanted {wanted}"
@@ -141,3 +165,12 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     types = [spark_names.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
     assert frame.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(rows_of(frame), in_order(expected.fetchall()))
+
+
+def lowest_connected(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node, the lowest one that a path connects it to."""
+    groups: dict[int, set[int]] = {}
+    for a, b in edges:
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
