@@ -115,12 +115,15 @@ def inspection_coverage(model: Model) -> DataFrame:
 
     Only the finest grain is sketched from rows. Subtotals merge those sketches.
     """
+    month = month_label("inspection_date").alias("inspection_month")
     located = with_dimensions(
-        model, INSPECTIONS, [EQUIPMENT["site_id"], SITES["province"]], keep_orphans=False
+        model.replace(inspections=model.inspections.groupBy("equipment_id", month).count()),
+        INSPECTIONS,
+        [EQUIPMENT["site_id"], SITES["province"]],
+        keep_orphans=False,
     )
-    month = month_label("inspection_date").alias("inspection_month")
-    cells = located.groupBy(month, "province").agg(
-        F.count("*").alias("inspections"),
+    cells = located.groupBy("inspection_month", "province").agg(
+        F.sum("count").alias("inspections"),
         distinct_sketch(F.col("equipment_id")).alias("items"),
         distinct_sketch(F.col("site_id")).alias("sites"),
     )

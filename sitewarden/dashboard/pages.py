@@ -15,6 +15,7 @@ from sitewarden.dashboard import measures
 from sitewarden.functions.dates import month_label
 from sitewarden.functions.risk import riskiest_first
 from sitewarden.model import Model
+from sitewarden.operators.frames import stack
 from sitewarden.operators.groups import top_ranked
 from sitewarden.operators.relationships import slice_model
 from sitewarden.operators.rollup import Filters, roll_up, with_totals
@@ -42,20 +43,23 @@ def compliance_status_by_region(model: Model, filters: Filters | None = None) ->
 
 def compliance_overview(model: Model, filters: Filters | None = None) -> DataFrame:
     """The cards and the bars together, for every position of the industry slicer at once."""
+    shown = [measures.COMPLIANT_COUNT, measures.OVERDUE_COUNT, measures.COMPLIANCE_RATE]
     figures = measures.evaluate(
         model,
-        [measures.COMPLIANT_COUNT, measures.OVERDUE_COUNT, measures.COMPLIANCE_RATE],
+        shown,
         by=[CUSTOMERS["industry"], CUSTOMERS["region"]],
         filters=filters,
         grains={
             "sliced bar": ["industry", "region"],
             "sliced cards": ["industry"],
             "unsliced bar": ["region"],
-            "unsliced cards": [],
         },
     )
     visual = F.substring_index("grain", " ", -1).alias("visual")
-    return _without_orphan_slice(figures).select(visual, "*").drop("grain")
+    grouped = _without_orphan_slice(figures).select(visual, "*").drop("grain")
+    # The unsliced cards are on the page even when there is no item.
+    cards = measures.evaluate(model, shown, filters=filters).withColumn("visual", F.lit("cards"))
+    return stack([grouped, cards])
 
 
 def technician_workload(model: Model, filters: Filters | None = None) -> DataFrame:

@@ -7,10 +7,11 @@ WITH items AS (
 ), visuals AS (
     SELECT 'bar' AS visual, * FROM pages
     UNION ALL SELECT 'cards', industry, NULL, status FROM pages
+    UNION ALL SELECT 'cards', NULL, NULL, NULL
 )
 SELECT visual, industry, region,
        nullif(count(*) FILTER (status = 'Compliant'), 0) AS compliant_count,
        nullif(count(*) FILTER (status = 'Overdue'), 0) AS overdue_count,
-       compliant_count / count(*) AS compliance_rate
+       compliant_count / count(status) AS compliance_rate
 FROM visuals
 GROUP BY visual, industry, region

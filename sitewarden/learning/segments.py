@@ -14,8 +14,12 @@ from sitewarden.model import Model
 from sitewarden.operators.frames import named
 from sitewarden.operators.rollup import roll_up
 from sitewarden.schema import CUSTOMERS
+from sitewarden.session import concurrently
 from sitewarden.sources.workspace import materialize
 
+# One start of k-means can settle in a poor local optimum, so the best of several is taken.
+_STARTS = 4
+
 
 def customer_segments(model: Model, segments: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """The k-means segment of each customer that has items, on four standardised features.
@@ -52,7 +56,12 @@ def customer_segments(model: Model, segments: int = 5, seed: int = DEFAULT_SEED)
         return customers.withColumn("segment", F.lit(0))
 
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    attempts = concurrently(
+        model.spark,
+        lambda start: KMeans(k=segments, seed=start, maxIter=100, tol=5e-3).fit(points),
+        range(seed, seed + _STARTS),
+    )
+    fitted = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
     heights = [float(centre.sum()) for centre in fitted.clusterCenters()]
     in_order = sorted(range(len(heights)), key=heights.__getitem__)
     segment = (F.array_position(F.lit(in_order), F.col("prediction")) - 1).cast("int")

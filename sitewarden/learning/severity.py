@@ -24,7 +24,8 @@ def suggest_severities(incidents: DataFrame, cutoff: date) -> DataFrame:
     """
     severities = F.lit(list(SEVERITIES))
     kind = F.concat(F.lit("type="), "incident_type")
-    terms = F.array_append(F.array_distinct(words("root_cause")), kind)
+    # Passing through upper case also makes 'ß' and 'SS' alike.
+    terms = F.array_append(F.array_distinct(words(F.upper("root_cause"))), kind)
     rated = incidents.where(F.col("severity").isin(*SEVERITIES)).withColumn("terms", terms)
     is_past = F.col("incident_date") < cutoff
 

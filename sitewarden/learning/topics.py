@@ -17,7 +17,10 @@ from sitewarden.functions.draws import DEFAULT_SEED
 from sitewarden.functions.text import words
 from sitewarden.model import Model
 from sitewarden.operators.frames import stack
+from sitewarden.operators.rollup import roll_up
+from sitewarden.schema import EQUIPMENT, INSPECTIONS, Attribute
 from sitewarden.sources.workspace import materialize
+from sitewarden.tallies import INSPECTION_COUNT
 
 _VOCABULARY_SIZE = 10_000
 _LABEL_WORDS = 4
@@ -32,15 +35,14 @@ def note_topics(model: Model, topics: int = 20, seed: int = DEFAULT_SEED) -> Dat
     Every note on a known item counts if it has a word. Those that share no word with any topic
     are reported under a null topic, so the shares of a type add up to 1.
     """
-    noted = model.inspections.where(F.col("notes").isNotNull())
     # Without their numbers, most notes are repeats, which are handled once.
-    wording = F.regexp_replace(F.lower("notes"), r"\d+", " ").alias("wording")
-    notes = materialize(
-        noted.join(model.equipment, "equipment_id")
-        .groupBy("equipment_type", wording)
-        .agg(F.count("*").alias("notes"))
-        .withColumn("terms", _terms("wording"))
+    wording = Attribute(INSPECTIONS, "wording", F.regexp_replace(F.lower("notes"), r"\d+", " "))
+    wordings = roll_up(
+        model.where(INSPECTIONS, F.col("notes").isNotNull()),
+        [INSPECTION_COUNT.alias("notes")],
+        by=[EQUIPMENT["equipment_type"], wording],
     )
+    notes = materialize(wordings.withColumn("terms", _terms("wording")))
     counts = (
         _with_topics(notes, topics, seed)
         .where(F.col("wording").rlike(r"\p{L}"))

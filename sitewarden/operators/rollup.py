@@ -149,7 +149,7 @@ def _climb(
     amounts: Sequence[DataFrame], tallies: Sequence[Tally], lookup: DataFrame, how: str
 ) -> list[DataFrame]:
     """Total the amounts that hold the link in `lookup`'s first column, and join them to it."""
-    # Facts travel together only if they have the same parents left, or a later join would drop some.
+    # Facts travel together only if the same parents lie ahead, or a later join could drop some.
     companions = defaultdict(list)
     for rows in amounts:
         companions[frozenset(c for c in rows.columns if c.startswith(_LINK))].append(rows)

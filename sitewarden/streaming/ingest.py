@@ -77,10 +77,9 @@ class UploadIngest(StreamJob):
         }
         reports = batch
         for flag, stored in lookups.items():
-            # The stored table is the outer side, so against a small batch it is only scanned.
+            # Against a small batch Spark runs the semi join first, and only scans the stored table.
             keys = stored.columns
-            asked = materialize(batch.select(keys).dropna().distinct())
-            found = join_groups(stored, asked, keys, "left_semi").distinct()
+            found = stored.distinct().join(batch.select(keys).distinct(), keys, "left_semi")
             reports = join_groups(reports, found.withColumn(flag, F.lit(True)), keys, "left")
         outcome = (
             F.when(is_incomplete(), "missing_field")
