@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewarden.functions.compliance import CYCLE_DAYS, is_overdue
+from sitewarden.functions.compliance import CYCLE_DAYS, due_date, is_overdue
 from sitewarden.functions.dates import days_between, month_label
 from sitewarden.model import Model
 from sitewarden.operators.frames import named
@@ -16,6 +16,7 @@ from sitewarden.operators.ordering import number_rows
 from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.rollup import Tally, roll_up
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, SITES, Attribute
+from sitewarden.sources.workspace import materialize
 from sitewarden.tallies import ITEM_COUNT
 
 _QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
@@ -66,6 +67,31 @@ def overdue_quantiles(model: Model, as_of: date) -> DataFrame:
     )
 
 
+def missed_items(model: Model, as_of: date) -> DataFrame:
+    """Items that stayed uninspected although their site was visited after they fell due.
+
+    Due dates come from the inspections up to `as_of`, not from the hand-kept columns.
+    """
+    history = (
+        model.inspections.where(F.col("inspection_date") <= as_of)
+        .groupBy("equipment_id")
+        .agg(F.max("inspection_date").alias("last_inspected"))
+    )
+    items = materialize(
+        model.equipment.dropna(subset="site_id")
+        .join(history, "equipment_id", "left")
+        .select(
+            "equipment_id",
+            "site_id",
+            "equipment_type",
+            "last_inspected",
+            due_date("last_inspected").alias("due_on"),
+        )
+    )
+    visits = items.groupBy("site_id").agg(F.max("last_inspected").alias("last_site_visit"))
+    return join_groups(items, visits, ["site_id"]).where(F.col("last_site_visit") > F.col("due_on"))
+
+
 def upcoming_due_workload(model: Model, as_of: date) -> DataFrame:
     """Items and sites due in each month of the coming cycle, against the region's technicians."""
     due_soon = F.col("next_due_date").between(as_of, as_of + timedelta(days=CYCLE_DAYS))

@@ -23,6 +23,11 @@ def approx_overdue_quantiles(
     return backlog.overdue_quantiles(Model.read(spark, data_dir), as_of)
 
 
+def missed_items(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Overdue items that were passed over while a technician was at their site."""
+    return backlog.missed_items(Model.read(spark, data_dir), as_of)
+
+
 def upcoming_due_workload(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -92,6 +97,11 @@ def incident_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.incident_rolling_trend(Model.read(spark, data_dir))
 
 
+def incident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more incidents at one site with at most a week between them."""
+    return trends.incident_bursts(Model.read(spark, data_dir).incidents)
+
+
 def technician_peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technician's yearly volume and fail rate against peers of like region and level."""
     return trends.technician_peer_ranking(Model.read(spark, data_dir))

@@ -9,7 +9,8 @@ WITH verdicts AS (
            count(*) FILTER (failed) AS items_failed
     FROM (SELECT DISTINCT site_id, incident_date FROM incidents SEMI JOIN sites USING (site_id)) d
     LEFT JOIN equipment e ON e.site_id = d.site_id AND install_date <= incident_date
-    ASOF LEFT JOIN verdicts v ON e.equipment_id = v.equipment_id AND incident_date >= inspection_date
+    ASOF LEFT JOIN verdicts v
+        ON e.equipment_id = v.equipment_id AND incident_date >= inspection_date
     GROUP BY ALL
 )
 SELECT incident_id, items_installed, items_overdue, items_failed

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewarden.functions.dates import month_label, month_number, month_start
+from sitewarden.functions.compliance import severity_level, severity_name
+from sitewarden.functions.dates import days_between, month_label, month_number, month_start
 from sitewarden.model import Model
 from sitewarden.operators.groups import join_groups
 from sitewarden.operators.rollup import roll_up
@@ -26,7 +27,8 @@ def incident_rolling_trend(model: Model) -> DataFrame:
     )
     first, last = counts.agg(F.min("month"), F.max("month")).fillna(0).first()
     calendar = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("month")
-    zeros = counts.select(*series).distinct().select("*", calendar, F.lit(0).alias("incident_count"))
+    all_series = counts.select(*series).distinct()
+    zeros = all_series.select("*", calendar, F.lit(0).alias("incident_count"))
     gapless = (
         counts.unionByName(zeros)
         .groupBy(*series, "month")
@@ -42,6 +44,32 @@ def incident_rolling_trend(model: Model) -> DataFrame:
     )
 
 
+def incident_bursts(incidents: DataFrame, max_gap_days: int = 7, fewest: int = 3) -> DataFrame:
+    """Runs of at least `fewest` incidents at a site, each within `max_gap_days` of the one before.
+
+    Such a run usually has one cause that nobody has fixed. The window sees one row per day.
+    """
+    day = F.col("incident_date")
+    days = incidents.groupBy("site_id", day).agg(
+        F.count("*").alias("incidents"), F.max(severity_level()).alias("level")
+    )
+    in_order = Window.partitionBy("site_id").orderBy(day)
+    follows_a_lull = days_between(F.lag(day).over(in_order), day) > max_gap_days
+    return (
+        days.withColumn("follows_a_lull", follows_a_lull)
+        .withColumn("run", F.count_if("follows_a_lull").over(in_order))
+        .groupBy("site_id", "run")
+        .agg(
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.sum("incidents").alias("incident_count"),
+            severity_name(F.max("level")).alias("worst_severity"),
+        )
+        .where(F.col("incident_count") >= fewest)
+        .drop("run")
+    )
+
+
 def technician_peer_ranking(model: Model) -> DataFrame:
     """Each technician's yearly volume and fail rate among those of their region and level.
 

@@ -50,6 +50,16 @@ def is_pass() -> Column:
     return F.col("result").isin(PASS, PASS_WITH_DEFICIENCY)
 
 
+def severity_level() -> Column:
+    """The place of an incident's severity in `SEVERITIES`, from 0; -1 for any other value."""
+    return F.array_position(F.lit(list(SEVERITIES)), F.col("severity")) - 1
+
+
+def severity_name(level: Column) -> Column:
+    """The severity at this `severity_level`, if there is one."""
+    return F.get(F.lit(list(SEVERITIES)), level.cast("int"))
+
+
 def due_date(last_inspection: Column | str) -> Column:
     """One cycle after the last inspection, or after the install if there has been none."""
     return F.date_add(F.coalesce(last_inspection, "install_date"), CYCLE_DAYS)

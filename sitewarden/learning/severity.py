@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewarden.functions.compliance import SEVERITIES
+from sitewarden.functions.compliance import SEVERITIES, severity_level, severity_name
 from sitewarden.functions.text import words
 from sitewarden.sources.workspace import materialize
 
@@ -22,7 +22,6 @@ def suggest_severities(incidents: DataFrame, cutoff: date) -> DataFrame:
 
     Incidents whose recorded severity is none of the four known ones take no part.
     """
-    severities = F.lit(list(SEVERITIES))
     kind = F.concat(F.lit("type="), "incident_type")
     # Passing through upper case also makes 'ß' and 'SS' alike.
     terms = F.array_append(F.array_distinct(words(F.upper("root_cause"))), kind)
@@ -30,7 +29,7 @@ def suggest_severities(incidents: DataFrame, cutoff: date) -> DataFrame:
     is_past = F.col("incident_date") < cutoff
 
     # Root causes are formulaic, so equal examples are learned from once, with their number.
-    label = (F.array_position(severities, F.col("severity")) - 1).alias("label")
+    label = severity_level().alias("label")
     examples = materialize(rated.where(is_past).groupBy("terms", label).count())
     mildest, gravest = examples.agg(F.min("label"), F.max("label")).fillna(0).first()
     later = rated.where(~is_past)
@@ -42,5 +41,5 @@ def suggest_severities(incidents: DataFrame, cutoff: date) -> DataFrame:
             family="multinomial", weightCol="count", regParam=1e-3, standardization=False, tol=1e-4
         )
         predicted = regression.fit(hasher.transform(examples)).transform(hasher.transform(later))
-    suggestion = severities[F.col("prediction").cast("int")].alias("predicted_severity")
+    suggestion = severity_name(F.col("prediction")).alias("predicted_severity")
     return predicted.select("incident_id", "severity", suggestion)

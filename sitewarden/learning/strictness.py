@@ -88,7 +88,7 @@ def _solve(equations: DataFrame, shared: DataFrame, tolerance: float) -> DataFra
 
 
 def _with_product(state: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add `s_guess`, which is `S` times `guess`. `shared` holds the items that several have seen."""
+    """Add `s_guess`, which is `S` times `guess`. `shared` has the items that several have seen."""
     weighted = shared.join(state.select("technician_id", "guess"), "technician_id").select(
         "technician_id", "equipment_id", "item_share", (F.col("n") * F.col("guess")).alias("own")
     )

@@ -72,7 +72,8 @@ def post_to_equipment(equipment: KeyedTable, uploads: DataFrame, as_of: date) ->
         equipment.read()
         .join(latest, "equipment_id")
         .where(stored_date.isNull() | (F.col("reported") > stored_date))
-        .withColumns({"last_inspection_date": F.col("reported"), "previous_status": F.col("status")})
+        .withColumn("last_inspection_date", F.col("reported"))
+        .withColumn("previous_status", F.col("status"))
     )
     updated = materialize(with_due_status(inspected, as_of))
     equipment.upsert(updated)

@@ -60,7 +60,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark applies the filter on the row number before the shuffle as well (`WindowGroupLimit`),
+    For `k` up to 1,000 Spark applies the limit before the shuffle as well (`WindowGroupLimit`),
     so a group's task receives at most `k` rows from each map task, whatever the group's size.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))

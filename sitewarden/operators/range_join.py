@@ -53,4 +53,5 @@ def join_within_days(
         )
 
     pairs = in_blocks(_EARLIER, _LATER).join(in_blocks(_LATER, _EARLIER), [*cell, *sides])
-    return pairs.where(days_between(earlier_date, later_date).between(0, days)).drop(_PERIOD, *sides)
+    is_in_reach = days_between(earlier_date, later_date).between(0, days)
+    return pairs.where(is_in_reach).drop(_PERIOD, *sides)

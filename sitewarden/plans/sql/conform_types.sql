@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT line_id, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",\r\n]*),', 1) AS fields,
+    SELECT line_id,
+           regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",\r\n]*),', 1) AS fields,
            [if(f LIKE '"%', replace(f[2:-2], '""', '"'), nullif(f, '')) FOR f IN fields] AS raw,
            [regexp_extract(t, '^[+-]?[0-9]+$') FOR t IN raw] AS digits
     FROM csv_lines

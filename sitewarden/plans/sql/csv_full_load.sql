@@ -8,7 +8,8 @@ WITH layouts (table_name, kinds) AS (
     FROM csv_lines JOIN layouts USING (table_name)
     WHERE line_no <> 1 AND line_text <> ''
 ), cells AS (
-    SELECT line_id, table_name, kinds, unnest(fields) AS field, generate_subscripts(fields, 1) AS nth
+    SELECT line_id, table_name, kinds,
+           unnest(fields) AS field, generate_subscripts(fields, 1) AS nth
     FROM lines
     WHERE len(fields) = length(kinds) AND array_to_string(fields, ',') = line_text
 ), typed AS (

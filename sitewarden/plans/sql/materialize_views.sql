@@ -10,7 +10,8 @@ WITH linked AS (
     SELECT 'technician_performance', count(DISTINCT technician_id), sum(deficiencies_found)
     FROM inspections JOIN technicians USING (technician_id)
     UNION ALL
-    SELECT 'incident_trends', count(DISTINCT (last_day(incident_date), industry, severity)), count(*)
+    SELECT 'incident_trends',
+           count(DISTINCT (last_day(incident_date), industry, severity)), count(*)
     FROM incidents JOIN linked USING (site_id)
     UNION ALL
     SELECT 'customer_risk_score', count(DISTINCT customer_id), count(equipment_id)

@@ -6,7 +6,8 @@ FROM customers WHERE regexp_full_match(coalesce(customer_name, ''), ' *')
 UNION ALL SELECT 'check', 'duplicate_inspections', count(*)
 FROM (
     FROM inspections
-    QUALIFY row_number() OVER (PARTITION BY equipment_id, technician_id, inspection_date, result) = 2
+    QUALIFY row_number() OVER (
+        PARTITION BY equipment_id, technician_id, inspection_date, result) = 2
 )
 UNION ALL SELECT 'check', 'illogical_due_dates', count(*)
 FROM equipment WHERE next_due_date < install_date

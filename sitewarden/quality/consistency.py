@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.compliance import FAIL, PASS, PASS_WITH_DEFICIENCY, due_date, status_on
+from sitewarden.functions.dates import days_between
 from sitewarden.model import Model
 from sitewarden.operators.groups import join_groups
+from sitewarden.operators.ordering import SLICE, slice_in_order
 from sitewarden.operators.relationships import with_dimensions
 from sitewarden.schema import EQUIPMENT, INSPECTIONS, TECHNICIANS
 
@@ -60,3 +62,34 @@ def last_inspection_reconciliation(model: Model, as_of: date) -> DataFrame:
             status_on(due_date("history_date"), as_of).alias("history_status"),
         )
     )
+
+
+def late_entries(inspections: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Per technician id, the inspections that were entered more than `grace_days` late.
+
+    No entry date is stored, but ids rise in order of entry. So an inspection was entered no
+    earlier than the latest date among those with a lower id, which gives its least delay. That
+    running maximum is taken slice by slice, each slice starting from the ones before it.
+    """
+    day = F.col("inspection_date")
+    entries = slice_in_order(
+        inspections.select("inspection_id", "technician_id", day), ["inspection_id"]
+    )
+    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        entries.groupBy(SLICE)
+        .agg(F.max(day).alias("latest"))
+        .select(SLICE, F.max("latest").over(earlier_slices).alias("latest_before"))
+    )
+    latest_in_slice = F.max(day).over(Window.partitionBy(SLICE).orderBy("inspection_id"))
+    delay = days_between(day, F.greatest(latest_in_slice, "latest_before"))
+    return (
+        entries.join(starts, SLICE)
+        .withColumn("delay", delay)
+        .groupBy("technician_id")
+        .agg(
+            F.count("*").alias("inspection_count"),
+            F.count_if(F.col("delay") > grace_days).alias("late_entries"),
+            F.max("delay").alias("longest_delay_days"),
+        )
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewarden.functions.dates import REPORT_DATE
 from sitewarden.functions.draws import DEFAULT_SEED
 from sitewarden.model import Model
-from sitewarden.quality import audits, checks, consistency, duplicates, profile, sampling
+from sitewarden.quality import audits, checks, consistency, duplicates, profile, repairs, sampling
 from sitewarden.schema import CSV_LINES
 from sitewarden.sources.parquet import read_table
 from sitewarden.sources.workspace import output_folder
@@ -87,6 +87,11 @@ def last_inspection_reconciliation(
     return consistency.last_inspection_reconciliation(Model.read(spark, data_dir), as_of)
 
 
+def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how long, each technician's inspections were entered after the fact."""
+    return consistency.late_entries(Model.read(spark, data_dir).inspections)
+
+
 def dedupe_inspections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,6 +105,22 @@ def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return duplicates.customer_clusters(Model.read(spark, data_dir).customers)
 
 
+def merge_duplicate_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the tables with reopened accounts folded into the first, and list those closed."""
+    output_dir = output_folder(spark, "merge_duplicate_customers", data_dir, output_dir)
+    return repairs.merge_duplicate_customers(Model.read(spark, data_dir), output_dir)
+
+
+def repair_code_spellings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the tables with all codes in their usual spelling, so no row misses its group."""
+    output_dir = output_folder(spark, "repair_code_spellings", data_dir, output_dir)
+    return repairs.repair_code_spellings(Model.read(spark, data_dir), output_dir)
+
+
 def inspection_audit_sample(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:

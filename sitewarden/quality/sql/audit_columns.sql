@@ -1,18 +1,25 @@
 WITH cells AS (
     SELECT 'technicians' AS table_name, *
-    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM technicians) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM technicians)
+          ON COLUMNS(*))
     UNION ALL SELECT 'customers', *
-    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM customers) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM customers)
+          ON COLUMNS(*))
     UNION ALL SELECT 'sites', *
-    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM sites) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM sites)
+          ON COLUMNS(*))
     UNION ALL SELECT 'equipment', *
-    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM equipment) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM equipment)
+          ON COLUMNS(*))
     UNION ALL SELECT 'inspections', *
-    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM inspections) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM inspections)
+          ON COLUMNS(*))
     UNION ALL SELECT 'incidents', *
-    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM incidents) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM incidents)
+          ON COLUMNS(*))
     UNION ALL SELECT 'training_sessions', *
-    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM training_sessions) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT coalesce(list(length(COLUMNS(*)::VARCHAR)), []) FROM training_sessions)
+          ON COLUMNS(*))
 ), lengths AS (
     SELECT table_name, name AS column_name, value AS lengths FROM cells
 )

@@ -13,12 +13,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings. The first three let Spark split the partition of a hot
-# join key even where that costs another shuffle.
+# No result depends on these settings. The first four let Spark split the partition of a hot join
+# key, also where that costs another shuffle, and also beyond 2,000 shuffle partitions, where map
+# tasks would otherwise report only an average block size that hides the skew.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +76,7 @@ class RiskAlerts(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         progress = self._progress.upsert(self._progress_after(batch, version), version)
         crossing = F.element_at("earliest", F.col("incidents_needed"))
+        score = risk_score("overdue_count", "total_equipment", "incident_count")
         alerts = (
             progress.join(self._watched.read(), "customer_id")
             .where(F.col("incident_count") >= F.col("incidents_needed"))
@@ -85,7 +84,7 @@ class RiskAlerts(StreamJob):
                 "customer_id",
                 crossing["incident_id"].alias("incident_id"),
                 crossing["incident_date"].alias("crossed_on"),
-                risk_score("overdue_count", "total_equipment", "incident_count").alias("risk_score"),
+                score.alias("risk_score"),
             )
         )
         self.alerts.upsert(alerts, version)
@@ -162,16 +161,14 @@ class IncidentsAfterFailures(StreamJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        placed = self._model.equipment.select("equipment_id", "site_id").dropna()
-        failures = self._failures.append(batch.drop("site_id").join(placed, "equipment_id"), version)
+        items = self._model.equipment.select("equipment_id", "site_id").dropna()
+        failures = self._failures.append(batch.drop("site_id").join(items, "equipment_id"), version)
         incidents = self._incidents.append(batch.dropna(subset="incident_id"), version)
 
         # Dates rise from version to version, so these bounds let the scans skip most of history.
-        day = F.coalesce("incident_date", "inspection_date")
-        first, last = batch.agg(F.min(day), F.max(day)).first()
-        if first is None:
-            return
-        reach = (first - timedelta(days=self._days), last + timedelta(days=self._days))
+        day = F.unix_date(F.coalesce("incident_date", "inspection_date"))
+        bounds = batch.agg(F.min(day) - self._days, F.max(day) + self._days).fillna(0).first()
+        reach = [F.date_from_unix_date(F.lit(bound)) for bound in bounds]
         all_failures = self._failures.read(before=version + 1)
         older_incidents = self._incidents.read(before=version)
         sides = (

@@ -65,9 +65,8 @@ class UploadIngest(StreamJob):
         super().__init__(with_defaults(first_deliveries(uploads, "upload_id")), output_dir)
         self._model = model
         self.accepted = AppendTable(self.spark, f"{output_dir}/accepted", INSPECTION_UPLOADS.schema)
-        self.quarantine = AppendTable(
-            self.spark, f"{output_dir}/quarantine", INSPECTION_UPLOADS.schema.add("outcome", "string")
-        )
+        with_outcome = INSPECTION_UPLOADS.schema.add("outcome", "string")
+        self.quarantine = AppendTable(self.spark, f"{output_dir}/quarantine", with_outcome)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         lookups = {
@@ -88,9 +87,9 @@ class UploadIngest(StreamJob):
             .when(F.col("is_stored"), "already_stored")
             .otherwise(ACCEPTED)
         )
-        judged = materialize(reports.withColumn("outcome", outcome))
-        self.accepted.append(judged.where(F.col("outcome") == ACCEPTED), version)
-        self.quarantine.append(judged.where(F.col("outcome") != ACCEPTED), version)
+        validated = materialize(reports.withColumn("outcome", outcome))
+        self.accepted.append(validated.where(F.col("outcome") == ACCEPTED), version)
+        self.quarantine.append(validated.where(F.col("outcome") != ACCEPTED), version)
 
     def result(self) -> DataFrame:
         """The outcome of every report."""

@@ -64,9 +64,12 @@ def codes_of(model: Model) -> CodeLists:
 
 def numbered_codes(spark: SparkSession, values: int = 6) -> CodeLists:
     """Placeholder codes, such as 'Region 1' to 'Region 6'."""
-    return lambda attribute: spark.range(1, values + 1, numPartitions=1).select(
-        F.format_string(f"{attribute.name.replace('_', ' ').title()} %d", "id").alias(attribute.name)
-    )
+
+    def code_list(attribute: Attribute) -> DataFrame:
+        code = F.concat_ws(" ", F.lit(attribute.name.replace("_", " ").title()), "id")
+        return spark.range(1, values + 1, numPartitions=1).select(code.alias(attribute.name))
+
+    return code_list
 
 
 class Business:

@@ -38,7 +38,7 @@ ROUGH_TEXTS = [
     "dos\r\nline",
     "mac\rline",
     "nul\0byte",
-    "﻿mark",
+    "\N{BOM}mark",
     "Ünï 🧯 côdé",
     "x" * 600,
     '"' * 5000,

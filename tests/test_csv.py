@@ -28,7 +28,7 @@ def export_lines(table, *texts):
 
 def test_any_text_survives_the_round_trip(spark, out):
     draw = random.Random(3)
-    pieces = ['"', '"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "a", "é", "🧯", "﻿"]
+    pieces = ['"', '"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "a", "é", "🧯", "\N{BOM}"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3000)] + [None] * 50
     rows = [tuple(draw.choices(texts, k=3)) for _ in range(5000)]
     frame = spark.createDataFrame(rows, "first string, middle string, last string")
@@ -76,7 +76,8 @@ def test_full_load_accounts_for_every_line(spark, tables, awkward, out):
     )
     queries.csv_full_load(spark, awkward, out)
     report = queries.csv_full_load(spark, tables(csv_lines=lines), out)
-    assert [row for row in rows_of(report) if any(row[1:])] == [("training_sessions", 8, 3, 2, 1, 2)]
+    assert rows_of(report.where("data_lines > 0")) == [("training_sessions", 8, 3, 2, 1, 2)]
+    assert Model.read(spark, out).inspections.isEmpty()
     assert rows_of(Model.read(spark, out).training_sessions) == [
         (1, 7, "Drill", date(2025, 1, 2), 5, Decimal("0.9")),
         (2, None, "", None, None, None),
@@ -108,7 +109,7 @@ def test_equipment_files_lose_only_their_first_line(spark, tmp_path, out):
     good = "1,2,Hose,2020-01-01,,2026-06-20,Overdue"
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "a b+c.csv").write_bytes(f"﻿ID,Site\r\n{good}\r\n\r\nID,Site\r\n".encode())
+    (inbox / "a b+c.csv").write_bytes(f"\N{BOM}ID,Site\r\n{good}\r\n\r\nID,Site\r\n".encode())
     (inbox / "no header.csv").write_text(f"{good}\n{good}\n  ")
     typed = queries.load_equipment_files(spark, str(inbox), out)
     assert rows_of(typed, "equipment_id", "status", "days_overdue") == [(1, "Overdue", 10)] * 2

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def test_a_filter_flows_down_only(spark, tables):
         pages.compliance_overview,
         pages.technician_workload,
         pages.incidents_by_month_severity,
-        lambda model, filters=None: measures.evaluate(model, measures.KEY_MEASURES, filters=filters),
+        partial(measures.evaluate, measures=measures.KEY_MEASURES),
     ],
 )
 def test_filtering_a_page_equals_slicing_the_model_first(spark, awkward, page):
@@ -55,7 +57,7 @@ def test_filtering_a_page_equals_slicing_the_model_first(spark, awkward, page):
     }
     expected = rows_of(page(slice_model(model, filters)))
     assert expected
-    assert_same_rows(rows_of(page(model, filters)), expected)
+    assert_same_rows(rows_of(page(model, filters=filters)), expected)
 
 
 def test_the_sliced_tables_are_whole_and_slicing_them_again_changes_nothing(spark, awkward, out):

@@ -23,8 +23,8 @@ def test_stored_keys_are_audited_without_an_export(spark, tables):
 
 def test_dedupe_keeps_first_entries_and_leaves_nothing_to_find(spark, awkward, out):
     queries.dedupe_inspections(spark, awkward, out)
-    first = "min(inspection_id) OVER (PARTITION BY equipment_id, technician_id, inspection_date, result)"
-    entries = sql_rows(awkward, f"SELECT *, {first} FROM inspections")
+    visit = "PARTITION BY equipment_id, technician_id, inspection_date, result"
+    entries = sql_rows(awkward, f"SELECT *, min(inspection_id) OVER ({visit}) FROM inspections")
     kept = spark.read.parquet(f"{out}/inspections.parquet")
     removed = spark.read.parquet(f"{out}/removed_inspections.parquet")
     assert rows_of(kept) == [row[:-1] for row in entries if row[0] == row[-1]]
@@ -67,6 +67,28 @@ def test_customer_clusters_follow_chains_but_not_swapped_letters(spark, tables):
     assert {row[1:] for row in clusters} == {(1, 60), (61, 1), (62, 1), (63, 2)}
 
 
+def test_merged_accounts_hand_everything_to_the_first_of_their_cluster(spark, awkward, out):
+    closed = queries.merge_duplicate_customers(spark, awkward, out)
+    owners = {key: first for key, first, _ in clusters_by_brute_force(awkward) if key != first}
+    assert dict(rows_of(closed, "customer_id", "merged_into")) == owners != {}
+    survivors = [row for row in sql_rows(awkward, "FROM customers") if row[0] not in owners]
+    assert sql_rows(out, "FROM customers") == survivors
+    for table, moved in [("sites", "sites_moved"), ("training_sessions", "sessions_moved")]:
+        rows = sql_rows(awkward, f"FROM {table}")
+        assert sql_rows(out, f"FROM {table}") == [(k, owners.get(c, c), *r) for k, c, *r in rows]
+        counts = Counter(row[1] for row in rows)
+        assert dict(rows_of(closed, "customer_id", moved)) == {key: counts[key] for key in owners}
+
+
+def test_repaired_codes_leave_no_finding_and_all_else_alone(spark, awkward, out):
+    queries.repair_code_spellings(spark, awkward, out)
+    assert queries.audit_code_spellings(spark, out).isEmpty()
+    for table in TABLES:
+        folded = [f"lower(trim({f.name}))" if f.is_code else f.name for f in table.fields]
+        query = f"SELECT {', '.join(folded)} FROM {table.name}"
+        assert sql_rows(out, query) == sql_rows(awkward, query)
+
+
 def test_column_profile_is_exact_but_for_close_distinct_counts(spark, data_dir):
     profile = {row[:2]: row[2:] for row in rows_of(queries.approx_column_profile(spark, data_dir))}
     assert len(profile) == 40

@@ -20,7 +20,8 @@ def skewed(spark, larger_sample, tmp_path_factory):
 
     def with_hot(rows, **values):
         is_hot = F.col(rows.columns[0]) % 3 == 0
-        return rows.withColumns({c: F.when(is_hot, v).otherwise(rows[c]) for c, v in values.items()})
+        hot = {name: F.when(is_hot, value).otherwise(rows[name]) for name, value in values.items()}
+        return rows.withColumns(hot)
 
     visit = model.inspections.drop("inspection_id", "notes").first().asDict()
     model = model.replace(

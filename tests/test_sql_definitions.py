@@ -7,7 +7,16 @@ from tests.support import assert_matches_sql
 
 JOBS, DEFINITIONS = entry_points(), sql_definitions()
 
+pytestmark = pytest.mark.parametrize("name", DEFINITIONS)
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_result_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, DEFINITIONS[name])
+
+def test_on_realistic_tables(spark, sample, name):
+    assert_matches_sql(JOBS[name](spark, sample), sample, DEFINITIONS[name])
+
+
+def test_on_hostile_tables_in_many_partitions(spark, awkward, many_partitions, name):
+    assert_matches_sql(JOBS[name](spark, awkward), awkward, DEFINITIONS[name])
+
+
+def test_on_empty_tables(spark, empty, name):
+    assert_matches_sql(JOBS[name](spark, empty), empty, DEFINITIONS[name])
