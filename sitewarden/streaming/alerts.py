@@ -16,7 +16,7 @@ from sitewarden.operators.range_join import join_within_days
 from sitewarden.operators.rollup import roll_up, with_totals
 from sitewarden.schema import CUSTOMERS, SITES, VISIT_COLUMNS
 from sitewarden.sources.versioned import AppendTable, KeyedTable
-from sitewarden.streaming.base import StreamJob, first_deliveries
+from sitewarden.streaming.base import StreamJob, date_range, first_deliveries
 from sitewarden.tallies import INCIDENT_COUNT, ITEM_COUNT, OVERDUE_COUNT
 
 
@@ -165,10 +165,7 @@ class IncidentsAfterFailures(StreamJob):
         failures = self._failures.append(batch.drop("site_id").join(items, "equipment_id"), version)
         incidents = self._incidents.append(batch.dropna(subset="incident_id"), version)
 
-        # Dates rise from version to version, so these bounds let the scans skip most of history.
-        day = F.unix_date(F.coalesce("incident_date", "inspection_date"))
-        bounds = batch.agg(F.min(day) - self._days, F.max(day) + self._days).fillna(0).first()
-        reach = [F.date_from_unix_date(F.lit(bound)) for bound in bounds]
+        reach = date_range(batch, F.coalesce("incident_date", "inspection_date"), self._days)
         all_failures = self._failures.read(before=version + 1)
         older_incidents = self._incidents.read(before=version)
         sides = (

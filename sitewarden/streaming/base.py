@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -111,3 +111,13 @@ def running_totals(table: KeyedTable, increments: DataFrame, version: int) -> Da
     touched = join_groups(previous, increments.select(table.keys), table.keys, "left_semi")
     combined = increments.unionByName(touched).groupBy(*table.keys)
     return combined.agg(*[F.sum(amount).alias(amount) for amount in amounts])
+
+
+def date_range(batch: DataFrame, day: Column, margin_days: int = 0) -> list[Column]:
+    """The batch's first and last `day` as constants, which a scan can skip whole files by.
+
+    Tables grow roughly in date order, so a live batch rules out most of their history.
+    """
+    number = F.unix_date(day)
+    bounds = batch.agg(F.min(number) - margin_days, F.max(number) + margin_days).fillna(0).first()
+    return [F.date_from_unix_date(F.lit(bound)) for bound in bounds]

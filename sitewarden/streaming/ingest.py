@@ -13,7 +13,7 @@ from sitewarden.schema import INCIDENTS, INSPECTION_UPLOADS, VISIT_COLUMNS
 from sitewarden.sources.csv_files import parse_files
 from sitewarden.sources.versioned import AppendTable
 from sitewarden.sources.workspace import materialize
-from sitewarden.streaming.base import StreamJob, first_deliveries
+from sitewarden.streaming.base import StreamJob, date_range, first_deliveries
 
 ACCEPTED = "accepted"
 
@@ -69,10 +69,12 @@ class UploadIngest(StreamJob):
         self.quarantine = AppendTable(self.spark, f"{output_dir}/quarantine", with_outcome)
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        day = F.col("inspection_date")
+        same_period = self._model.inspections.where(day.between(*date_range(batch, day)))
         lookups = {
             "has_item": self._model.equipment.select("equipment_id"),
             "has_technician": self._model.technicians.select("technician_id"),
-            "is_stored": self._model.inspections.select(*VISIT_COLUMNS),
+            "is_stored": same_period.select(*VISIT_COLUMNS),
         }
         reports = batch
         for flag, stored in lookups.items():
