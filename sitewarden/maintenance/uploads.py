@@ -31,7 +31,7 @@ def working_inspections(stored: DataFrame, output_dir: str) -> AppendTable:
     """
     rows = stored.select(*INSPECTIONS.columns, F.lit(None).cast("long").alias("upload_id"))
     table = AppendTable(stored.sparkSession, f"{output_dir}/{INSPECTIONS.name}", rows.schema)
-    table.append(rows, version=0)
+    table.seed(rows)
     return table
 
 

@@ -67,6 +67,7 @@ def with_each(rows: DataFrame, values: DataFrame) -> DataFrame:
     The values are numbered and joined by number, so neither side has to fit in one place.
     """
     numbered = number_rows(values, "_value_no", values.columns)
+    # No value has the number 0. It keeps the sequence from counting down when there are none.
     numbers = F.sequence(F.lit(0), F.lit(numbered.count()))
     repeated = rows.withColumn("_value_no", F.explode(numbers))
     return repeated.join(numbered, "_value_no").drop("_value_no")

@@ -1,9 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
 Every change is an ordinary Parquet write into a new numbered folder, which counts only once it
-is marked complete. A stopped run therefore leaves the previous version readable. Writing a
-version that is already complete does nothing, so a replayed micro-batch takes effect once.
-A table has one writer at a time, and nothing here removes an old version.
+is marked complete. A stopped run therefore leaves the previous version readable. Writing the
+latest version again does nothing, so a replayed micro-batch takes effect once. A table has one
+writer at a time, and nothing here removes an old version.
 """
 
 from __future__ import annotations
@@ -56,9 +56,11 @@ def new_version(spark: SparkSession, path: str, number: int) -> Iterator[str]:
 
 def _write_once(rows: DataFrame, path: str, number: int) -> Version:
     spark = rows.sparkSession
-    for version in versions(spark, path):
-        if version.number == number:
-            return version
+    latest = max(versions(spark, path), default=None)
+    if latest and latest.number == number:
+        return latest
+    if latest and latest.number > number:
+        raise ValueError(f"cannot write version {number}: {path} is at version {latest.number}")
     with new_version(spark, path, number) as folder:
         rows.write.parquet(folder)
     return Version(number, folder)
@@ -84,6 +86,11 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark, self._path, self._schema = spark, path, _as_schema(schema)
 
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its first contents, as version 0. An existing table stays as it is."""
+        if next_version(self._spark, self._path) == 0:
+            self.append(rows)
+
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the versions below `before`."""
         return _read(self._spark, self._schema, versions(self._spark, self._path, before))

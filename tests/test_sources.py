@@ -57,6 +57,8 @@ def test_a_version_is_written_only_once(spark, out):
     assert rows_of(table.append(spark.range(9), version=4)) == [(0,), (1,)]
     table.append(spark.range(1))
     assert (table.read().count(), table.read(before=5).count()) == (3, 2)
+    with pytest.raises(ValueError, match="is at version 5"):
+        table.append(spark.range(1), version=4)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
