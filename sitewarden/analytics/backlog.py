@@ -11,10 +11,10 @@ from sitewarden.functions.compliance import CYCLE_DAYS, due_date, is_overdue
 from sitewarden.functions.dates import days_between, month_label
 from sitewarden.model import Model
 from sitewarden.operators.frames import named
-from sitewarden.operators.groups import join_groups
 from sitewarden.operators.ordering import number_rows
 from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.rollup import Tally, roll_up
+from sitewarden.operators.salting import salted_join
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, SITES, Attribute
 from sitewarden.sources.workspace import materialize
 from sitewarden.tallies import ITEM_COUNT
@@ -89,7 +89,11 @@ def missed_items(model: Model, as_of: date) -> DataFrame:
         )
     )
     visits = items.groupBy("site_id").agg(F.max("last_inspected").alias("last_site_visit"))
-    return join_groups(items, visits, ["site_id"]).where(F.col("last_site_visit") > F.col("due_on"))
+    return (
+        salted_join(items, visits, ["site_id"])
+        .where(F.col("last_site_visit") > F.col("due_on"))
+        .select(*items.columns, "last_site_visit")
+    )
 
 
 def upcoming_due_workload(model: Model, as_of: date) -> DataFrame:
@@ -128,7 +132,7 @@ def overdue_dispatch(model: Model) -> DataFrame:
     technicians = model.technicians.select("region", "technician_id")
     roster = number_rows(technicians, "seat", ["technician_id"], within=["region"], start=0)
     return (
-        join_groups(queue, _technician_counts(model), ["region"], "left")
+        salted_join(queue, _technician_counts(model), ["region"], "left")
         .withColumn("seat", _back_and_forth(F.col("turn"), F.col("technician_count")))
         .join(roster, ["region", "seat"], "left")
         .select("site_id", "region", "overdue_items", "technician_id")

@@ -17,8 +17,8 @@ from sitewarden.functions.compliance import CYCLE_DAYS
 from sitewarden.functions.dates import month_number, month_number_of, month_start
 from sitewarden.model import Model
 from sitewarden.operators.frames import one_row_each, stack
-from sitewarden.operators.groups import join_groups
 from sitewarden.operators.rollup import Tally, roll_up
+from sitewarden.operators.salting import salted_join
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, Attribute
 
 STATES = ("items_installed", "items_overdue", "items_failed")
@@ -99,4 +99,4 @@ def compliance_at_incident(model: Model) -> DataFrame:
         .where("asked")
         .join(model.sites, "site_id", "left_semi")
     )
-    return join_groups(incidents, counts, site_day).select("incident_id", *STATES)
+    return salted_join(incidents, counts, site_day).select("incident_id", *STATES)

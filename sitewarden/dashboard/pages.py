@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from sitewarden.dashboard import measures
 from sitewarden.functions.dates import month_label
 from sitewarden.functions.risk import riskiest_first
-from sitewarden.model import Model
+from sitewarden.model import Filters, Model
 from sitewarden.operators.frames import stack
 from sitewarden.operators.groups import top_ranked
 from sitewarden.operators.relationships import slice_model
-from sitewarden.operators.rollup import Filters, roll_up, with_totals
+from sitewarden.operators.rollup import roll_up, with_totals
 from sitewarden.reports.rankings import LIST_LENGTH
 from sitewarden.schema import CUSTOMERS, INCIDENTS, TECHNICIANS, Attribute
 from sitewarden.tallies import INCIDENT_COUNT

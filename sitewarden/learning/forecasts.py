@@ -95,7 +95,7 @@ def site_forecast(model: Model, cutoff: date) -> DataFrame:
     """
     sites = _with_typical_incidents(_site_records(model, cutoff))
     adjustment = (F.sum("label") + _INDUSTRY_PRIOR) / (F.sum("typical") + _INDUSTRY_PRIOR)
-    industries = sites.groupBy("industry").agg(adjustment.alias("adjustment"))
+    industries = materialize(sites.groupBy("industry").agg(adjustment.alias("adjustment")))
     typical = F.col("typical") * F.col("adjustment")
     rate = typical * (_SITE_PRIOR + F.col("past_incidents")) / (_SITE_PRIOR + typical)
     rated = materialize(
@@ -131,8 +131,8 @@ def _site_records(model: Model, cutoff: date) -> DataFrame:
         Tally("past_incidents", INCIDENTS, lambda: is_past),
         Tally("actual_incidents", INCIDENTS, lambda: is_ahead),
     ]
-    model = model.replace(sites=with_totals(model, SITES, counted))
-    sites = with_dimensions(model, SITES, [CUSTOMERS["industry"]])
+    model = model.replace(sites=with_dimensions(model, SITES, [CUSTOMERS["industry"]]))
+    sites = with_totals(model, SITES, counted)
     return materialize(sites.select("site_id", "industry", *[tally.name for tally in counted]))
 
 

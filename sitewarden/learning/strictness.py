@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.model import Model
 from sitewarden.operators.groups import join_groups
+from sitewarden.operators.salting import SaltedJoin
 from sitewarden.sources.workspace import materialize
 
 _MAX_STEPS = 1000
@@ -45,15 +46,16 @@ def technician_strictness(model: Model, penalty: float = 5.0, tolerance: float =
 
 def _visits(model: Model) -> DataFrame:
     """Inspections and deficiencies per technician and item, next to the item's totals."""
-    pairs = (
-        model.inspections.groupBy("technician_id", "equipment_id")
-        .agg(F.count("*").alias("n"), F.sum("deficiencies_found").alias("found"))
-        .join(model.technicians, "technician_id", "left_semi")
+    pair = ["equipment_id", "technician_id"]
+    pairs = model.inspections.groupBy(*pair).agg(
+        F.count("*").alias("n"), F.sum("deficiencies_found").alias("found")
     )
+    by_technician = SaltedJoin(model.inspections.select(pair), ["technician_id"])
+    pairs = by_technician(pairs, model.technicians.select("technician_id"), "left_semi")
     items = pairs.groupBy("equipment_id").agg(
         F.sum("n").alias("item_n"), F.sum("found").alias("item_found")
     )
-    return materialize(join_groups(pairs, items, ["equipment_id"]))
+    return materialize(join_groups(pairs.select(*pair, "n", "found"), items, ["equipment_id"]))
 
 
 def _solve(equations: DataFrame, shared: DataFrame, tolerance: float) -> DataFrame:
@@ -64,13 +66,14 @@ def _solve(equations: DataFrame, shared: DataFrame, tolerance: float) -> DataFra
     zeros = dict.fromkeys(("strictness", "direction", "s_direction"), F.lit(0.0))
     state = materialize(equations.withColumns(zeros))
     residual, guess, s_guess = F.col("residual"), F.col("guess"), F.col("s_guess")
+    by_technician = SaltedJoin(shared, ["technician_id"])
     previous_norm, step = None, 1.0
     for _ in range(_MAX_STEPS):
         error_bound = state.agg(F.max(F.abs(residual) / F.col("row_sum"))).first()[0]
         if error_bound is None or error_bound <= tolerance:
             return state
         guessed = state.withColumn("guess", residual / F.col("diagonal"))
-        state = materialize(_with_product(guessed, shared))
+        state = materialize(_with_product(guessed, shared, by_technician))
         norm, curvature = state.agg(F.sum(residual * guess), F.sum(s_guess * guess)).first()
         carry = norm / previous_norm if previous_norm else 0.0
         previous_norm, step = norm, norm / (curvature - carry * norm / step)
@@ -87,9 +90,9 @@ def _solve(equations: DataFrame, shared: DataFrame, tolerance: float) -> DataFra
     raise ArithmeticError(f"technician effects are still off by up to {error_bound}")
 
 
-def _with_product(state: DataFrame, shared: DataFrame) -> DataFrame:
+def _with_product(state: DataFrame, shared: DataFrame, by_technician: SaltedJoin) -> DataFrame:
     """Add `s_guess`, which is `S` times `guess`. `shared` has the items that several have seen."""
-    weighted = shared.join(state.select("technician_id", "guess"), "technician_id").select(
+    weighted = by_technician(shared, state.select("technician_id", "guess")).select(
         "technician_id", "equipment_id", "item_share", (F.col("n") * F.col("guess")).alias("own")
     )
     per_item = weighted.groupBy("equipment_id").agg(F.sum("own").alias("everyone"))

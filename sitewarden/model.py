@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,9 @@ from sitewarden.schema import Table
 from sitewarden.session import concurrently
 from sitewarden.sources.parquet import read_table, write_table
 
+# A condition on each of some tables, such as the positions of a page's slicers.
+Filters = Mapping[Table, Column]
+
 
 class Model:
     """A DataFrame per stored table. A table is opened, and its files listed, on first use."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.operators.frames import one_row_each
-from sitewarden.operators.groups import join_groups
+from sitewarden.operators.salting import salted_join
 from sitewarden.sources.workspace import materialize
 
 
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         roots = materialize(roots)
     lowest = roots.groupBy("target").agg(F.min("node").alias("component"))
-    return join_groups(roots, lowest, ["target"]).drop("target")
+    return salted_join(roots, lowest, ["target"]).drop("target")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:

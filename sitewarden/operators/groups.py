@@ -34,9 +34,9 @@ def join_groups(
 ) -> DataFrame:
     """Join `rows` to a frame with one row per group, matching nulls as `groupBy` does.
 
-    Use it on keys without nulls too. Adaptive execution splits a hot partition only if both
-    sides of the join come straight from a shuffle, and a plain join would sit on top of the
-    aggregate that made `groups`. Null-safe keys hash differently, so `groups` is shuffled anew.
+    Unlike a plain join on top of the aggregate that made `groups`, this one shuffles both sides
+    anew, which lets adaptive execution split a large partition. Where one group may hold much of
+    a fact table, use `SaltedJoin` instead.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

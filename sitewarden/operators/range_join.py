@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.dates import days_between
-from sitewarden.operators.groups import join_groups
+from sitewarden.operators.salting import salted_join
+from sitewarden.session import shuffle_partitions
 
 _PERIOD = "_period"
 _EARLIER, _LATER = "_earlier_block", "_later_block"
@@ -23,6 +24,8 @@ def join_within_days(
 ) -> DataFrame:
     """The pairs of rows with equal `key` where the later date is 0 to `days` after the earlier.
 
+    The first column of each side is its row id.
+
     Time is cut into periods that join the key, so a row meets only its near neighbours. Where a
     key is busy in a period, each side is also cut into blocks of about `block_rows`, and every
     two blocks meet under a join key of their own. The matches of a hot key thus spread over the
@@ -41,12 +44,13 @@ def join_within_days(
     )
     blocks = earlier_blocks.join(later_blocks, cell)
     # Blocks are small going in and large coming out, so Spark must not merge their partitions.
-    partitions = int(earlier.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(earlier.sparkSession)
 
     def in_blocks(own: str, other: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64(*sides[own].columns), F.col(own)) + 1
+        rows = sides[own]
+        own_block = F.pmod(F.xxhash64(rows.columns[0]), F.col(own)) + 1
         return (
-            join_groups(sides[own], blocks, cell)
+            salted_join(rows, blocks, cell)
             .withColumn(own, own_block)
             .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
             .repartition(partitions, *cell, _EARLIER, _LATER)

@@ -1,10 +1,4 @@
-"""Following the model's relationships row by row: attributes come down, and so do filters.
-
-The output has a row per input row, so nothing can be aggregated first. Each join has a plain
-shuffle on both sides and is followed by one on another key. That is the shape in which adaptive
-execution splits the partition of a hot key (null included) over several tasks, or broadcasts a
-parent that it has measured to be small.
-"""
+"""Following the model's relationships row by row: attributes come down, and so do filters."""
 
 from __future__ import annotations
 
@@ -12,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sitewarden.model import Model
-from sitewarden.operators.rollup import Filters
-from sitewarden.schema import TABLES, Attribute, Table
+from sitewarden.model import Filters, Model
+from sitewarden.operators.salting import SaltedJoin, salted_join
+from sitewarden.schema import Attribute, Table
 
 
 def with_dimensions(
@@ -37,7 +31,8 @@ def with_dimensions(
         if own or inherited:
             lookup = with_dimensions(model, parent, inherited, keep_orphans=keep_orphans)
             lookup = lookup.select(parent.key, *own, *[a.name for a in inherited])
-            rows = rows.join(lookup, parent.key, "left" if keep_orphans else "inner")
+            join = SaltedJoin(model[table], [parent.key])
+            rows = join(rows, lookup, "left" if keep_orphans else "inner")
     return rows.select(*model[table].columns, *[attribute.name for attribute in attributes])
 
 
@@ -47,15 +42,20 @@ def slice_model(model: Model, filters: Filters) -> Model:
     A filter flows from parent to child only. Below it, rows without an existing parent drop out;
     a table with no filter above it keeps all its rows, orphans included.
     """
-    for table in TABLES:
+
+    def open_sliced(table: Table) -> DataFrame:
         rows = model[table].where(filters[table]) if table in filters else model[table]
         for parent in table.parents:
             if any(map(parent.reaches, filters)):
-                rows = rows.join(model[parent].select(parent.key), parent.key, "left_semi")
-        model = model.replace(**{table.name: rows.select(model[table].columns)})
-    return model
+                join = SaltedJoin(model[table], [parent.key])
+                rows = join(rows, sliced[parent].select(parent.key), "left_semi")
+        return rows.select(model[table].columns)
 
+    sliced = Model(model.spark, open_sliced)
+    return sliced
 
-def orphans(rows: DataFrame, model: Model, parent: Table) -> DataFrame:
-    """The rows whose key for `parent` is null or matches no row of it."""
-    return rows.join(model[parent].select(parent.key), parent.key, "left_anti")
+
+def orphans(model: Model, table: Table, parent: Table) -> DataFrame:
+    """The rows of `table` whose key for `parent` is null or matches no row of it."""
+    rows = model[table]
+    return salted_join(rows, model[parent].select(parent.key), [parent.key], "left_anti")

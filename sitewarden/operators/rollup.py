@@ -9,19 +9,18 @@ none multiplies another and each parent is joined once.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewarden.model import Model
+from sitewarden.model import Filters, Model
 from sitewarden.operators.frames import stack
 from sitewarden.operators.groups import Grains, aggregate_grains
+from sitewarden.operators.salting import SaltedJoin
 from sitewarden.schema import TABLES, Attribute, Table
 
-Filters = Mapping[Table, Column]
-
 # Marks the key of a parent that has yet to be joined, as opposed to an attribute of that name.
 _LINK = "_link_"
 
@@ -78,7 +77,8 @@ def roll_up(
     amounts = _amounts(model, tallies, by, path)
     for parent in path:
         lookup = model[parent].select(_link(parent), *_carried(parent, by, path))
-        amounts = _climb(amounts, tallies, lookup, "inner" if parent in mandatory else "left")
+        how = "inner" if parent in mandatory else "left"
+        amounts = _climb(amounts, tallies, lookup, how, _salted_join(model, parent, by))
 
     names = [attribute.name for attribute in by]
     totals = [F.coalesce(t.combine(t.name), F.lit(0)).alias(t.name) for t in tallies]
@@ -145,8 +145,22 @@ def _combined(amounts: Sequence[DataFrame], tallies: Sequence[Tally]) -> DataFra
     return rows.groupBy(*keys).agg(*[t.combine(name).alias(name) for name, t in present.items()])
 
 
+def _salted_join(model: Model, parent: Table, by: Sequence[Attribute]) -> SaltedJoin | None:
+    """Totals that are kept per child of `parent` do not shrink under a hot one, and need salt."""
+    for attribute in by:
+        child = attribute.table
+        if attribute.is_key and parent in child.parents:
+            children = model[child].select(attribute.column, _link(parent))
+            return SaltedJoin(children, children.columns[1:])
+    return None
+
+
 def _climb(
-    amounts: Sequence[DataFrame], tallies: Sequence[Tally], lookup: DataFrame, how: str
+    amounts: Sequence[DataFrame],
+    tallies: Sequence[Tally],
+    lookup: DataFrame,
+    how: str,
+    salted: SaltedJoin | None = None,
 ) -> list[DataFrame]:
     """Total the amounts that hold the link in `lookup`'s first column, and join them to it."""
     # Facts travel together only if the same parents lie ahead, or a later join could drop some.
@@ -157,6 +171,8 @@ def _climb(
     link, climbed = lookup.columns[0], []
     for links, frames in companions.items():
         if link in links:
-            frames = [_combined(frames, tallies).join(lookup, link, how).drop(link)]
+            totals = _combined(frames, tallies)
+            joined = salted(totals, lookup, how) if salted else totals.join(lookup, link, how)
+            frames = [joined.drop(link)]
         climbed += frames
     return climbed

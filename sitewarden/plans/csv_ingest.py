@@ -11,6 +11,7 @@ from sitewarden.dashboard.measures import KEY_MEASURES, evaluate
 from sitewarden.functions.compliance import days_overdue
 from sitewarden.model import Model
 from sitewarden.operators.frames import stack, stack_labelled
+from sitewarden.operators.salting import SaltedJoin
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, TABLES, Table
 from sitewarden.session import concurrently
 from sitewarden.sources.csv_files import parse_files
@@ -49,9 +50,11 @@ def _load_table(lines: DataFrame, table: Table, output_dir: str) -> DataFrame:
     agreed = extremes.where(F.col("lowest") == F.col("highest")).select("lowest.*")
     loaded = write_table(agreed, output_dir, table)
 
-    loaded_keys = loaded.select(F.col(table.key).alias("loaded_key"))
-    was_loaded = is_well_formed & (F.col(table.key) == F.col("loaded_key"))
-    rejected = parsed.join(loaded_keys, was_loaded, "left_anti").select(
+    # The text before the first comma is a cheap stand-in for the key when looking for hot ones.
+    rough_key = F.substring_index("line_text", ",", 1).try_cast("long").alias(table.key)
+    join = SaltedJoin(lines.select("line_no", rough_key), [table.key])
+    marked = join(parsed, loaded.select(table.key, F.lit(True).alias("key_loaded")), "left")
+    rejected = marked.where(~is_well_formed | F.col("key_loaded").isNull()).select(
         "file_name",
         "line_no",
         "line_text",

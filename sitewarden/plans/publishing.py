@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitewarden import schema
 from sitewarden.model import Model
 from sitewarden.operators.frames import stack, stack_labelled
-from sitewarden.operators.groups import join_groups
+from sitewarden.operators.salting import SaltedJoin
 from sitewarden.quality import checks
 from sitewarden.schema import Table
 from sitewarden.session import concurrently
@@ -53,7 +53,7 @@ def _publish(model: Model, table: Table, release: str) -> DataFrame:
     for parent in table.parents:
         kept_parents = published[parent].select(parent.key, F.lit(True).alias("has_parent"))
         lost = F.when(F.col("has_parent").isNull(), f"{LOST_PARENT}:{parent.name}")
-        rows = rows.join(kept_parents, parent.key, "left")
+        rows = SaltedJoin(model[table], [parent.key])(rows, kept_parents, "left")
         rows = rows.select(*table.columns, F.coalesce("reason", lost).alias("reason"))
 
     reason = F.col("reason")
@@ -73,7 +73,7 @@ def _with_own_fault(model: Model, table: Table) -> DataFrame:
     rows = model[table]
     if table is schema.INSPECTIONS:
         check = checks.DUPLICATE_INSPECTIONS
-        rows = join_groups(rows, check.groups(model), check.columns, "left")
+        rows = check.with_groups(model, "left")
         reason = F.when(F.col(table.key) > F.col("lowest_id"), check.name)
     else:
         own = [c for c in checks.SUITE if isinstance(c, checks.RowCheck) and c.table is table]

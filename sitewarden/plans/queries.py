@@ -15,6 +15,7 @@ from sitewarden.model import Model
 from sitewarden.operators.frames import count_rows, stack_labelled
 from sitewarden.plans import csv_ingest, loading, publishing, reporting
 from sitewarden.schema import CSV_LINES, INSPECTIONS, TABLES_BY_NAME, TRAINING_SESSIONS
+from sitewarden.session import shuffle_partitions
 from sitewarden.sources import csv_files, csv_records
 from sitewarden.sources.jdbc import read_jdbc
 from sitewarden.sources.parquet import read_table, write_table
@@ -56,7 +57,7 @@ def bucketed_load(
     There are as many buckets as the session has shuffle partitions, unless told otherwise.
     """
     output_dir = output_folder(spark, "bucketed_load", data_dir, output_dir)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or shuffle_partitions(spark)
     arranged = loading.arrange_by_join_keys(Model.read(spark, data_dir), output_dir, buckets)
     return loading.site_activity(arranged)
 

@@ -114,8 +114,6 @@ def code_spellings(model: Model) -> DataFrame:
 
 
 def _spelling_counts(model: Model, table: Table) -> DataFrame:
-    codes = [field.name for field in table.fields if field.is_code]
-    values = model[table].select(
-        one_row_each(*[{"column_name": F.lit(code), "spelling": F.col(code)} for code in codes])
-    )
+    codes = [{"column_name": F.lit(code), "spelling": F.col(code)} for code in table.code_columns]
+    values = model[table].select(one_row_each(*codes))
     return values.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))

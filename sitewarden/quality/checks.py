@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from sitewarden.functions.text import is_blank
 from sitewarden.model import Model
 from sitewarden.operators.frames import count_rows, stack_labelled
-from sitewarden.operators.groups import duplicate_groups, join_groups
+from sitewarden.operators.groups import duplicate_groups
 from sitewarden.operators.relationships import orphans
+from sitewarden.operators.salting import salted_join
 from sitewarden.schema import (
     CUSTOMERS,
     EQUIPMENT,
@@ -59,12 +60,12 @@ class ParentCheck(Check):
     parent: Table
 
     def violations(self, model: Model) -> DataFrame:
-        return orphans(model[self.table], model, self.parent)
+        return orphans(model, self.table, self.parent)
 
     def count(self, model: Model) -> DataFrame:
         rows_per_key = model[self.table].groupBy(self.parent.key).count()
         issues = F.coalesce(F.sum("count"), F.lit(0)).alias("issues_found")
-        return orphans(rows_per_key, model, self.parent).agg(issues)
+        return rows_per_key.join(model[self.parent], self.parent.key, "left_anti").agg(issues)
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,13 @@ class DuplicateCheck(Check):
     def groups(self, model: Model) -> DataFrame:
         return duplicate_groups(model[self.table], self.columns, self.table.key)
 
+    def with_groups(self, model: Model, how: str) -> DataFrame:
+        """The table's rows joined to their `groups`."""
+        rows = model[self.table]
+        return salted_join(rows, self.groups(model), self.columns, how, match_nulls=True)
+
     def violations(self, model: Model) -> DataFrame:
-        return join_groups(model[self.table], self.groups(model), self.columns, "left_semi")
+        return self.with_groups(model, "left_semi")
 
     def count(self, model: Model) -> DataFrame:
         return count_rows(self.groups(model), "issues_found")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from sitewarden.functions.compliance import FAIL, PASS, PASS_WITH_DEFICIENCY, due_date, status_on
 from sitewarden.functions.dates import days_between
 from sitewarden.model import Model
-from sitewarden.operators.groups import join_groups
 from sitewarden.operators.ordering import SLICE, slice_in_order
 from sitewarden.operators.relationships import with_dimensions
+from sitewarden.operators.salting import SaltedJoin
 from sitewarden.schema import EQUIPMENT, INSPECTIONS, TECHNICIANS
 
 
@@ -29,7 +29,8 @@ def inspection_conflicts(model: Model) -> DataFrame:
         .where("disputed")
     )
     dates = [EQUIPMENT["install_date"], TECHNICIANS["hire_date"]]
-    rows = join_groups(with_dimensions(model, INSPECTIONS, dates), disputed_days, item_day, "left")
+    join = SaltedJoin(model.inspections, item_day)
+    rows = join(with_dimensions(model, INSPECTIONS, dates), disputed_days, "left")
 
     result, found = F.col("result"), F.col("deficiencies_found")
     flags = {

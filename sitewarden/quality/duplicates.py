@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.text import folded_name
 from sitewarden.operators.components import connected_components
-from sitewarden.operators.groups import duplicate_groups, join_groups
+from sitewarden.operators.frames import one_row_each
+from sitewarden.operators.groups import duplicate_groups
+from sitewarden.operators.salting import salted_join
 from sitewarden.schema import INSPECTIONS, VISIT_COLUMNS
 from sitewarden.sources.parquet import write_result, write_table
 from sitewarden.sources.workspace import materialize
 
+# A name pattern is shuffled as a 128-bit digest in these two columns. The wildcard moves through
+# one block at a time, so that a very long name is not hashed anew for each of its characters.
+_DIGEST = ("high", "low")
+_BLOCK_LENGTH = 512
+
 
 def dedupe_inspections(inspections: DataFrame, output_dir: str) -> DataFrame:
     """Keep the first entry of each visit, and return the groups that were collapsed.
@@ -23,9 +30,8 @@ def dedupe_inspections(inspections: DataFrame, output_dir: str) -> DataFrame:
         F.col("lowest_id").alias("kept_inspection_id"), *VISIT_COLUMNS, "copies"
     )
     groups = write_result(found, output_dir, "duplicate_groups")
-    later_entries = join_groups(inspections, groups.drop("copies"), VISIT_COLUMNS).where(
-        F.col("inspection_id") != F.col("kept_inspection_id")
-    )
+    entries = salted_join(inspections, groups.drop("copies"), VISIT_COLUMNS, match_nulls=True)
+    later_entries = entries.where(F.col("inspection_id") != F.col("kept_inspection_id"))
     removed = write_result(later_entries, output_dir, "removed_inspections")
     write_table(inspections.join(removed, "inspection_id", "left_anti"), output_dir, INSPECTIONS)
     return groups
@@ -47,15 +53,19 @@ def customer_clusters(customers: DataFrame) -> DataFrame:
             F.min("customer_id").alias("node"), F.count("*").alias("accounts")
         )
     )
-    linked = names.join(connected_components(_one_edit_links(names)), "node")
-    sizes = linked.groupBy("component").agg(F.sum("accounts").alias("linked_accounts"))
-    merged = join_groups(linked.select("node", "component"), sizes, ["component"])
+    linked = materialize(connected_components(_one_edit_links(names)))
+    sizes = (
+        names.join(linked, "node")
+        .groupBy("component")
+        .agg(F.sum("accounts").alias("linked_accounts"))
+    )
+    merged = salted_join(linked, sizes, ["component"])
     clusters = names.join(merged, "node", "left").select(
         *same_name,
         F.coalesce("component", "node").alias("cluster_id"),
         F.coalesce("linked_accounts", "accounts").alias("cluster_size"),
     )
-    return join_groups(accounts, clusters, same_name).drop(*same_name)
+    return salted_join(accounts, clusters, same_name, match_nulls=True).drop(*same_name)
 
 
 def _one_edit_links(names: DataFrame) -> DataFrame:
@@ -66,13 +76,26 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     apart exactly if they share a pattern, so each is linked to the pattern's lowest holder.
     Holders differ only under the wildcard, so the alphabet bounds how many a pattern can have.
     """
-    name, variant = F.col("name"), F.col("variant")
-    kept_before, replaced = F.shiftright(variant, 1), variant % 2
-    pattern = F.concat(
-        F.left(name, kept_before), F.lit("*"), F.substr(name, kept_before + replaced + 1)
+    blocks = F.sequence(F.lit(0), F.length("name"), F.lit(_BLOCK_LENGTH))
+    pieces = names.withColumn("start", F.explode(blocks)).select(
+        "node", one_row_each(_block(replaced=0), _block(replaced=1))
     )
-    # Shuffling a 128-bit digest keeps the volume linear in the length of a name.
-    digest = [F.xxhash64(F.lit(half), "region", pattern).alias(half) for half in ("high", "low")]
-    variants = names.withColumn("variant", F.explode(F.sequence(F.lit(0), 2 * F.length(name))))
-    lowest_holder = F.min("node").over(Window.partitionBy("high", "low"))
-    return variants.select("node", *digest).select("node", lowest_holder.alias("neighbour"))
+    text, at = F.col("text"), F.col("at")
+    last_place = F.length(text) - F.col("replaced")
+    each_place = F.explode(F.sequence(F.lit(0), last_place))
+    places = pieces.where(last_place >= 0).withColumn("at", each_place)
+    around = F.left(text, at), F.substr(text, at + F.col("replaced") + 1)
+    patterns = places.select("node", *[F.xxhash64(half, *around).alias(half) for half in _DIGEST])
+    lowest_holder = F.min("node").over(Window.partitionBy(*_DIGEST))
+    return patterns.select("node", lowest_holder.alias("neighbour"))
+
+
+def _block(replaced: int) -> dict[str, Column]:
+    """The text that fills one block of a pattern along with the wildcard, and the rest's digest."""
+    start, length = F.col("start"), _BLOCK_LENGTH - 1 + replaced
+    rest = "region", F.left("name", start), F.substr("name", start + length + 1)
+    return {
+        "text": F.substr("name", start + 1, F.lit(length)),
+        "replaced": F.lit(replaced),
+        **{half: F.xxhash64(F.lit(half), *rest) for half in _DIGEST},
+    }

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.model import Model
 from sitewarden.operators.rollup import with_totals
+from sitewarden.operators.salting import SaltedJoin
 from sitewarden.quality.audits import code_spellings
 from sitewarden.quality.duplicates import customer_clusters
 from sitewarden.schema import CUSTOMERS, TABLES
@@ -21,11 +24,12 @@ def repair_code_spellings(model: Model, output_dir: str) -> DataFrame:
     """
     repairs = write_result(code_spellings(model), output_dir, "spelling_repairs")
     for table in TABLES:
-        rows = model[table]
-        for code in (field.name for field in table.fields if field.is_code):
-            here = repairs.where((repairs.table_name == table.name) & (repairs.column_name == code))
-            rows = _substitute(rows, code, here.select("spelling", "usual_spelling"))
-        model = model.replace(**{table.name: rows})
+        in_table = repairs.where(repairs.table_name == table.name)
+        spellings = {
+            code: in_table.where(repairs.column_name == code).select("spelling", "usual_spelling")
+            for code in table.code_columns
+        }
+        model = model.replace(**{table.name: _substitute(model[table], spellings)})
     model.write(output_dir)
     return repairs.groupBy("table_name", "column_name").agg(
         F.count("*").alias("spellings"), F.sum("row_count").alias("repaired_rows")
@@ -44,16 +48,19 @@ def merge_duplicate_customers(model: Model, output_dir: str) -> DataFrame:
     )
     merged = moves.select("customer_id", F.col("cluster_id").alias("merged_into"))
     closed = write_result(merged.join(accounts, "customer_id"), output_dir, "closed_accounts")
-    new_owners = closed.select("customer_id", "merged_into")
+    new_owners = {"customer_id": closed.select("customer_id", "merged_into")}
     model.replace(
         customers=model.customers.join(closed, "customer_id", "left_anti"),
-        sites=_substitute(model.sites, "customer_id", new_owners),
-        training_sessions=_substitute(model.training_sessions, "customer_id", new_owners),
+        sites=_substitute(model.sites, new_owners),
+        training_sessions=_substitute(model.training_sessions, new_owners),
     ).write(output_dir)
     return closed
 
 
-def _substitute(rows: DataFrame, column: str, substitutes: DataFrame) -> DataFrame:
-    """Replace the values of `column` that `substitutes` lists, as pairs of old and new."""
-    joined = rows.join(substitutes.toDF(column, "_new"), column, "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
+def _substitute(table: DataFrame, substitutes: Mapping[str, DataFrame]) -> DataFrame:
+    """In each named column, replace the values that its frame lists as pairs of old and new."""
+    rows = table
+    for column, pairs in substitutes.items():
+        rows = SaltedJoin(table, [column])(rows, pairs.toDF(column, "_new"), "left")
+        rows = rows.withColumn(column, F.coalesce("_new", column)).select(table.columns)
+    return rows

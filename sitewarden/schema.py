@@ -55,6 +55,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def code_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.is_code]
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.data_type) for field in self.fields])
@@ -83,6 +87,10 @@ class Attribute:
     def alias(self, name: str) -> Attribute:
         return replace(self, name=name)
 
+    @property
+    def is_key(self) -> bool:
+        return isinstance(self.source, str) and self.source == self.table.key
+
     @property
     def column(self) -> Column:
         value = F.col(self.source) if isinstance(self.source, str) else self.source

@@ -14,6 +14,7 @@ from sitewarden.operators.frames import stack
 from sitewarden.operators.groups import top_per_group
 from sitewarden.operators.range_join import join_within_days
 from sitewarden.operators.rollup import roll_up, with_totals
+from sitewarden.operators.salting import salted_join
 from sitewarden.schema import CUSTOMERS, SITES, VISIT_COLUMNS
 from sitewarden.sources.versioned import AppendTable, KeyedTable
 from sitewarden.streaming.base import StreamJob, date_range, first_deliveries
@@ -102,7 +103,8 @@ class RiskAlerts(StreamJob):
             .groupBy("customer_id")
             .agg(F.sum("incident_count").alias("incident_count"))
         )
-        candidates = batch.join(model.sites, "site_id").select("customer_id", *order)
+        per_site = top_per_group(batch, ["site_id"], order, self._most_needed, rank="nth")
+        candidates = per_site.join(model.sites, "site_id").select("customer_id", *order)
         candidates = candidates.unionByName(previous.select("customer_id", F.inline("earliest")))
         earliest = (
             top_per_group(candidates, ["customer_id"], order, self._most_needed, rank="nth")
@@ -162,7 +164,9 @@ class IncidentsAfterFailures(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         items = self._model.equipment.select("equipment_id", "site_id").dropna()
-        failures = self._failures.append(batch.drop("site_id").join(items, "equipment_id"), version)
+        failed = batch.select("inspection_id", "equipment_id", "inspection_date").dropna()
+        located = salted_join(failed, items, ["equipment_id"])
+        failures = self._failures.append(located, version)
         incidents = self._incidents.append(batch.dropna(subset="incident_id"), version)
 
         reach = date_range(batch, F.coalesce("incident_date", "inspection_date"), self._days)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitewarden.maintenance.uploads import is_incomplete, with_defaults
 from sitewarden.model import Model
 from sitewarden.operators.frames import stack
-from sitewarden.operators.groups import join_groups
+from sitewarden.operators.salting import SaltedJoin
 from sitewarden.schema import INCIDENTS, INSPECTION_UPLOADS, VISIT_COLUMNS
 from sitewarden.sources.csv_files import parse_files
 from sitewarden.sources.versioned import AppendTable
@@ -81,7 +81,7 @@ class UploadIngest(StreamJob):
             # Against a small batch Spark runs the semi join first, and only scans the stored table.
             keys = stored.columns
             found = stored.distinct().join(batch.select(keys).distinct(), keys, "left_semi")
-            reports = join_groups(reports, found.withColumn(flag, F.lit(True)), keys, "left")
+            reports = SaltedJoin(batch, keys)(reports, found.withColumn(flag, F.lit(True)), "left")
         outcome = (
             F.when(is_incomplete(), "missing_field")
             .when(F.col("has_item").isNull(), "unknown_equipment")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.draws import Draws
 from sitewarden.operators.ordering import number_rows
+from sitewarden.sources.workspace import materialize
 
 ColumnRules = Callable[[Draws], Mapping[str, Column]]
 
@@ -40,8 +41,9 @@ def generate_children(
 def with_drawn(rows: DataFrame, key: str, pool: DataFrame, seed: int) -> DataFrame:
     """Give each row the columns of a uniformly drawn one of the distinct rows of `pool`.
 
-    With an empty pool there are no rows.
+    With an empty pool there are no rows. Spark broadcasts a pool that it finds to be small, and
+    the draws from a large one spread evenly.
     """
-    numbered = number_rows(pool, "_ticket", pool.columns)
-    ticket = Draws(seed, [key]).integer(",".join(pool.columns), 1, max(pool.count(), 1))
+    numbered = materialize(number_rows(pool, "_ticket", pool.columns))
+    ticket = Draws(seed, [key]).integer(",".join(pool.columns), 1, max(numbered.count(), 1))
     return rows.withColumn("_ticket", ticket).join(numbered, "_ticket").drop("_ticket")

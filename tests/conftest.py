@@ -1,5 +1,6 @@
 import pytest
 
+from sitewarden.operators import salting
 from sitewarden.session import start_session
 from sitewarden.sources import filesystem, versioned
 from tests.awkward_data import write_awkward_tables
@@ -82,9 +83,11 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_partitions(configure):
-    """Keeps Spark from merging the partitions of small data into one."""
+def many_partitions(configure, monkeypatch):
+    """Treats small data as large: partitions are not merged, and any repeated key is salted."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(salting, "_PROBED_SHARE", 1.0)
+    monkeypatch.setattr(salting, "_FEWEST_SIGHTINGS", 2)
 
 
 @pytest.fixture

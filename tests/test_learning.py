@@ -49,7 +49,7 @@ def assert_exact_strictness(spark, data_dir):
         assert effect == pytest.approx(exact[key][2], abs=5e-4)
 
 
-def test_strictness_equals_the_exact_solution(spark, data_dir):
+def test_strictness_equals_the_exact_solution(spark, data_dir, many_partitions):
     assert_exact_strictness(spark, data_dir)
 
 

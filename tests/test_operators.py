@@ -11,6 +11,7 @@ from sitewarden.operators.ordering import SLICE, number_rows, slice_in_order, wi
 from sitewarden.operators.range_join import join_within_days
 from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.rollup import roll_up, with_totals
+from sitewarden.operators.salting import SaltedJoin
 from sitewarden.schema import CUSTOMERS, INCIDENTS, SITES, TECHNICIANS
 from tests.support import lowest_connected, rows_of
 
@@ -42,6 +43,26 @@ def test_join_groups_matches_null_keys(lopsided):
     assert rows_of(joined.where("group IS NULL"), "count") == [(1000,)] * 1000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_a_salted_join_equals_a_plain_one(spark, lopsided, many_partitions, how, match_nulls):
+    lookup = spark.range(-1, 100).selectExpr("int(nullif(id, 7)) AS group", "id * 2 AS label")
+    salted = SaltedJoin(lopsided, ["group"], match_nulls=match_nulls)(lopsided, lookup, how)
+    plain = (join_groups if match_nulls else type(lookup).join)(lopsided, lookup, ["group"], how)
+    assert salted.columns == plain.columns
+    assert rows_of(salted) == rows_of(plain)
+
+
+def test_a_salted_join_spreads_hot_and_null_keys_without_help_from_spark(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(90_000).selectExpr("id", "nullif(if(id % 3 = 2, id, id % 3), 0) AS key")
+    lookup = spark.range(90_000).selectExpr("id AS key", "-id AS label").hint("merge")
+    joined = SaltedJoin(rows, ["key"])(rows, lookup, "left")
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 32
+    assert max(sizes) < 0.1 * sum(sizes)
+
+
 def test_with_each_fills_a_grid(spark, many_partitions):
     rows, values = spark.range(2), spark.range(20).toDF("value")
     assert rows_of(with_each(rows, values)) == [(a, b) for a in range(2) for b in range(20)]
@@ -59,7 +80,7 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
 
 
 @pytest.mark.parametrize("block_rows", [3, 1000])
-def test_join_within_days_equals_a_filtered_join(spark, block_rows):
+def test_join_within_days_equals_a_filtered_join(spark, many_partitions, block_rows):
     def events(name):
         return spark.range(400).selectExpr(
             f"id AS {name}_id",

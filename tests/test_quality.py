@@ -3,8 +3,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean
 
+import pytest
+
 from sitewarden import Model
-from sitewarden.quality import audits, queries
+from sitewarden.quality import audits, duplicates, queries
 from sitewarden.schema import TABLES
 from tests.support import lowest_connected, reordered, rows_of, sql_rows
 
@@ -55,7 +57,7 @@ def clusters_by_brute_force(data_dir):
     return sorted((key, cluster, sizes[cluster]) for key, cluster in clusters.items())
 
 
-def test_customer_clusters_equal_a_comparison_of_all_pairs(spark, data_dir):
+def test_customer_clusters_equal_a_comparison_of_all_pairs(spark, data_dir, many_partitions):
     clusters = queries.duplicate_customer_clusters(spark, data_dir)
     assert rows_of(clusters) == clusters_by_brute_force(data_dir)
 
@@ -67,6 +69,29 @@ def test_customer_clusters_follow_chains_but_not_swapped_letters(spark, tables):
     assert {row[1:] for row in clusters} == {(1, 60), (61, 1), (62, 1), (63, 2)}
 
 
+@pytest.mark.parametrize("block_length", [1, 3, 512])
+def test_customer_clusters_find_edits_on_either_side_of_a_block_boundary(
+    spark, tables, monkeypatch, block_length
+):
+    monkeypatch.setattr(duplicates, "_BLOCK_LENGTH", block_length)
+    name, customers = "abcdef", []
+    edits = [(at, removed, added) for at in range(7) for removed in range(3) for added in range(3)]
+    for at, removed, added in edits:
+        edited = name[:at] + "x" * added + name[at + removed :]
+        region = f"{at} {removed} {added}"
+        customers += [{"customer_name": text, "region": region} for text in (name, edited)]
+    folder = tables(customers=customers)
+    clusters = queries.duplicate_customer_clusters(spark, folder)
+    assert rows_of(clusters) == clusters_by_brute_force(folder)
+
+
+def test_customer_clusters_read_very_long_names_to_the_end(spark, tables):
+    names = ["ab" * 20_000 + ending for ending in ("", "x", "yyy")]
+    folder = tables(customers=[{"customer_name": name} for name in names])
+    clusters = queries.duplicate_customer_clusters(spark, folder)
+    assert rows_of(clusters) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
+
+
 def test_merged_accounts_hand_everything_to_the_first_of_their_cluster(spark, awkward, out):
     closed = queries.merge_duplicate_customers(spark, awkward, out)
     owners = {key: first for key, first, _ in clusters_by_brute_force(awkward) if key != first}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sitewarden import Model
 from sitewarden.catalog import entry_points
-from sitewarden.schema import TABLES
 from tests.support import final_plan
 
 JOBS = entry_points()
@@ -15,7 +14,7 @@ JOBS = entry_points()
 
 @pytest.fixture(scope="module")
 def skewed(spark, larger_sample, tmp_path_factory):
-    """The sample with a third of the items at one site, and a third of the inspections alike."""
+    """The sample with a third of its items overdue at one site, and of its inspections alike."""
     model = Model.read(spark, larger_sample)
 
     def with_hot(rows, **values):
@@ -25,27 +24,18 @@ def skewed(spark, larger_sample, tmp_path_factory):
 
     visit = model.inspections.drop("inspection_id", "notes").first().asDict()
     model = model.replace(
-        equipment=with_hot(model.equipment, site_id=1),
+        equipment=with_hot(model.equipment, site_id=1, status="Overdue"),
         inspections=with_hot(model.inspections, **visit),
     )
     folder = str(tmp_path_factory.mktemp("skewed"))
-    model.replace(**{table.name: model[table].repartition(8) for table in TABLES}).write(folder)
+    model.write(folder)
     return folder
 
 
 @pytest.fixture(autouse=True)
 def like_a_cluster(configure):
-    """Nothing is small enough to broadcast, and the adaptive thresholds shrink with the data."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.files.minPartitionNum": "8",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        }
-    )
+    """Nothing is small enough to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.mark.parametrize(
@@ -59,8 +49,8 @@ def like_a_cluster(configure):
         ("inspection_conflicts", "inspection_date"),
     ],
 )
-def test_row_level_joins_split_a_hot_key(spark, skewed, name, hot_key):
-    assert re.search(rf"Join\(skew=true\) .*{hot_key}", final_plan(JOBS[name](spark, skewed)))
+def test_row_level_joins_salt_a_hot_key(spark, skewed, name, hot_key):
+    assert re.search(rf"Exchange .*{hot_key}.*_lane", final_plan(JOBS[name](spark, skewed)))
 
 
 @pytest.mark.parametrize(
