@@ -81,6 +81,7 @@ def evaluate(
 
     `by`, `filters` and `grains` work as in `roll_up`. An attribute that one of the counted
     tables does not lead to, such as the technician's region for the compliance rate, is refused.
+    Filtering or grouping by `status` narrows all counts of items alike.
     """
     needed = list(dict.fromkeys(tally for measure in measures for tally in measure.tallies))
     totals = roll_up(model, needed, by, filters=filters, grains=grains, keep_orphans=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sitewarden.operators.frames import stack
 from sitewarden.schema import EQUIPMENT, EQUIPMENT_UPDATES
 from sitewarden.sources.versioned import DELETED, KeyedTable
+from sitewarden.sources.workspace import materialize
 
 # The order in which an item's changes happened.
 CHANGE_ORDER = ("changed_at", "update_id")
@@ -35,14 +36,22 @@ def working_equipment(stored: DataFrame, output_dir: str) -> KeyedTable:
     return table
 
 
-def merge_changes(equipment: KeyedTable, updates: DataFrame) -> DataFrame:
-    """Apply the feed in one atomic step, and return what the table then holds."""
-    equipment.upsert(latest_changes(updates).withColumn(DELETED, is_delete()))
+def merge_changes(stored: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:
+    """Apply the feed to the working equipment in one atomic step, and return what it then holds.
+
+    A change that an earlier feed has overtaken is skipped. The ledger is written last, so after
+    a stop the same changes are merely applied again.
+    """
+    equipment = working_equipment(stored, output_dir)
+    ledger = ChangeLedger(stored, f"{output_dir}/merged_changes")
+    news = materialize(ledger.news(updates))
+    equipment.upsert(news.withColumn(DELETED, is_delete()))
+    ledger.record(news)
     return equipment.read()
 
 
 class ChangeLedger:
-    """Remembers the latest change of each item, to turn a feed into corrections of aggregates."""
+    """Remembers the latest change that was applied to each item of `stored`, deletes included."""
 
     def __init__(self, stored: DataFrame, path: str):
         self._stored = stored
@@ -53,20 +62,26 @@ class ChangeLedger:
     def next_version(self) -> int:
         return self._applied.next_version()
 
+    def news(self, updates: DataFrame) -> DataFrame:
+        """Each item's latest change in the feed, unless that or a later one is on record."""
+        item, order = F.col(EQUIPMENT.key), F.struct(*CHANGE_ORDER)
+        known = self._applied.read().select(item.alias("known_item"), order.alias("known_order"))
+        is_stale = (item == F.col("known_item")) & (order <= F.col("known_order"))
+        return latest_changes(updates).join(known, is_stale, "left_anti")
+
+    def record(self, news: DataFrame, version: int | None = None) -> DataFrame:
+        """Put changes on record as the given or the next version, and return what it holds."""
+        return self._applied.upsert(news, version)
+
     def corrections(self, updates: DataFrame, version: int) -> DataFrame:
-        """Record the changes that are news as `version`, and return their effect.
+        """Record the feed's news as `version`, and return its effect on any total over items.
 
         That is each changed item's new row with `weight` 1 and its former row with `weight` -1.
-        Asking for a recorded version again gives the same rows.
+        Asking for the latest version again gives the same rows.
         """
         key = EQUIPMENT.key
         applied = self._applied.read(before=version)
-        order = F.struct(*CHANGE_ORDER)
-        known = applied.select(F.col(key).alias("known_item"), order.alias("known_order"))
-        is_stale = (F.col(key) == F.col("known_item")) & (order <= F.col("known_order"))
-        fresh = latest_changes(updates).join(known, is_stale, "left_anti")
-        accepted = self._applied.upsert(fresh, version)
-
+        accepted = self.record(self.news(updates), version)
         changed_again = applied.join(accepted, key, "left_semi")
         changed_first = self._stored.join(accepted, key, "left_semi").join(
             changed_again, key, "left_anti"

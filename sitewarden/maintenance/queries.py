@@ -28,9 +28,11 @@ def equipment_due_status(
 
 def equipment_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed of inserts, updates and deletes into equipment, and return the table."""
-    output_dir = output_folder(spark, "equipment_merge", data_dir, output_dir)
-    table = changes.working_equipment(read_table(spark, data_dir, EQUIPMENT), output_dir)
-    return changes.merge_changes(table, read_table(spark, data_dir, EQUIPMENT_UPDATES))
+    return changes.merge_changes(
+        read_table(spark, data_dir, EQUIPMENT),
+        read_table(spark, data_dir, EQUIPMENT_UPDATES),
+        output_folder(spark, "equipment_merge", data_dir, output_dir),
+    )
 
 
 def equipment_history(

@@ -12,7 +12,6 @@ from sitewarden.operators.rollup import roll_up
 from sitewarden.reports.views import customer_risk_score
 from sitewarden.schema import SITES
 from sitewarden.sources.versioned import KeyedTable
-from sitewarden.sources.workspace import materialize
 from sitewarden.tallies import ITEM_COUNT, OVERDUE_COUNT
 
 
@@ -36,10 +35,18 @@ class RiskTable:
 
         Only the changed items are aggregated. Changes that were applied before are skipped.
         """
-        if self._ledger.next_version() > self._scores.next_version():
+        first_version = self._scores.next_version()
+        if self._ledger.next_version() > first_version:
             # A run stopped between recording its changes and storing their effect.
             self._advance(updates.limit(0))
-        return self._advance(updates).select(
+        self._advance(updates)
+
+        counts = F.struct("total_equipment", "overdue_equipment")
+        before = self._scores.read(before=first_version).select(
+            "customer_id", counts.alias("old_counts"), F.col("risk_score").alias("old_risk_score")
+        )
+        moved = self.read().join(before, "customer_id").where(counts != F.col("old_counts"))
+        return moved.select(
             "customer_id",
             "total_equipment",
             "overdue_equipment",
@@ -47,7 +54,7 @@ class RiskTable:
             F.col("risk_score").alias("new_risk_score"),
         )
 
-    def _advance(self, updates: DataFrame) -> DataFrame:
+    def _advance(self, updates: DataFrame) -> None:
         version = self._scores.next_version()
         shifts = roll_up(
             self._model.replace(equipment=self._ledger.corrections(updates, version)),
@@ -57,14 +64,10 @@ class RiskTable:
             ],
             by=[SITES["customer_id"]],
         ).where((F.col("more_items") != 0) | (F.col("more_overdue") != 0))
-        recounted = self.read().join(shifts, "customer_id").withColumns(
-            {
-                "old_risk_score": F.col("risk_score"),
-                "total_equipment": F.col("total_equipment") + F.col("more_items"),
-                "overdue_equipment": F.col("overdue_equipment") + F.col("more_overdue"),
-            }
-        )
+        new_counts = {
+            "total_equipment": F.col("total_equipment") + F.col("more_items"),
+            "overdue_equipment": F.col("overdue_equipment") + F.col("more_overdue"),
+        }
+        recounted = self.read().join(shifts, "customer_id").withColumns(new_counts)
         score = reported_risk_score("overdue_equipment", "total_equipment", "incident_count")
-        moved = materialize(recounted.withColumn("risk_score", score))
-        self._scores.upsert(moved, version)
-        return moved
+        self._scores.upsert(recounted.withColumn("risk_score", score), version)

@@ -69,7 +69,10 @@ def csv_full_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """`csv_full_load` for an export that lies in `data_dir` as files named after the tables."""
+    """`csv_full_load` for an export that lies in `data_dir` as files named after the tables.
+
+    A record must lie on one line. The pieces of one that does not are quarantined.
+    """
     output_dir = output_folder(spark, "load_csv_folder", data_dir, output_dir)
     return csv_ingest.load_export(csv_files.read_export(spark, data_dir), output_dir)
 

@@ -135,7 +135,10 @@ def all_views(model: Model, as_of: date) -> dict[str, DataFrame]:
 
 
 def register_views(model: Model, as_of: date) -> dict[str, DataFrame]:
-    """Create or replace the six views as `vw_<name>` for SQL users. They store no rows."""
+    """Create or replace the six views as `vw_<name>` for SQL users.
+
+    They store no rows. Defining them scans two key columns once, to look for hot keys.
+    """
     views = all_views(model, as_of)
     for name, view in views.items():
         view.createOrReplaceTempView(VIEW_PREFIX + name)

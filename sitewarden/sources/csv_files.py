@@ -95,13 +95,14 @@ def parse_files(lines: DataFrame, table: Table, required: Sequence[str] = ()) ->
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of an export's files in the shape of a `csv_lines` delivery, less the `line_id`.
 
-    A file belongs to the table that its own name, or its folder's, spells in any case and with
+    A file belongs to the table that its name, or else its folder's, spells in any case and with
     or without underscores and a part number: 'TrainingSessions.csv', 'sites_002.csv', 'sites/a'.
     """
     lines = read_lines(spark, folder)
-    path = F.lower(F.regexp_replace("file_path", r"[_\d-]", ""))
+    steps = F.split(F.lower(F.regexp_replace("file_path", r"[_\d-]|\.[^/]*", "")), "/")
     owners = [
-        F.when(path.rlike(rf"/{table.name.replace('_', '')}(\.[^/]*)?(/[^/]*)?$"), table.name)
+        F.when(F.try_element_at(steps, F.lit(step)) == table.name.replace("_", ""), table.name)
+        for step in (-1, -2)
         for table in TABLES
     ]
     numbered = _with_line_numbers(lines, per_file={"table_name": F.coalesce(*owners)})

@@ -43,12 +43,13 @@ def test_a_stopped_merge_leaves_the_old_table(spark, awkward, out, stop_before_c
     assert rows_of(changes.working_equipment(stored.limit(0), out).read()) == rows_of(stored)
 
 
-def test_history_built_from_two_feeds_puts_late_changes_in_place(spark, awkward, tmp_path, out):
+@pytest.mark.parametrize("name", ["equipment_merge", "equipment_history"])
+def test_late_changes_in_a_second_feed_take_their_proper_place(spark, awkward, tmp_path, out, name):
     other_half = f"FROM equipment_updates EXCEPT {HALF_THE_FEED}"
-    for name, feed in [("first", HALF_THE_FEED), ("second", other_half)]:
-        delivery = rewritten(awkward, tmp_path / name, equipment_updates=feed)
-        history = queries.equipment_history(spark, delivery, out)
-    assert_matches_sql(history, awkward, DEFINITIONS["equipment_history"])
+    for folder, feed in [("first", HALF_THE_FEED), ("second", other_half)]:
+        delivery = rewritten(awkward, tmp_path / folder, equipment_updates=feed)
+        result = getattr(queries, name)(spark, delivery, out)
+    assert_matches_sql(result, awkward, DEFINITIONS[name])
 
 
 def test_the_refreshed_risk_table_equals_a_recomputation_after_a_stop_and_a_rerun(
@@ -58,7 +59,8 @@ def test_the_refreshed_risk_table_equals_a_recomputation_after_a_stop_and_a_reru
     stop_before_commit("customer_risk_score/changes")
     with pytest.raises(RuntimeError, match="stopped"):
         queries.incremental_risk_refresh(spark, partial, out)
-    assert not queries.incremental_risk_refresh(spark, awkward, out).isEmpty()
+    moved = queries.incremental_risk_refresh(spark, awkward, out)
+    assert_matches_sql(moved, awkward, DEFINITIONS["incremental_risk_refresh"])
     assert queries.incremental_risk_refresh(spark, awkward, out).isEmpty()
 
     model = Model.read(spark, awkward)
