@@ -8,7 +8,7 @@ forecasts for comparison, but nothing from the cutoff on goes into them.
 from __future__ import annotations
 
 from datetime import date
-from statistics import fmean
+from statistics import fmean, median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -30,6 +30,9 @@ from sitewarden.sources.workspace import materialize
 HORIZON_MONTHS = 6
 _HISTORY_MONTHS = 24
 
+# A day with this many times the incidents of the median day is taken for a bulk entry.
+_BULK_FACTOR = 30
+
 # How many incidents' worth of evidence the regression has against an industry's or a site's own.
 _INDUSTRY_PRIOR = 20
 _SITE_PRIOR = 4
@@ -62,6 +65,7 @@ def monthly_outlook(monthly: DataFrame, cutoff: date) -> dict[int, float]:
 
 def industry_forecast(model: Model, cutoff: date) -> DataFrame:
     """Each coming month's total, shared among the industries as their recent incidents were."""
+    model = _discount_bulk_days(model, cutoff)
     monthly = materialize(_monthly_incidents(model, CUSTOMERS["industry"]))
     outlook, start = monthly_outlook(monthly, cutoff), month_number_of(cutoff)
 
@@ -93,6 +97,7 @@ def site_forecast(model: Model, cutoff: date) -> DataFrame:
     what is typical of such a site. The site's own record then pulls the estimate its way, the
     harder the longer that record is (the gamma-Poisson credibility estimate).
     """
+    model = _discount_bulk_days(model, cutoff)
     sites = _with_typical_incidents(_site_records(model, cutoff))
     adjustment = (F.sum("label") + _INDUSTRY_PRIOR) / (F.sum("typical") + _INDUSTRY_PRIOR)
     industries = materialize(sites.groupBy("industry").agg(adjustment.alias("adjustment")))
@@ -111,6 +116,23 @@ def site_forecast(model: Model, cutoff: date) -> DataFrame:
     return rated.select("site_id", "actual_incidents", expected.alias("expected_incidents"))
 
 
+def _discount_bulk_days(model: Model, cutoff: date) -> Model:
+    """The model in which a site counts at most once on each past day of bulk entry.
+
+    Such a day would otherwise pass for a season, and for steep growth. Only two years of daily
+    totals are collected to find them.
+    """
+    start, day = month_number_of(cutoff), F.col("incident_date")
+    past = model.incidents.where(month_number(day).between(start - _HISTORY_MONTHS, start - 1))
+    totals = dict(past.groupBy(day).count().collect())
+    bulk_days = [d for d, total in totals.items() if total > _BULK_FACTOR * median(totals.values())]
+    if not bulk_days:
+        return model
+    incidents, is_bulk = model.incidents.select("site_id", day), day.isin(bulk_days)
+    thinned = incidents.where(~is_bulk).union(incidents.where(is_bulk).distinct())
+    return model.replace(incidents=thinned)
+
+
 def _monthly_incidents(model: Model, by: Attribute) -> DataFrame:
     month = Attribute(INCIDENTS, "month", month_number("incident_date"))
     return roll_up(model, [tallies.INCIDENT_COUNT], [month, by])

@@ -28,9 +28,11 @@ def suggest_severities(incidents: DataFrame, cutoff: date) -> DataFrame:
     rated = incidents.where(F.col("severity").isin(*SEVERITIES)).withColumn("terms", terms)
     is_past = F.col("incident_date") < cutoff
 
-    # Root causes are formulaic, so equal examples are learned from once, with their number.
+    # Root causes are formulaic, so equal examples are learned from once. Weighting them by the
+    # root of their number keeps one report that was entered over and over from drowning the rest.
     label = severity_level().alias("label")
-    examples = materialize(rated.where(is_past).groupBy("terms", label).count())
+    weight = F.sqrt(F.count("*")).alias("weight")
+    examples = materialize(rated.where(is_past).groupBy("terms", label).agg(weight))
     mildest, gravest = examples.agg(F.min("label"), F.max("label")).fillna(0).first()
     later = rated.where(~is_past)
     if mildest == gravest:
@@ -38,7 +40,7 @@ def suggest_severities(incidents: DataFrame, cutoff: date) -> DataFrame:
     else:
         hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_SLOTS)
         regression = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=1e-3, standardization=False, tol=1e-4
+            family="multinomial", weightCol="weight", regParam=1e-3, standardization=False, tol=1e-4
         )
         predicted = regression.fit(hasher.transform(examples)).transform(hasher.transform(later))
     suggestion = severity_name(F.col("prediction")).alias("predicted_severity")

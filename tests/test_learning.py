@@ -145,6 +145,17 @@ def test_forecasts_do_not_see_past_the_cutoff(spark, sample, tmp_path, job):
     assert_same_rows(*forecasts)
 
 
+@pytest.mark.parametrize("job", [queries.site_incident_forecast, queries.incident_trend_forecast])
+def test_one_incident_entered_thousands_of_times_hardly_moves_a_forecast(
+    spark, larger_sample, tmp_path, job
+):
+    copies = "SELECT i.* REPLACE (-n AS incident_id) FROM incidents i, range(3000) r(n)"
+    flood = f"FROM incidents UNION ALL {copies} WHERE incident_id = 1500"
+    folders = larger_sample, rewritten(larger_sample, tmp_path, incidents=flood)
+    usual, flooded = (sum(row[-1] for row in rows_of(job(spark, folder))) for folder in folders)
+    assert flooded == pytest.approx(usual, rel=0.02)
+
+
 def test_severity_suggestions_beat_the_commonest_answer_in_any_case(spark, larger_sample, tmp_path):
     suggested = rows_of(queries.incident_severity_classifier(spark, larger_sample))
     [(commonest,)] = sql_rows(larger_sample, "SELECT mode(severity) FROM incidents")
