@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +50,13 @@ class RiskAlerts(StreamJob):
     """Customers whose risk score reaches `threshold` through incidents, and the one that did it.
 
     A customer's equipment fixes how many incidents that takes, at most half the threshold. A late
-    incident can change which one it was, so that many earliest ones are kept, and only counts
-    beyond them.
+    incident can change which one it was, so that many of the earliest are kept for each customer.
+    The others are only counted.
     """
 
     def __init__(self, incidents: DataFrame, model: Model, output_dir: str, threshold: int = 50):
         super().__init__(incidents.select("incident_id", "site_id", "incident_date"), output_dir)
-        self._model, self._most_needed = model, -(-threshold // INCIDENT_POINTS)
+        self._model, self._most_needed = model, math.ceil(threshold / INCIDENT_POINTS)
         watched = _incidents_to_threshold(model, threshold)
         self._watched = KeyedTable(
             self.spark, f"{output_dir}/watched", watched.schema, ["customer_id"]
@@ -94,6 +96,7 @@ class RiskAlerts(StreamJob):
         return self.alerts.read()
 
     def _progress_after(self, batch: DataFrame, version: int) -> DataFrame:
+        """The count and the earliest incidents so far of each customer that the batch touches."""
         order = ["incident_date", "incident_id"]
         model = self._model.replace(incidents=batch)
         arrived = roll_up(model, [INCIDENT_COUNT], by=[SITES["customer_id"]])

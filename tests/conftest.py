@@ -98,7 +98,7 @@ def stop_before_commit(monkeypatch):
         def fail_once(spark, path):
             if f"/{table}/" not in path:
                 return filesystem.create_marker(spark, path)
-            monkeypatch.undo()
+            monkeypatch.setattr(versioned, "create_marker", filesystem.create_marker)
             raise RuntimeError("stopped")
 
         monkeypatch.setattr(versioned, "create_marker", fail_once)

@@ -6,12 +6,15 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sitewarden import Model
 from sitewarden.catalog import sql_definitions
-from sitewarden.schema import INSPECTION_UPLOADS
+from sitewarden.schema import EQUIPMENT_UPDATES, INSPECTION_UPLOADS
+from sitewarden.sources import versioned
 from sitewarden.sources.csv_files import stream_lines
 from sitewarden.sources.parquet import stream_table
 from sitewarden.streaming import queries
 from sitewarden.streaming.ingest import IncidentFileIngest
+from sitewarden.streaming.reports import LiveCompliance
 from sitewarden.streaming.sessions import WorkSessions
 from tests.awkward_data import awkward_rows
 from tests.support import add_file, arrow_table, assert_matches_sql, rows_of
@@ -32,8 +35,10 @@ STREAMS = {
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_deliveries_and_a_crash_change_nothing(
-    spark, tables, out, stop_before_commit, name
+    spark, tables, out, stop_before_commit, monkeypatch, name
 ):
+    # The batch that crashes is then also one that writes snapshots.
+    monkeypatch.setattr(versioned, "_CHANGES_PER_SNAPSHOT", 2)
     followed, committed_last = STREAMS[name]
     job, definition, rows = getattr(queries, name), sql_definitions()[name], awkward_rows(seed=1)
     folder = tables(**{table: rows[table] for table in rows if table not in followed})
@@ -55,6 +60,27 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(
     assert_matches_sql(result, folder, definition)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tables, out):
+    rows = awkward_rows(seed=2)
+    updates = rows.pop("equipment_updates")
+    folder = tables(**rows, equipment_updates=updates[::4])
+    for quarter in (1, 2, 3):
+        add_file(folder, "equipment_updates", arrow_table("equipment_updates", updates[quarter::4]))
+    stream = stream_table(spark, folder, EQUIPMENT_UPDATES, batch_bytes=1)
+    job = LiveCompliance(stream, Model.read(spark, folder), out)
+    assert_matches_sql(job.run(), folder, sql_definitions()["stream_compliance_by_region"])
+    assert job.report.next_version() == 5
+
+
+def test_a_group_that_loses_its_last_item_disappears_for_good(spark, tables, out):
+    deleted = {"changed_at": datetime(2026, 6, 2), "change_type": "delete"}
+    folder = tables(customers=[{}], sites=[{}], equipment=[{}], equipment_updates=[deleted])
+    assert queries.stream_compliance_by_region(spark, folder, out).isEmpty()
+    older = {"update_id": 2, "changed_at": datetime(2026, 6, 1)}
+    add_file(folder, "equipment_updates", arrow_table("equipment_updates", [older]))
+    assert queries.stream_compliance_by_region(spark, folder, out).isEmpty()
+
+
 def test_a_late_report_joins_two_sessions_of_a_running_stream(spark, tables, out):
     def at(hour, upload_id):
         return {"upload_id": upload_id, "recorded_at": datetime(2026, 6, 1, hour)}
