@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if save is None:
         result.show(50, truncate=60)
     elif as_csv:
-        write_csv(result, f"{save}/{name}")
+        write_csv(result, save, name)
     else:
         write_result(result, save, name)
 

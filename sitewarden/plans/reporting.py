@@ -56,7 +56,7 @@ def export_csv(model: Model, output_dir: str, as_of: date) -> DataFrame:
     frames |= {VIEW_PREFIX + name: view for name, view in all_views(model, as_of).items()}
 
     def export(name: str) -> tuple[str, DataFrame]:
-        return name, write_csv(frames[name], f"{output_dir}/{name}")
+        return name, write_csv(frames[name], output_dir, name)
 
     read_back = dict(concurrently(model.spark, export, frames))
     return stack_labelled("table_name", {t.name: _contents(read_back[t.name], t) for t in TABLES})
@@ -88,9 +88,9 @@ def validate_and_report(model: Model, output_dir: str, as_of: date) -> DataFrame
     views = register_views(model, as_of)
 
     def export(name: str) -> tuple[str, DataFrame]:
-        exported = write_csv(views[name], f"{output_dir}/{VIEW_PREFIX}{name}")
+        exported = write_csv(views[name], output_dir, VIEW_PREFIX + name)
         if top_ten := _RANKINGS.get(name):
-            write_csv(top_ten(exported), f"{output_dir}/{top_ten.__name__}")
+            write_csv(top_ten(exported), output_dir, top_ten.__name__)
         return name, count_rows(exported, "amount")
 
     sizes = stack_labelled("name", dict(concurrently(model.spark, export, views)))

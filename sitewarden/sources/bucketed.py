@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.sources.parquet import table_path
@@ -12,10 +12,6 @@ _SMALL_BUCKET_ROWS = 100_000
 _EVEN_SHARES = 2
 
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 def write_bucketed(rows: DataFrame, folder: str, name: str, key: str, buckets: int) -> DataFrame:
     """Replace the table with the rows bucketed and sorted by `key`, and return the best scan of it.
 
@@ -25,12 +21,11 @@ def write_bucketed(rows: DataFrame, folder: str, name: str, key: str, buckets: i
     """
     spark, path, catalog_name = rows.sparkSession, table_path(folder, name), f"{name}_by_{key}"
     # Rebalancing gives an ordinary bucket one writer and one file, and a large bucket several.
-    arranged = rows.withColumn("_bucket", _bucket(key, buckets)).hint("rebalance", "_bucket")
-    writer = arranged.drop("_bucket").write.bucketBy(buckets, key).sortBy(key)
+    writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(catalog_name, format="parquet", mode="overwrite", path=path)
 
     files = spark.read.schema(rows.schema).parquet(path)
-    sizes = files.groupBy(_bucket(key, buckets)).count()
+    sizes = files.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
     is_lopsided = largest > max(_SMALL_BUCKET_ROWS, _EVEN_SHARES * total / buckets)
     return files if is_lopsided else spark.table(catalog_name)

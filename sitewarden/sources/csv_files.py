@@ -20,13 +20,14 @@ from sitewarden.sources.workspace import materialize
 _ROWS_PER_TASK = 2**33
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the folder with the rows as CSV, and return them as they read back.
+def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the export `name` in `folder` with the rows, and return them as they read back.
 
     Text is always quoted and null is a bare empty field, so null, empty and all-space text stay
     apart. Every task writes a `part-*.txt` file with its own header. The first may hold nothing
     else, which is what gives an empty table a header too.
     """
+    path = f"{folder}/{name}"
     fields = [format_value(rows[field.name], field.dataType) for field in rows.schema]
     no_record = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("line"))
     lines = no_record.union(rows.select(F.concat_ws(",", *fields)))

@@ -32,13 +32,13 @@ def test_any_text_survives_the_round_trip(spark, out):
     texts = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3000)] + [None] * 50
     rows = [tuple(draw.choices(texts, k=3)) for _ in range(5000)]
     frame = spark.createDataFrame(rows, "first string, middle string, last string")
-    assert rows_of(write_csv(frame, out)) == rows_of(frame)
+    assert rows_of(write_csv(frame, out, "texts")) == rows_of(frame)
 
 
 def test_written_form_quotes_text_and_leaves_null_bare(spark, out):
     values = ["'a b' AS a", "'' AS b", "string(NULL) AS c", "'\"' AS d", "DATE '2026-01-02' AS e"]
-    write_csv(spark.range(1).selectExpr("id", *values), out)
-    contents = [file.read_bytes().decode() for file in data_files(out)]
+    write_csv(spark.range(1).selectExpr("id", *values), out, "row")
+    contents = [file.read_bytes().decode() for file in data_files(f"{out}/row")]
     assert all(text.startswith("id,a,b,c,d,e\n") for text in contents)
     assert "".join(text.partition("\n")[2] for text in contents) == '0,"a b","",,"""",2026-01-02\n'
 
