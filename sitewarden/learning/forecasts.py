@@ -30,6 +30,9 @@ from sitewarden.sources.workspace import materialize
 HORIZON_MONTHS = 6
 _HISTORY_MONTHS = 24
 
+# A yearly growth beyond this means that the records of the earlier year are incomplete.
+_STEEPEST_GROWTH = 2.0
+
 # A day with this many times the incidents of the median day is taken for a bulk entry.
 _BULK_FACTOR = 30
 
@@ -56,6 +59,7 @@ def monthly_outlook(monthly: DataFrame, cutoff: date) -> dict[int, float]:
     compared = [month for month in totals if month - 12 in totals]
     # Ten incidents are added to both years, so that a handful cannot suggest steep growth.
     growth = (10 + sum(totals[m] for m in compared)) / (10 + sum(totals[m - 12] for m in compared))
+    growth = min(growth, _STEEPEST_GROWTH)
     outlook = {}
     for month in range(start, start + HORIZON_MONTHS):
         echoes = [totals[month - 12 * y] * growth**y for y in (1, 2) if month - 12 * y in totals]
@@ -125,7 +129,8 @@ def _discount_bulk_days(model: Model, cutoff: date) -> Model:
     start, day = month_number_of(cutoff), F.col("incident_date")
     past = model.incidents.where(month_number(day).between(start - _HISTORY_MONTHS, start - 1))
     totals = dict(past.groupBy(day).count().collect())
-    bulk_days = [d for d, total in totals.items() if total > _BULK_FACTOR * median(totals.values())]
+    limit = _BULK_FACTOR * median(totals.values() or [0])
+    bulk_days = [when for when, total in totals.items() if total > limit]
     if not bulk_days:
         return model
     incidents, is_bulk = model.incidents.select("site_id", day), day.isin(bulk_days)

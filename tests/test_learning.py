@@ -132,6 +132,14 @@ def test_trend_forecast_is_close_to_the_later_months(spark, larger_sample):
     assert sum(abs(row[2] - row[3]) for row in forecast) < 0.35 * sum(row[2] for row in forecast)
 
 
+def test_a_stray_old_incident_does_not_pass_for_steep_growth(spark, tables):
+    steady = [{"incident_date": date(2025, month, 1)} for month in range(1, 13)] * 100
+    incidents = [{"incident_date": date(2024, 1, 1)}, *steady]
+    folder = tables(customers=[{}], sites=[{}], incidents=incidents)
+    forecast = rows_of(queries.incident_trend_forecast(spark, folder))
+    assert [row[-1] for row in forecast] == pytest.approx([100] * 6, rel=0.05)
+
+
 @pytest.mark.parametrize("job", [queries.site_incident_forecast, queries.incident_trend_forecast])
 def test_forecasts_do_not_see_past_the_cutoff(spark, sample, tmp_path, job):
     only_the_past = rewritten(
