@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -21,10 +21,10 @@ PACKAGES = (
 )
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's `queries` module."""
     found = {}
-    for package in PACKAGES:
+    for package in packages:
         module = import_module(f"sitewarden.{package}.queries")
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__
@@ -33,14 +33,14 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def sql_definitions() -> dict[str, str]:
+def sql_definitions(packages: Sequence[str] = PACKAGES) -> dict[str, str]:
     """DuckDB SQL over the input tables that gives an entry point's result for default arguments.
 
     It is kept in each package's `sql` folder and written for clarity rather than for scale. The
     library never runs it; the tests compare the Spark jobs with it.
     """
     found = {}
-    for package in PACKAGES:
+    for package in packages:
         folder = resources.files(f"sitewarden.{package}") / "sql"
         if folder.is_dir():
             for file in sorted(folder.iterdir(), key=lambda file: file.name):

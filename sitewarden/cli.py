@@ -10,23 +10,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from sitewarden.catalog import entry_points
+from sitewarden.catalog import PACKAGES, entry_points
 from sitewarden.session import start_session
 from sitewarden.sources.csv_files import write_csv
 from sitewarden.sources.parquet import write_result
 
+
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 # How an option is read, by the annotation of its argument.
 _OPTION_KINDS = {
     "str": {},
     "int": {"type": int},
     "bool": {"action": "store_true"},
-    "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "date": {"type": _day, "metavar": "YYYY-MM-DD|today"},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "+", "type": int},
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = entry_points()
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
+    jobs = entry_points(packages)
     parser = argparse.ArgumentParser("sitewarden", description="Inspection analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():

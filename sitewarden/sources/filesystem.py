@@ -28,11 +28,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same place."""
-    located = [_locate(spark, path) for path in (first, second)]
-    one, other = (filesystem.makeQualified(location) for filesystem, location in located)
-    return one.equals(other)
+    return qualified_path(spark, first) == qualified_path(spark, second)
 
 
 def unique_path(parent: str, prefix: str) -> str:

@@ -60,7 +60,10 @@ _DEFAULTS = {
 
 
 def sample_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(folder, scale)
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
