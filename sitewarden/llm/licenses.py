@@ -51,9 +51,9 @@ _LEADING_RESERVATION = r"^alrightsreserved(?=.)"
 def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """For each `doc_id`: the sorted `licenses` of its `text`, and whether it `is_license_text`.
 
-    The entire text is looked up, and so is each entire paragraph and line, where notices stand.
-    `is_license_text` tells that the entire text matched. `catalog` has a `license_id` and a `text`
-    for each known wording; without it the built-in few hundred are used, and broadcast.
+    A licence text is one whose entire wording is known. Any other text has the licences of those
+    of its entire paragraphs and lines that are, such as notices. `catalog` has a `license_id` and a
+    `text` for each known wording; without it the built-in few hundred are used, and broadcast.
 
     Null, empty and unknown texts have no licences. Rows with the same id, or without one, are
     reported together. Other columns are ignored.
@@ -64,14 +64,13 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
         known = _known_digests(catalog)
     digests = bind(_canonical_lines(F.col("text")), _digests_of_parts)
     parts = documents.select("doc_id", F.posexplode(digests).alias("part", "digest"))
-    is_whole_match = (F.col("part") == 0) & F.isnotnull("license_id")
+    as_a_whole = F.collect_set(F.when(F.col("part") == 0, F.col("license_id")))
+    is_license_text = F.size(as_a_whole) > 0
+    licenses = F.when(is_license_text, as_a_whole).otherwise(F.collect_set("license_id"))
     return (
         parts.join(known, "digest", "left")
         .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.bool_or(is_whole_match).alias("is_license_text"),
-        )
+        .agg(F.sort_array(licenses).alias("licenses"), is_license_text.alias("is_license_text"))
     )
 
 
