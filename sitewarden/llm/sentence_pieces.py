@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -142,12 +143,19 @@ class _Decoder:
     def decode(self, values: pa.Array, offsets: np.ndarray) -> Iterator[str]:
         ids, size = values.fill_null(self._unknown).to_numpy(), len(self._is_silent)
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
-        is_spoken = ~self._is_silent[ids]
-        ids, offsets = ids[is_spoken], offsets_of(is_spoken)[offsets]
+        is_silent = self._is_silent[ids]
+        ids, places = ids[~is_silent], offsets_of(~is_silent)
+        offsets = places[offsets]
         ids[offsets[:-1][np.diff(offsets) > 0]] += size
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
-        for text in joined.to_pylist():
-            try:
-                yield text.decode()
-            except UnicodeDecodeError:
-                yield _STRAY_BYTE.sub("�", text.decode(errors="surrogateescape"))
+        # The bytes on either side of a control piece do not make a character together.
+        bounds = np.union1d(offsets, places[:-1][is_silent])
+        runs = pc.binary_join(pa.ListArray.from_arrays(bounds, self._surfaces.take(ids)), b"")
+        texts = list(map(_as_text, runs.to_pylist()))
+        return ("".join(texts[a:b]) for a, b in pairwise(bounds.searchsorted(offsets)))
+
+
+def _as_text(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return _STRAY_BYTE.sub("\ufffd", content.decode(errors="surrogateescape"))
