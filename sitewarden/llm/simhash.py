@@ -8,15 +8,14 @@ masks leaves all of them out, so two fingerprints that close agree under that ma
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from sitewarden.llm.batches import list_slices, owners_of, text_slices
+from sitewarden.llm.shingles import shingle_hashes
 from sitewarden.operators.components import connected_components
 from sitewarden.operators.frames import stack
 from sitewarden.operators.groups import top_per_group
@@ -28,7 +27,6 @@ RADIUS = 2
 BUCKET_SIZE = 1024
 
 _BITS = 64
-_HASH_SEED = 42
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -41,7 +39,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     @F.arrow_udf("long")
     def majority_bits(texts: pa.Array) -> pa.Array:
         slices = (some.cast(pa.binary()).to_pylist() for some in text_slices(texts))
-        hashes = ([_shingle_hashes(text, shingle_words) for text in some] for some in slices)
+        hashes = ([shingle_hashes(text, shingle_words) for text in some] for some in slices)
         return pa.array(np.concatenate([_majority_bits(some) for some in hashes]))
 
     return majority_bits(text)
@@ -147,13 +145,6 @@ def _longs(values: list[int] | dict[int, object]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
-def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shifted = (islice(words, at, None) for at in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    return np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-
-
 def _majority_bits(hashes: list[np.ndarray]) -> np.ndarray:
     is_set = np.zeros((len(hashes), _BITS), bool)
     for row, own in enumerate(hashes):

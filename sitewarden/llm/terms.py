@@ -27,7 +27,7 @@ class TermCounts(NamedTuple):
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
     """How often each text has each term of the vocabulary, or any term if there is none.
 
-    A term is a run of letters and digits in lower case, or its beginning followed by `*`.
+    A term is a run of letters and digits in lower case, or the beginning of a longer one and `*`.
     """
     tokens = pc.ascii_split_whitespace(texts)
     distinct = tokens.flatten().dictionary_encode()
@@ -56,7 +56,7 @@ def _terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     owners = [np.flatnonzero(lengths <= _LONGEST_WORD)]
     terms = [words.take(owners[0])]
     for length in _STEM_LENGTHS:
-        owners.append(np.flatnonzero(lengths >= length))
+        owners.append(np.flatnonzero(lengths > length))
         stems = pc.utf8_slice_codeunits(words.take(owners[-1]), 0, length)
         terms.append(pc.utf8_replace_slice(stems, length, length, "*"))
     return np.concatenate(owners), pa.concat_arrays(terms)

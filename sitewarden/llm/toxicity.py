@@ -8,18 +8,19 @@ classification through robustness", 2019).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sitewarden.llm.batches import offsets_of, owners_of, text_slices
 from sitewarden.llm.identities import IDENTITY_TERMS, IdentitySwaps
 from sitewarden.llm.odds import sigmoid
+from sitewarden.llm.shingles import shingle_hashes
 from sitewarden.llm.terms import TermCounts, count_terms
 from sitewarden.sources.workspace import materialize, scratch_scope
 
@@ -28,10 +29,12 @@ MAX_TERMS = 1_000
 THRESHOLD = 0.5
 
 _TYPICAL_WORDS = 250
-_LASSO, _RIDGE = 0.5, 0.01
+_EVIDENCE_BY_LUCK = 12.0
+_PRIOR_VARIANCE = 9.0
 _SWEEPS, _SETTLED = 200, 1e-3
 _SCREENING_BYTES = 2**20
 _PAIRS_AT_ONCE = 2048
+_SHINGLE_WORDS, _SKETCH_HASHES = 5, 8
 
 
 @dataclass(frozen=True)
@@ -81,15 +84,18 @@ def train_toxicity(
     Only the counts of these come to the driver, where the weights are fitted. Terms never get a
     negative weight, so abuse cannot be offset by polite words around it.
 
-    Null ids and labels are left out, and an id with both labels is toxic. A repeated id counts
-    once. Without toxic examples, the model accepts every text. Other columns are ignored.
+    Null ids and labels are left out, and an id with both labels is toxic. Repeated rows, copies
+    and near copies count once. Without toxic examples, the model accepts every text. Other columns
+    are ignored.
     """
     with scratch_scope(documents.sparkSession):
-        examples = materialize(_examples(documents, labels, max_examples))
-        vocabulary = _toxic_leaning_terms(examples, max_terms)
+        examples = _without_copies(materialize(_examples(documents, labels, max_examples)))
+        priors = _priors(_toxic_leaning_terms(examples, max_terms))
+        vocabulary = pa.array(list(priors), pa.string())
         penalty = swap_penalty * _swap_changes(examples, vocabulary, IdentitySwaps(identity_terms))
-        *weights, intercept, length_weight = _fit(*_counted(examples, vocabulary), penalty).tolist()
-    used = {term: w for term, w in zip(vocabulary.to_pylist(), weights, strict=True) if w}
+        fitted = _fit(*_counted(examples, vocabulary), priors.values(), penalty)
+    *weights, intercept, length_weight = fitted.tolist()
+    used = {term: w for term, w in zip(priors, weights, strict=True) if w}
     return ToxicityModel(used, intercept, length_weight)
 
 
@@ -101,30 +107,77 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return labelled.groupBy("doc_id", "is_toxic").agg(F.max("text").alias("text"))
 
 
-def _toxic_leaning_terms(examples: DataFrame, most: int) -> pa.Array:
-    """The terms with the highest G statistic for being in more toxic texts than chance explains."""
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples of which no lower ids with the same label have half, judged by a sketch.
 
-    def texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Every rare word of a toxic text with a hundred copies would otherwise look like abuse.
+    """
+
+    @F.arrow_udf("array<long>")
+    def lowest_hashes(texts: pa.Array) -> pa.Array:
+        contents = (text.as_py() or b"" for text in texts.cast(pa.binary()))
+        hashes = (shingle_hashes(text, _SHINGLE_WORDS).view(np.int64) for text in contents)
+        lowest = [np.unique(own)[:_SKETCH_HASHES].tolist() for own in hashes]
+        return pa.array(lowest, pa.list_(pa.int64()))
+
+    sketches = examples.select("doc_id", "is_toxic", lowest_hashes("text").alias("hashes"))
+    first = F.min("doc_id").over(Window.partitionBy("is_toxic", "hash"))
+    judged = sketches.withColumn("hash", F.explode_outer("hashes")).withColumn("first", first)
+    novelty = judged.groupBy("doc_id").agg(F.expr("avg(int(doc_id = first)) AS share"))
+    originals = materialize(novelty.where("share > 0.5"))
+    return examples.join(F.broadcast(originals), "doc_id", "left_semi")
+
+
+def _toxic_leaning_terms(examples: DataFrame, most: int) -> list[Row]:
+    """The terms that are used in toxic texts more than chance explains, the clearest first.
+
+    Each has its `evidence` against chance and its `lift`, both as logarithms. A text gives a term
+    one vote for using it and another for using it again, so that no single rant decides.
+    """
+
+    def uses_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
             for texts in text_slices(batch["text"], _SCREENING_BYTES):
                 found = count_terms(texts)
-                toxic = np.bincount(found.columns[is_toxic[found.rows]], minlength=len(found.terms))
-                total = np.bincount(found.columns, minlength=len(found.terms))
+                uses = np.concatenate([np.flatnonzero(found.counts > n) for n in (0, 1)])
+                rows, columns = found.rows[uses], found.columns[uses]
+                toxic = np.bincount(columns[is_toxic[rows]], minlength=len(found.terms))
+                total = np.bincount(columns, minlength=len(found.terms))
                 yield pa.record_batch({"term": found.terms, "toxic": toxic, "total": total})
                 is_toxic = is_toxic[len(texts) :]
 
-    counts = examples.mapInArrow(texts_per_term, "term string, toxic long, total long")
+    counts = examples.mapInArrow(uses_per_term, "term string, toxic long, total long")
     share = examples.agg((F.count_if("is_toxic") + 0.5) / (F.count("*") + 1)).first()[0]
     toxic, total = F.sum("toxic"), F.sum("total")
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
-    statistic = surprise(toxic, total * share) + surprise(total - toxic, total * (1 - share))
-    leaning = counts.groupBy("term").agg(F.when(toxic > total * share, statistic).alias("g"))
-    best = leaning.dropna().orderBy(F.desc("g"), "term").limit(most)
-    return pa.array([row.term for row in best.collect()], pa.string())
+    evidence = surprise(toxic, total * share) + surprise(total - toxic, total * (1 - share))
+    lift = F.log((toxic / share + 1) / ((total - toxic) / (1 - share) + 1))
+    terms = counts.groupBy("term").agg(evidence.alias("evidence"), lift.alias("lift"))
+    order = [F.desc("evidence"), F.length(F.replace("term", F.lit("*"))).desc(), "term"]
+    return terms.where("lift > 0").orderBy(order).limit(most).collect()
+
+
+def _priors(ranked: Sequence[Row]) -> dict[str, tuple[float, float]]:
+    """The mean and variance that each term's weight has before the fit.
+
+    Among so many terms, some lean one way by luck; these are held near 0. A clear one starts at its
+    lift, so that it counts even if it never occurred without other abuse. A stem stays only if it
+    does better than each longer term that starts with it, or 'wor*' would pass the blame of
+    'worthless' on to 'world'. Where the stem does better, the longer terms only adjust it.
+    """
+    priors, outdone = {}, set()
+    for term, evidence, lift in ranked:
+        stems = {f"{term[:length]}*" for length in range(len(term))}
+        if term not in outdone:
+            is_real = sigmoid(evidence - _EVIDENCE_BY_LUCK)
+            mean = is_real * lift / np.log(2) if stems.isdisjoint(priors) else 0
+            priors[term] = mean, is_real * _PRIOR_VARIANCE
+        outdone |= stems
+    return priors
 
 
 def _swap_changes(examples: DataFrame, vocabulary: pa.Array, swaps: IdentitySwaps) -> np.ndarray:
@@ -173,7 +226,9 @@ def _counted(examples: DataFrame, vocabulary: pa.Array) -> tuple[TermCounts, np.
     return found, table["is_toxic"].to_numpy()
 
 
-def _fit(found: TermCounts, is_toxic: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+def _fit(
+    found: TermCounts, is_toxic: np.ndarray, priors: Iterable[tuple], penalty: np.ndarray
+) -> np.ndarray:
     """The terms' weights, the intercept and the weight of length, by coordinate descent."""
     size, everyone = len(found.terms), np.arange(len(is_toxic))
     order = found.columns.argsort(kind="stable")
@@ -181,10 +236,9 @@ def _fit(found: TermCounts, is_toxic: np.ndarray, penalty: np.ndarray) -> np.nda
     features = [(found.rows[own], np.log1p(found.counts[own])) for own in cells]
     features.append((everyone, np.ones(len(everyone))))
     features.append((everyone, _length_feature(found.words_per_text)))
-    curvature = 2 * np.pad(penalty, (0, 2)) + _RIDGE * np.eye(size + 2)
-
-    # Without evidence the intercept stays here, on the side of keeping a text.
-    prior = np.concatenate([np.zeros(size), [-3, 0]])
+    # Without evidence the intercept stays on the side of keeping a text.
+    prior, variances = np.array([*priors, (-3, _PRIOR_VARIANCE), (0, _PRIOR_VARIANCE)]).T
+    curvature = 2 * np.pad(penalty, (0, 2)) + np.diag(1 / variances)
     weights, logits = prior.copy(), np.full(len(is_toxic), prior[size])
     for _ in range(_SWEEPS):
         before = weights.copy()
@@ -192,7 +246,7 @@ def _fit(found: TermCounts, is_toxic: np.ndarray, penalty: np.ndarray) -> np.nda
             estimates = sigmoid(logits[rows])
             slope = (estimates - is_toxic[rows]) @ values + curvature[at] @ (weights - prior)
             bend = (estimates * (1 - estimates)) @ values**2 + curvature[at, at]
-            step = max(-(slope + _LASSO) / bend, -weights[at]) if at < size else -slope / bend
+            step = max(-slope / bend, -weights[at]) if at < size else -slope / bend
             step = min(max(step, -0.5), 0.5)
             weights[at] += step
             logits[rows] += step * values
