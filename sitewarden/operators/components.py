@@ -8,11 +8,13 @@ a chain of any length takes logarithmically many steps and the total work stays
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.operators.frames import one_row_each
-from sitewarden.operators.salting import salted_join
+from sitewarden.operators.salting import SaltedJoin, salted_join
 from sitewarden.sources.workspace import materialize
 
 
@@ -30,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Follow the merges backwards, so that each join is only as large as that step's graph.
     roots = merges.pop() if merges else edges.toDF("node", "target")
     for merge in reversed(merges):
-        roots = merge.join(roots.toDF("target", "root"), "target", "left").select(
+        roots = salted_join(merge, roots.toDF("target", "root"), ["target"], "left").select(
             "node", F.coalesce("root", "target").alias("target")
         )
         roots = materialize(roots)
@@ -56,7 +58,9 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("node", "neighbour"):
-        edges = edges.join(merge.toDF(end, "target"), end).drop(end)
-        edges = edges.withColumnRenamed("target", end)
-    return edges
+    """The edges between their ends' targets. A hub's edges are dealt out by their other end."""
+    moved = edges
+    for end, other in permutations(edges.columns):
+        join = SaltedJoin(edges.select(other, end), [end])
+        moved = join(moved, merge.toDF(end, f"{end}_target"))
+    return moved.select("node_target", "neighbour_target").toDF("node", "neighbour")

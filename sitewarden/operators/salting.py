@@ -7,7 +7,11 @@ almost nothing, and it depends on the session's settings. A salted join does not
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +21,24 @@ from sitewarden.session import shuffle_partitions
 
 _LANE = "_lane"
 
-# Hot keys are looked for in this share of the rows. A key counts if it is seen this often there,
-# and only this many are salted: any other holds less than a hundredth of the rows.
+# Hot keys are looked for in this share of the rows. A key is hot if it would fill this much of an
+# even partition, and if it is seen too often for that to be chance.
 _PROBED_SHARE = 0.01
+_HOT_SHARE_OF_PARTITION = 0.25
 _FEWEST_SIGHTINGS = 20
-_MOST_HOT_KEYS = 100
 
-_LANES_PER_PARTITION = 4
+_LANES_PER_PARTITION = 8
+_REMEMBERED_PROBES = 256
+
+
+def hot_values(column: DataFrame) -> dict[Hashable, float]:
+    """The hot values of a frame's only column, with their estimated shares of its rows.
+
+    There are at most four for each shuffle partition. The same files are probed only once.
+    """
+    spark = column.sparkSession
+    source = spark, column.semanticHash(), hash(tuple(column.inputFiles()))
+    return _probe(_Probe(column, source, shuffle_partitions(spark), _PROBED_SHARE))
 
 
 class SaltedJoin:
@@ -37,19 +52,23 @@ class SaltedJoin:
     def __init__(self, table: DataFrame, keys: Sequence[str], *, match_nulls: bool = False):
         self._row_id, self._match_nulls = table.columns[0], match_nulls
         self._keys = {key: table.schema[key].dataType for key in keys}
-        self._lanes = _lanes_by_digest(table.select(self._digest()))
+        # Hot digests by their number of lanes, which goes by their share. Powers of two keep the
+        # cases few, and the repeated rows stay below twice all the lanes.
+        self._hot = defaultdict(list)
+        all_lanes = _LANES_PER_PARTITION * shuffle_partitions(table.sparkSession)
+        for digest, share in hot_values(table.select(self._digest())).items():
+            self._hot[2 ** math.ceil(math.log2(all_lanes * share))].append(digest)
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that come from the table to `lookup`: inner, left, left semi or left anti."""
         join = join_groups if self._match_nulls else type(rows).join
-        if not self._lanes:
+        if not self._hot:
             return join(rows, lookup, list(self._keys), how)
 
-        digests, counts = map(list, zip(*self._lanes.items(), strict=True))
-        is_hot = self._digest().isin(digests)
-        lanes = F.map_from_arrays(F.lit(digests), F.lit(counts))[self._digest()]
-        own_lane = F.when(is_hot, F.pmod(F.hash(self._row_id), lanes)).otherwise(0)
-        every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
+        cases = [F.when(self._digest().isin(hot), lanes) for lanes, hot in self._hot.items()]
+        lanes = F.coalesce(*cases, F.lit(1))
+        own_lane = F.pmod(F.hash(self._row_id), lanes)
+        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
         rows, lookup = rows.withColumn(_LANE, own_lane), lookup.withColumn(_LANE, every_lane)
         return join(rows, lookup, [*self._keys, _LANE], how).drop(_LANE)
 
@@ -70,10 +89,23 @@ def salted_join(
     return SaltedJoin(rows, keys, match_nulls=match_nulls)(rows, lookup, how)
 
 
-def _lanes_by_digest(digests: DataFrame) -> dict[int, int]:
-    """Share a fixed number of lanes among the hot keys, which bounds the repeated rows too."""
-    sightings = digests.toDF("digest").sample(_PROBED_SHARE, seed=0).groupBy("digest").count()
-    frequent = sightings.where(F.col("count") >= _FEWEST_SIGHTINGS)
-    hottest = dict(frequent.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect())
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(digests.sparkSession)
-    return {digest: 1 + lanes * seen // sum(hottest.values()) for digest, seen in hottest.items()}
+@dataclass(frozen=True)
+class _Probe:
+    column: DataFrame = field(compare=False)
+    source: Hashable
+    partitions: int
+    share: float
+
+
+@lru_cache(_REMEMBERED_PROBES)
+def _probe(probe: _Probe) -> dict[Hashable, float]:
+    sample = probe.column.toDF("value").sample(probe.share, seed=0)
+    sightings = sample.rollup("value").agg(F.count("*").alias("seen"), F.grouping_id().alias("all"))
+    most = int(probe.partitions / _HOT_SHARE_OF_PARTITION)
+    # The first row is the size of the whole sample.
+    rows = sightings.orderBy(F.desc("all"), F.desc("seen")).limit(1 + most).collect()
+    return {
+        value: seen / rows[0].seen
+        for value, seen, _ in rows[1:]
+        if seen >= max(_FEWEST_SIGHTINGS, rows[0].seen / most)
+    }

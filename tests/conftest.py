@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         "sitewarden tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -11,7 +11,7 @@ from sitewarden.operators.ordering import SLICE, number_rows, slice_in_order, wi
 from sitewarden.operators.range_join import join_within_days
 from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.rollup import roll_up, with_totals
-from sitewarden.operators.salting import SaltedJoin
+from sitewarden.operators.salting import SaltedJoin, hot_values
 from sitewarden.schema import CUSTOMERS, INCIDENTS, SITES, TECHNICIANS
 from tests.support import lowest_connected, rows_of
 
@@ -63,6 +63,23 @@ def test_a_salted_join_spreads_hot_and_null_keys_without_help_from_spark(spark,
     assert max(sizes) < 0.1 * sum(sizes)
 
 
+def test_a_key_is_hot_by_its_share_of_a_partition_and_there_may_be_hundreds(spark, configure):
+    keys = spark.range(1_500_000).selectExpr("id % 150")
+    assert hot_values(keys) == {}
+    configure({"spark.sql.shuffle.partitions": "100"})
+    assert sorted(hot_values(keys)) == list(range(150))
+
+
+def test_the_same_files_are_probed_once_and_other_files_anew(spark, out):
+    def hot():
+        return hot_values(spark.read.parquet(out).select("key"))
+
+    for key in (1, 2):
+        spark.range(9000).selectExpr("id", f"{key} AS key").write.parquet(out, mode="overwrite")
+        assert hot() is hot()
+        assert hot() == {key: 1}
+
+
 def test_with_each_fills_a_grid(spark, many_partitions):
     rows, values = spark.range(2), spark.range(20).toDF("value")
     assert rows_of(with_each(rows, values)) == [(a, b) for a in range(2) for b in range(20)]
