@@ -1,14 +1,16 @@
 """Incidents to expect in the months from a cutoff, per industry and per site.
 
 Both forecasts work top-down. Season and growth show clearly only in the total over the whole
-business, so that is forecast first and then shared out. The actual counts are set beside the
-forecasts for comparison, but nothing from the cutoff on goes into them.
+business, so that is forecast first and then shared out. They learn from every earlier incident,
+repeated entries included. The actual counts are set beside the forecasts for comparison, but
+nothing from the cutoff on goes into them.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
-from statistics import fmean, median
+from statistics import fmean
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -18,70 +20,97 @@ from pyspark.sql import functions as F
 from sitewarden import tallies
 from sitewarden.functions.dates import first_day_of, month_number, month_number_of
 from sitewarden.functions.ratios import ratio_or_zero
-from sitewarden.learning.priors import TYPICAL_DEFICIENT_SHARE, TYPICAL_FAILED_SHARE, steadied
+from sitewarden.learning.priors import (
+    TYPICAL_DEFICIENT_SHARE,
+    TYPICAL_FAILED_SHARE,
+    softened,
+    steadied,
+)
 from sitewarden.model import Model
 from sitewarden.operators.frames import one_row_each
-from sitewarden.operators.groups import join_groups
 from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.rollup import Tally, roll_up, with_totals
+from sitewarden.operators.salting import salted_join
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, INCIDENTS, INSPECTIONS, SITES, Attribute
 from sitewarden.sources.workspace import materialize
 
 HORIZON_MONTHS = 6
-_HISTORY_MONTHS = 24
 
-# A yearly growth beyond this means that the records of the earlier year are incomplete.
-_STEEPEST_GROWTH = 2.0
+# Every past incident counts, by this factor less for each year of its age.
+_YEARLY_DECAY = 0.7
 
-# A day with this many times the incidents of the median day is taken for a bulk entry.
-_BULK_FACTOR = 30
+# How far a month's count is drawn towards the average month of its year.
+_SEASON_SHRINKAGE = 0.1
 
 # How many incidents' worth of evidence the regression has against an industry's or a site's own.
 _INDUSTRY_PRIOR = 20
-_SITE_PRIOR = 4
+_SITE_PRIOR = 3
 
-# The regression sees higher counts as this one, so that one extreme site cannot bend what is
-# typical of the others. The site's own estimate still uses its full count.
-_MOST_TYPICAL_INCIDENTS = 24
+# Beyond about this many incidents the regression sees a count on a log scale, so that one extreme
+# site cannot bend what is typical of the others. The site's own estimate uses its plain count.
+_TYPICAL_INCIDENTS_SCALE = 24
 
 
 def monthly_outlook(monthly: DataFrame, cutoff: date) -> dict[int, float]:
     """The expected total of each coming month, from `incident_count` by `month` number.
 
-    A month is expected to repeat the same month of the last two years, each scaled by the yearly
-    growth since. Without that month in history it gets the average month.
+    A month is expected to repeat the same month of every earlier year, scaled by the growth since.
+    A year weighs less the older it is, and the emptier its records are beside the latest year's.
+    Only one total per calendar month is collected.
     """
     start = month_number_of(cutoff)
-    history = monthly.where(F.col("month").between(start - _HISTORY_MONTHS, start - 1))
-    seen = dict(history.groupBy("month").agg(F.sum("incident_count")).collect())
+    history = monthly.where(F.col("month") < start).groupBy("month").agg(F.sum("incident_count"))
+    seen = dict(history.collect())
     totals = {month: seen.get(month, 0) for month in range(min(seen, default=start - 1), start)}
+    years = [range(first, first + 12) for first in range(start - 12, min(totals) - 12, -12)]
+    levels = [fmean(totals[month] for month in year if month in totals) for year in years]
+    weights = [
+        _YEARLY_DECAY**age * (level + 0.1) / (level + levels[0] + 0.2)
+        for age, level in enumerate(levels)
+    ]
+    growth = _yearly_growth(totals, start)
+
+    def echo(age: int, ahead: int) -> float:
+        count = totals.get(years[age][ahead], levels[age])
+        damped_years = (1 - _YEARLY_DECAY ** (age + 1)) / (1 - _YEARLY_DECAY)
+        return (count + _SEASON_SHRINKAGE * (levels[age] - count)) * growth**damped_years
+
+    return {
+        start + ahead: sum(w * echo(age, ahead) for age, w in enumerate(weights)) / sum(weights)
+        for ahead in range(HORIZON_MONTHS)
+    }
+
+
+def _yearly_growth(totals: dict[int, int], start: int) -> float:
+    """The factor between months a year apart, believed less the steeper it is.
+
+    A tenfold jump is far more often the start or end of record keeping than a trend.
+    """
+    weights = {m: _YEARLY_DECAY ** ((start - m) / 12) for m in totals if m - 12 in totals}
+    # Ten incidents are added to both sides, so that a handful cannot suggest any growth.
+    later, earlier = (10 + sum(w * totals[m - lag] for m, w in weights.items()) for lag in (0, 12))
+    rate = math.log(later / earlier)
+    return math.exp(rate * math.exp(-(rate**2)))
+
 
-    compared = [month for month in totals if month - 12 in totals]
-    # Ten incidents are added to both years, so that a handful cannot suggest steep growth.
-    growth = (10 + sum(totals[m] for m in compared)) / (10 + sum(totals[m - 12] for m in compared))
-    growth = min(growth, _STEEPEST_GROWTH)
-    outlook = {}
-    for month in range(start, start + HORIZON_MONTHS):
-        echoes = [totals[month - 12 * y] * growth**y for y in (1, 2) if month - 12 * y in totals]
-        outlook[month] = fmean(echoes or totals.values())
-    return outlook
+def _age_weight(month: Column, start: int) -> Column:
+    """What an incident of that month counts for: 1 just before `start`, and 0 from then on."""
+    return F.when(month < start, F.pow(_YEARLY_DECAY, (start - 1 - month) / 12)).otherwise(0)
 
 
 def industry_forecast(model: Model, cutoff: date) -> DataFrame:
-    """Each coming month's total, shared among the industries as their recent incidents were."""
-    model = _discount_bulk_days(model, cutoff)
+    """Each coming month's total, shared among the industries as their past incidents were."""
     monthly = materialize(_monthly_incidents(model, CUSTOMERS["industry"]))
     outlook, start = monthly_outlook(monthly, cutoff), month_number_of(cutoff)
 
-    def incidents_in(first: int, last: int) -> Column:
-        in_range = F.col("month").between(first, last)
-        return F.sum(F.when(in_range, F.col("incident_count")).otherwise(0))
+    def incidents_in(month: int) -> Column:
+        return F.sum(F.when(F.col("month") == month, F.col("incident_count")).otherwise(0))
 
-    recent = incidents_in(start - _HISTORY_MONTHS, start - 1)
+    weighted = F.sum(F.col("incident_count") * _age_weight(F.col("month"), start))
     industries = monthly.groupBy("industry").agg(
         F.min("month").alias("first_month"),
-        ratio_or_zero(recent, F.lit(monthly.agg(recent).first()[0] or 0)).alias("share"),
-        *[incidents_in(month, month).alias(f"actual_{month}") for month in outlook],
+        ratio_or_zero(weighted, F.lit(monthly.agg(weighted).first()[0] or 0)).alias("share"),
+        *[incidents_in(month).alias(f"actual_{month}") for month in outlook],
     )
     months = [
         {
@@ -101,14 +130,13 @@ def site_forecast(model: Model, cutoff: date) -> DataFrame:
     what is typical of such a site. The site's own record then pulls the estimate its way, the
     harder the longer that record is (the gamma-Poisson credibility estimate).
     """
-    model = _discount_bulk_days(model, cutoff)
     sites = _with_typical_incidents(_site_records(model, cutoff))
     adjustment = (F.sum("label") + _INDUSTRY_PRIOR) / (F.sum("typical") + _INDUSTRY_PRIOR)
     industries = materialize(sites.groupBy("industry").agg(adjustment.alias("adjustment")))
     typical = F.col("typical") * F.col("adjustment")
     rate = typical * (_SITE_PRIOR + F.col("past_incidents")) / (_SITE_PRIOR + typical)
     rated = materialize(
-        join_groups(sites, industries, ["industry"]).select(
+        salted_join(sites, industries, ["industry"], match_nulls=True).select(
             "site_id", "actual_incidents", rate.alias("rate")
         )
     )
@@ -120,24 +148,6 @@ def site_forecast(model: Model, cutoff: date) -> DataFrame:
     return rated.select("site_id", "actual_incidents", expected.alias("expected_incidents"))
 
 
-def _discount_bulk_days(model: Model, cutoff: date) -> Model:
-    """The model in which a site counts at most once on each past day of bulk entry.
-
-    Such a day would otherwise pass for a season, and for steep growth. Only two years of daily
-    totals are collected to find them.
-    """
-    start, day = month_number_of(cutoff), F.col("incident_date")
-    past = model.incidents.where(month_number(day).between(start - _HISTORY_MONTHS, start - 1))
-    totals = dict(past.groupBy(day).count().collect())
-    limit = _BULK_FACTOR * median(totals.values() or [0])
-    bulk_days = [when for when, total in totals.items() if total > limit]
-    if not bulk_days:
-        return model
-    incidents, is_bulk = model.incidents.select("site_id", day), day.isin(bulk_days)
-    thinned = incidents.where(~is_bulk).union(incidents.where(is_bulk).distinct())
-    return model.replace(incidents=thinned)
-
-
 def _monthly_incidents(model: Model, by: Attribute) -> DataFrame:
     month = Attribute(INCIDENTS, "month", month_number("incident_date"))
     return roll_up(model, [tallies.INCIDENT_COUNT], [month, by])
@@ -148,18 +158,19 @@ def _site_records(model: Model, cutoff: date) -> DataFrame:
     start, month = month_number_of(cutoff), month_number("incident_date")
     model = model.where(EQUIPMENT, F.col("install_date") < first_day_of(start))
     model = model.where(INSPECTIONS, F.col("inspection_date") < first_day_of(start))
-    is_past = month.between(start - _HISTORY_MONTHS, start - 1)
     is_ahead = month.between(start, start + HORIZON_MONTHS - 1)
     counted = [
         tallies.ITEM_COUNT,
         tallies.INSPECTION_COUNT,
         tallies.DEFICIENT_COUNT,
         tallies.FAILURE_COUNT,
-        Tally("past_incidents", INCIDENTS, lambda: is_past),
+        Tally("past_incidents", INCIDENTS, lambda: F.ceil(1000 * _age_weight(month, start))),
         Tally("actual_incidents", INCIDENTS, lambda: is_ahead),
     ]
     model = model.replace(sites=with_dimensions(model, SITES, [CUSTOMERS["industry"]]))
-    sites = with_totals(model, SITES, counted)
+    # Tallies are whole numbers, so the weights were summed in thousandths.
+    past_incidents = F.col("past_incidents") / 1000
+    sites = with_totals(model, SITES, counted).withColumn("past_incidents", past_incidents)
     return materialize(sites.select("site_id", "industry", *[tally.name for tally in counted]))
 
 
@@ -171,7 +182,7 @@ def _with_typical_incidents(sites: DataFrame) -> DataFrame:
         steadied(F.col("deficient_inspections"), inspections, TYPICAL_DEFICIENT_SHARE, weight=10),
         steadied(F.col("failed_inspections"), inspections, TYPICAL_FAILED_SHARE, weight=10),
     )
-    label = F.least("past_incidents", F.lit(_MOST_TYPICAL_INCIDENTS))
+    label = softened(F.col("past_incidents"), _TYPICAL_INCIDENTS_SCALE)
     sites = sites.withColumns({"features": array_to_vector(features), "label": label})
     if not sites.agg(F.variance("label")).first()[0]:
         return sites.withColumn("typical", F.lit(1.0))

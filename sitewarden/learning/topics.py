@@ -3,26 +3,26 @@
 A note strings together findings, places and stock remarks such as 'quote to follow'. The stock
 remarks are by far the most frequent text, but they come in few wordings, whereas findings come
 in many. So the topics are learned from the *distinct* clauses, by spherical k-means on their
-words, and each note then goes to the topic that its words are closest to.
+hashed words, and each note then goes to the topic that its words are closest to. A clause that
+makes up whole notes is a finding for certain, and weighs more the more often it does.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.draws import DEFAULT_SEED
 from sitewarden.functions.text import words
 from sitewarden.model import Model
-from sitewarden.operators.frames import stack
-from sitewarden.operators.rollup import roll_up
-from sitewarden.schema import EQUIPMENT, INSPECTIONS, Attribute
+from sitewarden.operators.groups import top_per_group
+from sitewarden.operators.relationships import with_dimensions
+from sitewarden.schema import EQUIPMENT, INSPECTIONS
 from sitewarden.sources.workspace import materialize
-from sitewarden.tallies import INSPECTION_COUNT
 
-_VOCABULARY_SIZE = 10_000
+_HASH_BUCKETS = 2**14
 _LABEL_WORDS = 4
 
 # English words that say nothing about a defect. Negations do, and are not among them.
@@ -32,55 +32,67 @@ _FILLER = "a an and are as at be by for has in is it its of on the to was with".
 def note_topics(model: Model, topics: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per equipment type and topic: the topic's `top_terms`, its notes, and their share.
 
-    Every note on a known item counts if it has a word. Those that share no word with any topic
-    are reported under a null topic, so the shares of a type add up to 1.
+    Every note on a known item gets a topic if it has a word, so the shares of a type add up to 1.
     """
-    # Without their numbers, most notes are repeats, which are handled once.
-    wording = Attribute(INSPECTIONS, "wording", F.regexp_replace(F.lower("notes"), r"\d+", " "))
-    wordings = roll_up(
-        model.where(INSPECTIONS, F.col("notes").isNotNull()),
-        [INSPECTION_COUNT.alias("notes")],
-        by=[EQUIPMENT["equipment_type"], wording],
+    notes = materialize(note_wordings(model))
+    total = notes.agg(F.sum("notes")).first()[0]
+    if total is None:
+        nothing = {"topic": F.lit(0), "top_terms": F.lit(""), "note_count": F.col("notes")}
+        return _with_shares(notes.withColumns(nothing))
+
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS)
+    clauses = hashing.transform(_weighted_clauses(notes, total))
+    fitted = KMeans(
+        k=topics, seed=seed, distanceMeasure="cosine", weightCol="weight", predictionCol="topic"
+    ).fit(clauses)
+    assigned = fitted.transform(hashing.transform(notes.withColumn("terms", _terms("wording"))))
+    counts = assigned.groupBy("equipment_type", "topic").agg(F.sum("notes").alias("note_count"))
+    return _with_shares(counts.join(_labels(fitted.transform(clauses)), "topic", "left"))
+
+
+def note_wordings(model: Model) -> DataFrame:
+    """How many `notes` each equipment type has in each `wording`. Numbers make no difference."""
+    worded = model.where(INSPECTIONS, F.col("notes").rlike(r"\p{L}"))
+    typed = with_dimensions(worded, INSPECTIONS, [EQUIPMENT["equipment_type"]], keep_orphans=False)
+    wording = F.regexp_replace(F.lower("notes"), r"\d+", " ").alias("wording")
+    return typed.groupBy("equipment_type", wording).agg(F.count("*").alias("notes"))
+
+
+def _terms(text: str) -> Column:
+    """A text's distinct words in order, without the filler unless there is nothing else."""
+    telling = F.array_except(words(text), F.lit(_FILLER))
+    return F.sort_array(F.when(F.size(telling) > 0, telling).otherwise(words(text)))
+
+
+def _weighted_clauses(notes: DataFrame, total: int) -> DataFrame:
+    """The distinct clauses' `terms`. Each has a `weight` of 1, and all notes together as much."""
+    parts = notes.select(
+        "notes",
+        _terms("wording").alias("whole"),
+        F.explode(F.split("wording", r"[.,;:!?\n]")).alias("clause"),
     )
-    notes = materialize(wordings.withColumn("terms", _terms("wording")))
-    counts = (
-        _with_topics(notes, topics, seed)
-        .where(F.col("wording").rlike(r"\p{L}"))
-        .groupBy("equipment_type", "topic", "top_terms")
-        .agg(F.sum("notes").alias("note_count"))
+    alone = F.sum(F.when(F.col("terms") == F.col("whole"), F.col("notes")).otherwise(0))
+    worded = parts.where(F.col("clause").rlike(r"\p{L}")).withColumn("terms", _terms("clause"))
+    clauses = materialize(worded.groupBy("terms").agg(alone.alias("alone")).sort("terms"))
+    return clauses.select("terms", (1 + clauses.count() / total * F.col("alone")).alias("weight"))
+
+
+def _labels(clauses: DataFrame) -> DataFrame:
+    """Each topic's weightiest words, as long as they have half the weight of the first."""
+    weights = clauses.withColumn("term", F.explode("terms")).groupBy("topic", "term")
+    summed = weights.agg(F.round(F.sum("weight"), 6).alias("weight"))
+    leading = top_per_group(summed, ["topic"], [F.desc("weight"), "term"], _LABEL_WORDS, "rank")
+    is_telling = 2 * F.col("weight") >= F.max("weight").over(Window.partitionBy("topic"))
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "term")))
+    return (
+        leading.withColumn("is_telling", is_telling)
+        .where("is_telling")
+        .groupBy("topic")
+        .agg(F.array_join(ranked["term"], " ").alias("top_terms"))
     )
-    of_type = F.sum("note_count").over(Window.partitionBy("equipment_type"))
-    return counts.withColumn("share", F.col("note_count") / of_type)
 
 
-def _terms(text: str) -> Column:
-    return F.array_except(words(text), F.lit(_FILLER))
-
-
-def _with_topics(notes: DataFrame, topics: int, seed: int) -> DataFrame:
-    unassigned = {"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
-    texts = notes.select(F.explode(F.split("wording", r"[.,;:!?\n]")).alias("clause")).distinct()
-    clauses = materialize(texts.select(_terms("clause").alias("terms")).distinct().sort("terms"))
-    vocabulary = _vocabulary(clauses)
-    if not vocabulary:
-        return notes.withColumns(unassigned)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    has_known_word = F.exists("terms", lambda term: term.isin(vocabulary))
-    clustering = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")
-    fitted = clustering.fit(vectorizer.transform(clauses.where(has_known_word)))
-
-    labels = []
-    for centre in fitted.clusterCenters():
-        leading = (-centre).argsort(kind="stable")[:_LABEL_WORDS]
-        labels.append(" ".join(vocabulary[i] for i in leading if centre[i] >= centre.max() / 2))
-    assigned = fitted.transform(vectorizer.transform(notes.where(has_known_word))).drop("features")
-    labelled = assigned.withColumn("top_terms", F.lit(labels)[F.col("topic")])
-    return stack([labelled, notes.where(~has_known_word).withColumns(unassigned)])
-
-
-def _vocabulary(clauses: DataFrame) -> list[str]:
-    """The words that recur in the most different clauses; at least in three."""
-    spread = clauses.select(F.explode("terms").alias("term")).groupBy("term").count()
-    recurring = spread.where(F.col("count") >= 3).orderBy(F.desc("count"), "term")
-    return [row.term for row in recurring.limit(_VOCABULARY_SIZE).collect()]
+def _with_shares(counts: DataFrame) -> DataFrame:
+    of_type = F.sum("note_count").over(Window.partitionBy("equipment_type"))
+    share = (F.col("note_count") / of_type).alias("share")
+    return counts.select("equipment_type", "topic", "top_terms", "note_count", share)

@@ -1,5 +1,6 @@
 """The models are held to exact solutions, to held-out accuracy, and to not seeing the future."""
 
+import itertools
 import math
 from collections import defaultdict
 from datetime import date
@@ -154,14 +155,32 @@ def test_forecasts_do_not_see_past_the_cutoff(spark, sample, tmp_path, job):
 
 
 @pytest.mark.parametrize("job", [queries.site_incident_forecast, queries.incident_trend_forecast])
-def test_one_incident_entered_thousands_of_times_hardly_moves_a_forecast(
-    spark, larger_sample, tmp_path, job
-):
-    copies = "SELECT i.* REPLACE (-n AS incident_id) FROM incidents i, range(3000) r(n)"
-    flood = f"FROM incidents UNION ALL {copies} WHERE incident_id = 1500"
-    folders = larger_sample, rewritten(larger_sample, tmp_path, incidents=flood)
-    usual, flooded = (sum(row[-1] for row in rows_of(job(spark, folder))) for folder in folders)
-    assert flooded == pytest.approx(usual, rel=0.02)
+def test_each_further_incident_on_a_busy_day_raises_the_forecast(spark, tables, job):
+    def forecast(on_15_march):
+        days = [(month, 1) for month in range(1, 13)] + [(3, 15)] * on_15_march
+        incidents = [{"incident_date": date(year, *day)} for year in (2024, 2025) for day in days]
+        folder = tables(customers=[{}], sites=[{}], incidents=incidents)
+        return sum(row[-1] for row in rows_of(job(spark, folder)))
+
+    assert [forecast(30), forecast(31)] == pytest.approx([6 + 0.95 * 30, 6 + 0.95 * 31])
+
+
+def test_incidents_of_long_ago_still_count_but_for_less(spark, tables):
+    incidents = [
+        {"site_id": site, "incident_date": date(year, month, 1)}
+        for site, year in [(1, 2025), (2, 2023)]
+        for month in range(1, 13)
+    ]
+    folder = tables(
+        customers=[{"industry": name} for name in "ABC"],
+        sites=[{"customer_id": customer} for customer in (1, 2, 3)],
+        incidents=incidents * 50 + [{"incident_date": date(1600, 1, 1)}],
+    )
+    by_industry = queries.incident_trend_forecast(spark, folder).groupBy("industry")
+    recent, old = (total for _, total in rows_of(by_industry.sum("forecast_incidents")))
+    assert old == pytest.approx(0.49 * recent) and old > 50
+    recent, old, never = (row[-1] for row in rows_of(queries.site_incident_forecast(spark, folder)))
+    assert recent > old > 20 * never
 
 
 def test_severity_suggestions_beat_the_commonest_answer_in_any_case(spark, larger_sample, tmp_path):
@@ -210,17 +229,27 @@ def test_topics_recover_planted_defects_despite_stock_remarks(spark, tables):
     ]
     folder = tables(
         equipment=[{"equipment_type": kind} for kind in "ABC"],
-        inspections=[*notes, *[{"notes": "Vérifié"}] * 4, {"notes": " 12 "}, {"notes": None}],
+        inspections=[*notes, {"notes": " 12 "}, {"notes": None}],
     )
     mix = topics.note_topics(Model.read(spark, folder), topics=3)
     assert rows_of(mix.drop("topic")) == [
-        ("A", None, 4, 0.25),
-        ("A", "badly corroded", 12, 0.75),
+        ("A", "badly corroded", 12, 1.0),
         ("B", "leaks test under", 12, 1.0),
         ("C", "does not respond", 12, 1.0),
     ]
 
 
+def test_a_frequent_defect_in_one_wording_gets_a_topic_among_12000_other_words(spark, tables):
+    # The notes are made up. Each of the other words is in three different clauses.
+    words = ["".join(letters) for letters in itertools.product("bcdefghjklm", repeat=4)][:12_000]
+    varied = [{"notes": " ".join(words[at : at + 3])} for at in range(12_000)]
+    frequent = [{"equipment_id": 2, "notes": "Zinc worn."}] * 5000
+    folder = tables(equipment=[{}, {"equipment_type": "Pipe"}], inspections=varied + frequent)
+    mix = queries.deficiency_note_topics(spark, folder)
+    assert mix.where("topic IS NULL").isEmpty()
+    assert rows_of(mix.where("equipment_type = 'Pipe'"), "top_terms", "share") == [("worn zinc", 1)]
+
+
 def test_topic_shares_cover_every_worded_note(spark, sample):
     notes, shares = defaultdict(int), defaultdict(float)
     for kind, _, _, count, share in rows_of(queries.deficiency_note_topics(spark, sample)):
