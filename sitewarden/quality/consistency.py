@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from sitewarden.functions.compliance import FAIL, PASS, PASS_WITH_DEFICIENCY, due_date, status_on
 from sitewarden.functions.dates import days_between
 from sitewarden.model import Model
-from sitewarden.operators.ordering import SLICE, slice_in_order
+from sitewarden.operators.ordering import number_rows
 from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.salting import SaltedJoin
 from sitewarden.schema import EQUIPMENT, INSPECTIONS, TECHNICIANS
 
+_NEIGHBOURS = 20
+_BLOCK_ENTRIES = 2048
+
 
 def inspection_conflicts(model: Model) -> DataFrame:
     """Inspections that cannot be right, with a flag for each reason.
@@ -69,28 +72,28 @@ def late_entries(inspections: DataFrame, grace_days: int = 7) -> DataFrame:
     """Per technician id, the inspections that were entered more than `grace_days` late.
 
     No entry date is stored, but ids rise in order of entry. So an inspection was entered no
-    earlier than the latest date among those with a lower id, which gives its least delay. That
-    running maximum is taken slice by slice, each slice starting from the ones before it.
+    earlier than the median date of itself and the twenty entries before it. A few mistyped dates
+    do not move that median.
     """
-    day = F.col("inspection_date")
-    entries = slice_in_order(
-        inspections.select("inspection_id", "technician_id", day), ["inspection_id"]
-    )
-    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        entries.groupBy(SLICE)
-        .agg(F.max(day).alias("latest"))
-        .select(SLICE, F.max("latest").over(earlier_slices).alias("latest_before"))
+    entries = number_rows(
+        inspections.select("inspection_id", "technician_id", "inspection_date"),
+        "place",
+        ["inspection_id"],
     )
-    latest_in_slice = F.max(day).over(Window.partitionBy(SLICE).orderBy("inspection_id"))
-    delay = days_between(day, F.greatest(latest_in_slice, "latest_before"))
+    # Windows run block by block, and a block's last entries also lead into the next.
+    home, reached = (F.floor((F.col("place") + n) / _BLOCK_ENTRIES) for n in (0, _NEIGHBOURS))
+    blocks = entries.withColumn("block", F.explode(F.sequence(home, reached)))
+    neighbours = Window.partitionBy("block").orderBy("place").rowsBetween(-_NEIGHBOURS, 0)
+    dates = F.sort_array(F.collect_list("inspection_date").over(neighbours))
+    lower_median = F.get("dates", F.shiftright(F.size("dates") - 1, 1))
+    delay = F.greatest(days_between("inspection_date", lower_median), F.lit(0))
     return (
-        entries.join(starts, SLICE)
-        .withColumn("delay", delay)
+        blocks.withColumn("dates", dates)
+        .where(F.col("block") == home)
         .groupBy("technician_id")
         .agg(
             F.count("*").alias("inspection_count"),
-            F.count_if(F.col("delay") > grace_days).alias("late_entries"),
-            F.max("delay").alias("longest_delay_days"),
+            F.count_if(delay > grace_days).alias("late_entries"),
+            F.max(delay).alias("longest_delay_days"),
         )
     )

@@ -1,7 +1,8 @@
 WITH delays AS (
     SELECT technician_id,
-           max(inspection_date) OVER (ORDER BY inspection_id) - inspection_date AS delay
+           greatest(quantile_disc(inspection_date, 0.5) OVER recent - inspection_date, 0) AS delay
     FROM inspections
+    WINDOW recent AS (ORDER BY inspection_id ROWS 20 PRECEDING)
 )
 SELECT technician_id, count(*) AS inspection_count, count(*) FILTER (delay > 7) AS late_entries,
        max(delay) AS longest_delay_days
