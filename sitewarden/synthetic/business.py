@@ -21,10 +21,12 @@ from sitewarden.model import Model
 from sitewarden.schema import Attribute, Table
 from sitewarden.session import concurrently
 from sitewarden.sources.parquet import write_table
+from sitewarden.sources.workspace import materialize
 from sitewarden.synthetic.generators import generate_children, generate_table, with_drawn
 
-# Gives the distinct values that a code column is drawn from, such as the regions.
+# Gives the values that a code column is drawn from, such as the regions. Each row is as likely.
 CodeLists = Callable[[Attribute], DataFrame]
+_FREQUENCY_STEPS = 10_000
 
 # Codes that are the same in every business, and the results' shares in percent.
 CERTIFICATION_LEVELS = ("Level 1", "Level 2", "Level 3", "Master Technician")
@@ -62,6 +64,19 @@ def codes_of(model: Model) -> CodeLists:
     return lambda attribute: model[attribute.table].select(attribute.column).distinct()
 
 
+def codes_by_frequency(model: Model) -> CodeLists:
+    """The code values that `model` uses, each listed once for every 0.01% of its rows."""
+
+    def code_list(attribute: Attribute) -> DataFrame:
+        counts = materialize(model[attribute.table].groupBy(attribute.column).count())
+        total = counts.agg(F.sum("count")).first()[0] or 1
+        tickets = F.ceil(_FREQUENCY_STEPS * F.col("count") / total).cast("int")
+        listed = F.explode(F.array_repeat(attribute.name, tickets))
+        return counts.select(listed.alias(attribute.name))
+
+    return code_list
+
+
 def numbered_codes(spark: SparkSession, values: int = 6) -> CodeLists:
     """Placeholder codes, such as 'Region 1' to 'Region 6'."""
 

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.draws import Draws
 from sitewarden.operators.ordering import number_rows
+from sitewarden.session import shuffle_partitions
 from sitewarden.sources.workspace import materialize
 
 ColumnRules = Callable[[Draws], Mapping[str, Column]]
 
+_TICKETS_PER_PARTITION = 8
+
 
 def generate_table(
     spark: SparkSession, key: str, rows: int, rules: ColumnRules, seed: int
@@ -39,11 +42,15 @@ def generate_children(
 
 
 def with_drawn(rows: DataFrame, key: str, pool: DataFrame, seed: int) -> DataFrame:
-    """Give each row the columns of a uniformly drawn one of the distinct rows of `pool`.
+    """Give each row the columns of a uniformly drawn row of `pool`.
 
-    With an empty pool there are no rows. Spark broadcasts a pool that it finds to be small, and
-    the draws from a large one spread evenly.
+    With an empty pool there are no rows. A small pool is repeated until it has several tickets for
+    each partition, so the draws spread evenly also where Spark does not broadcast it.
     """
     numbered = materialize(number_rows(pool, "_ticket", pool.columns))
-    ticket = Draws(seed, [key]).integer(",".join(pool.columns), 1, max(numbered.count(), 1))
-    return rows.withColumn("_ticket", ticket).join(numbered, "_ticket").drop("_ticket")
+    size = max(numbered.count(), 1)
+    copies = -(-_TICKETS_PER_PARTITION * shuffle_partitions(pool.sparkSession) // size)
+    tickets = F.explode(F.sequence("_ticket", F.lit(size * copies), F.lit(size)))
+    ticket = Draws(seed, [key]).integer(",".join(pool.columns), 1, size * copies)
+    drawn = rows.withColumn("_ticket", ticket)
+    return drawn.join(numbered.withColumn("_ticket", tickets), "_ticket").drop("_ticket")

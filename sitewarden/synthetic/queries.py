@@ -10,7 +10,7 @@ from sitewarden.plans.loading import row_counts
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, INSPECTIONS, SITES
 from sitewarden.sources.workspace import output_folder
 from sitewarden.synthetic import defects
-from sitewarden.synthetic.business import Business, codes_of, numbered_codes
+from sitewarden.synthetic.business import Business, codes_by_frequency, codes_of, numbered_codes
 
 _CUSTOMERS_PER_TECHNICIAN = 5
 
@@ -30,9 +30,9 @@ def generate_children(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 def generate_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write stand-ins for all seven tables of `data_dir`, with its head counts and its codes."""
+    """Write stand-ins for all seven tables of `data_dir`, with its head counts and code mix."""
     model = Model.read(spark, data_dir)
-    stand_in = Business(spark, codes_of(model), seed).write_model(
+    stand_in = Business(spark, codes_by_frequency(model), seed).write_model(
         output_folder(spark, "generate_model", data_dir, output_dir),
         technicians=model.technicians.count(),
         customers=model.customers.count(),

@@ -100,3 +100,11 @@ def test_each_planted_defect_is_one_issue_even_with_no_key_left_on_top(spark, ta
     assert 25 < planted < 75
     assert rows_of(check.count(model.replace(**{check.table.name: corrupted}))) == [(planted,)]
     assert corrupted.select(check.table.key).distinct().count() == corrupted.count()
+
+
+def test_a_stand_in_model_keeps_rare_spellings_rare(spark, sample, out):
+    queries.generate_model(spark, sample, out)
+    shares = "SELECT equipment_type, count(*) / sum(count(*)) OVER () FROM equipment GROUP BY 1"
+    real = dict(sql_rows(sample, shares))
+    assert min(real.values()) < 0.01
+    assert dict.fromkeys(real, 0) | dict(sql_rows(out, shares)) == pytest.approx(real, abs=0.04)
