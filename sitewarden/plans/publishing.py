@@ -1,13 +1,11 @@
 """Publishing a consistent model, with faulty rows and all that depends on them held back.
 
-Each run writes a new release, `<output>/<number>-<id>/{published,quarantine}`. It becomes the
-current one only after the five checks have found nothing in it, so readers who ask
-`published_folder` never see a partial or faulty set of tables.
+A release becomes the current one only after the five checks have found nothing in it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden import schema
@@ -18,37 +16,25 @@ from sitewarden.quality import checks
 from sitewarden.schema import Table
 from sitewarden.session import concurrently
 from sitewarden.sources.parquet import write_result, write_table
-from sitewarden.sources.versioned import new_version, next_version, versions
+from sitewarden.sources.releases import Release, ReleaseRejected, new_release
 
 LOST_PARENT = "lost_parent"
 
 
-class ReleaseRejected(Exception):
-    """The checks found issues in tables that were about to be published."""
-
-
 def publish(model: Model, output_dir: str) -> DataFrame:
     """Write and switch to a new release, and return what became of each table's rows."""
     spark, accounts = model.spark, []
-    with new_version(spark, output_dir, next_version(spark, output_dir)) as release:
+    with new_release(spark, output_dir) as release:
         for level in schema.LEVELS:
             accounts += concurrently(spark, lambda t: (t.name, _publish(model, t, release)), level)
-        findings = checks.count_issues(Model.read(spark, f"{release}/published"))
+        findings = checks.count_issues(Model.read(spark, release.published))
         if issues := dict(findings.where(F.col("issues_found") > 0).collect()):
-            raise ReleaseRejected(f"{release} was not published: {issues}")
+            raise ReleaseRejected(f"{release.published} was not published: {issues}")
     return stack_labelled("table_name", dict(accounts))
 
 
-def published_folder(spark: SparkSession, output_dir: str) -> str:
-    """The tables of the current release, which any job can take as its `data_dir`."""
-    releases = versions(spark, output_dir)
-    if not releases:
-        raise FileNotFoundError(f"nothing has been published in {output_dir}")
-    return f"{releases[-1].folder}/published"
-
-
-def _publish(model: Model, table: Table, release: str) -> DataFrame:
-    published = Model.read(model.spark, f"{release}/published")
+def _publish(model: Model, table: Table, release: Release) -> DataFrame:
+    published = Model.read(model.spark, release.published)
     rows = _with_own_fault(model, table)
     for parent in table.parents:
         kept_parents = published[parent].select(parent.key, F.lit(True).alias("has_parent"))
@@ -57,9 +43,9 @@ def _publish(model: Model, table: Table, release: str) -> DataFrame:
         rows = rows.select(*table.columns, F.coalesce("reason", lost).alias("reason"))
 
     reason = F.col("reason")
-    held = write_result(rows.where(reason.isNotNull()), f"{release}/quarantine", table.name)
+    held = write_result(rows.where(reason.isNotNull()), release.quarantine, table.name)
     sound = model[table].join(held, table.key, "left_anti")
-    written = write_table(sound, f"{release}/published", table)
+    written = write_table(sound, release.published, table)
     return stack([written, held]).agg(
         F.count("*").alias("input_rows"),
         F.count_if(~reason.startswith(LOST_PARENT)).alias("own_fault_rows"),

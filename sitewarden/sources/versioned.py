@@ -8,8 +8,10 @@ writer at a time, and nothing here removes an old version.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +26,12 @@ from sitewarden.sources.filesystem import create_marker, list_names, unique_path
 DELETED = "is_deleted"
 
 _CHANGES_PER_SNAPSHOT = 16
+_PARTS_PER_MERGE = 8
 
-# Holds an empty file named after each complete version, so that one listing finds them all.
+# Holds an empty file named after each complete version. They lie on shelves of a hundred, so that
+# finding the recent ones does not list them all.
 _MARKERS = "_complete"
+_MARKERS_PER_SHELF = 100
 
 
 class Version(NamedTuple):
@@ -34,16 +39,30 @@ class Version(NamedTuple):
     folder: str
 
 
-def versions(spark: SparkSession, path: str, before: int | None = None) -> list[Version]:
-    """The complete versions under `path`, oldest first."""
-    names = list_names(spark, f"{path}/{_MARKERS}")
-    found = [Version(int(name.partition("-")[0]), f"{path}/{name}") for name in names]
-    return [version for version in found if before is None or version.number < before]
+def newest_first(spark: SparkSession, path: str, before: int | None = None) -> Iterator[Version]:
+    """The complete versions under `path`, listed only as far back as they are asked for."""
+    limit = math.inf if before is None else before
+    for shelf in reversed(list_names(spark, f"{path}/{_MARKERS}")):
+        if int(shelf) < limit:
+            names = reversed(list_names(spark, f"{path}/{_MARKERS}/{shelf}"))
+            found = (Version(int(name.partition("-")[0]), f"{path}/{name}") for name in names)
+            yield from (version for version in found if version.number < limit)
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> Version | None:
+    return next(newest_first(spark, path, before), None)
 
 
 def next_version(spark: SparkSession, *paths: str) -> int:
     """The number after the highest complete version under any of the paths; at first 0."""
-    return 1 + max((v.number for path in paths for v in versions(spark, path)), default=-1)
+    latest = filter(None, (latest_version(spark, path) for path in paths))
+    return 1 + max((version.number for version in latest), default=-1)
+
+
+def _since(spark: SparkSession, path: str, base: Version | None, before: int | None) -> list:
+    """The versions that `base` does not cover yet."""
+    covered = base.number if base else -1
+    return list(takewhile(lambda v: v.number > covered, newest_first(spark, path, before)))
 
 
 @contextmanager
@@ -51,12 +70,13 @@ def new_version(spark: SparkSession, path: str, number: int) -> Iterator[str]:
     """A folder to fill, which becomes version `number` if the block ends without an error."""
     folder = unique_path(path, f"{number:010d}")
     yield folder
-    create_marker(spark, f"{path}/{_MARKERS}/{folder.rpartition('/')[2]}")
+    shelf = number - number % _MARKERS_PER_SHELF
+    create_marker(spark, f"{path}/{_MARKERS}/{shelf:010d}/{folder.rpartition('/')[2]}")
 
 
 def _write_once(rows: DataFrame, path: str, number: int) -> Version:
     spark = rows.sparkSession
-    latest = max(versions(spark, path), default=None)
+    latest = latest_version(spark, path)
     if latest and latest.number == number:
         return latest
     if latest and latest.number > number:
@@ -81,10 +101,15 @@ def _as_schema(schema: StructType | str) -> StructType:
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows.
+
+    Every 8th version also writes the last 8 as one folder, every 64th the last 64, and so on. A
+    reader thus opens logarithmically many folders, and a row is copied as few times.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark, self._path, self._schema = spark, path, _as_schema(schema)
+        self._merged = f"{path}/merged"
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first contents, as version 0. An existing table stays as it is."""
@@ -93,14 +118,33 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the versions below `before`."""
-        return _read(self._spark, self._schema, versions(self._spark, self._path, before))
+        return _read(self._spark, self._schema, list(self._parts(before)))
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add the rows as the given or the next version, and return what that version holds."""
         number = next_version(self._spark, self._path) if version is None else version
         written = _write_once(_conformed(rows, self._schema), self._path, number)
+        if (span := _merged_span(number)) > 1:
+            parts = takewhile(lambda part: part.number > number - span, self._parts(number + 1))
+            _write_once(_read(self._spark, self._schema, list(parts)), self._merged, number)
         return _read(self._spark, self._schema, [written])
 
+    def _parts(self, before: int | None) -> Iterator[Version]:
+        """Folders that hold each version once, newest first."""
+        while merged := latest_version(self._spark, self._merged, before):
+            yield from _since(self._spark, self._path, merged, before)
+            yield merged
+            before = merged.number - _merged_span(merged.number) + 1
+        yield from newest_first(self._spark, self._path, before)
+
+
+def _merged_span(number: int) -> int:
+    """How many versions are merged after this one. A table's first contents never are."""
+    span = 1
+    while number and number % (span * _PARTS_PER_MERGE) == 0:
+        span *= _PARTS_PER_MERGE
+    return span
+
 
 class KeyedTable:
     """A table with one row per key, in which null equals null.
@@ -151,7 +195,5 @@ class KeyedTable:
 
     def _parts(self, before: int | None) -> tuple[list[Version], list[Version]]:
         """The latest snapshot, if there is one, and the changes since."""
-        snapshot = versions(self._spark, self._snapshots, before)[-1:]
-        covered = snapshot[0].number if snapshot else -1
-        changes = versions(self._spark, self._changes, before)
-        return snapshot, [change for change in changes if change.number > covered]
+        snapshot = latest_version(self._spark, self._snapshots, before)
+        return [snapshot] if snapshot else [], _since(self._spark, self._changes, snapshot, before)

@@ -1,8 +1,8 @@
 """What all streaming jobs share: starting, resuming, and applying each micro-batch once.
 
-Reports are entered months late and must still count, so no job sets a watermark. A micro-batch
-writes its tables under its own version number. After a stop Spark replays the open batch with
-the same number and rows, and the tables skip what they already hold.
+Reports are entered months late and must still count, so no watermark is set on their dates. A
+micro-batch writes its tables under its own version number. After a stop Spark replays the open
+batch with the same number and rows, and the tables skip what they already hold.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from sitewarden.operators.groups import join_groups
 from sitewarden.sources.versioned import KeyedTable
 from sitewarden.sources.workspace import materialize, scratch_scope
 
-# State that never expires belongs on disk, not on the executors' heaps.
+# State that never expires belongs on disk, not on the executors' heaps. What does expire can wait
+# for the next batch that has rows.
 _STATE_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -98,9 +100,12 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
     Spark shuffles every copy to its key's one task before dropping it. So copies are first
     dropped within lanes, and a report that a stuck device resends endlessly fills no single task.
+    The lanes forget a key after a day, so only one copy of it is kept for good. Their watermark
+    is on the time of the batch itself, behind which no row can lie.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % _REDELIVERY_LANES)
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+    marks = {"_lane": F.spark_partition_id() % _REDELIVERY_LANES, "_taken": F.current_timestamp()}
+    laned = stream.withColumns(marks).withWatermark("_taken", "1 day")
+    return laned.dropDuplicatesWithinWatermark([key, "_lane"]).drop(*marks).dropDuplicates([key])
 
 
 def running_totals(table: KeyedTable, increments: DataFrame, version: int) -> DataFrame:

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.maintenance.uploads import is_incomplete, with_defaults
 from sitewarden.model import Model
 from sitewarden.operators.frames import stack
-from sitewarden.operators.salting import SaltedJoin
-from sitewarden.schema import INCIDENTS, INSPECTION_UPLOADS, VISIT_COLUMNS
+from sitewarden.schema import (
+    EQUIPMENT,
+    INCIDENTS,
+    INSPECTION_UPLOADS,
+    TECHNICIANS,
+    VISIT_COLUMNS,
+    Table,
+)
+from sitewarden.session import concurrently, shuffle_partitions
 from sitewarden.sources.csv_files import parse_files
+from sitewarden.sources.key_index import KeyIndex
 from sitewarden.sources.versioned import AppendTable
 from sitewarden.sources.workspace import materialize
-from sitewarden.streaming.base import StreamJob, date_range, first_deliveries
+from sitewarden.streaming.base import StreamJob, first_deliveries
 
 ACCEPTED = "accepted"
 
+_ID_SLOTS = 4096
+
 
 class IncidentFileIngest(StreamJob):
     """Loads each incident CSV file once, from `stream_lines`, into `incidents` or `quarantine`.
@@ -59,29 +69,43 @@ class IncidentFileIngest(StreamJob):
 
 
 class UploadIngest(StreamJob):
-    """Validates each field report once against `model`, into `accepted` or `quarantine`."""
+    """Validates each field report once against `model`, into `accepted` or `quarantine`.
+
+    The stored keys are indexed when the job starts: visits by their date, items and technicians by
+    a hash. A micro-batch then reads only the dates and hashes that it brings.
+    """
 
     def __init__(self, uploads: DataFrame, model: Model, output_dir: str):
         super().__init__(with_defaults(first_deliveries(uploads, "upload_id")), output_dir)
-        self._model = model
         self.accepted = AppendTable(self.spark, f"{output_dir}/accepted", INSPECTION_UPLOADS.schema)
         with_outcome = INSPECTION_UPLOADS.schema.add("outcome", "string")
         self.quarantine = AppendTable(self.spark, f"{output_dir}/quarantine", with_outcome)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        day = F.col("inspection_date")
-        same_period = self._model.inspections.where(day.between(*date_range(batch, day)))
-        lookups = {
-            "has_item": self._model.equipment.select("equipment_id"),
-            "has_technician": self._model.technicians.select("technician_id"),
-            "is_stored": same_period.select(*VISIT_COLUMNS),
+        def by_hash(table: Table) -> tuple[DataFrame, Column, int]:
+            return model[table].select(table.key), F.pmod(F.hash(table.key), _ID_SLOTS), 1024
+
+        layouts = {
+            "has_item": by_hash(EQUIPMENT),
+            "has_technician": by_hash(TECHNICIANS),
+            "is_stored": (model.inspections[VISIT_COLUMNS], F.unix_date("inspection_date"), 32),
         }
-        reports = batch
-        for flag, stored in lookups.items():
-            # Against a small batch Spark runs the semi join first, and only scans the stored table.
-            keys = stored.columns
-            found = stored.distinct().join(batch.select(keys).distinct(), keys, "left_semi")
-            reports = SaltedJoin(batch, keys)(reports, found.withColumn(flag, F.lit(True)), "left")
+
+        def index(flag: str) -> tuple[str, KeyIndex]:
+            return flag, KeyIndex(*layouts[flag], f"{output_dir}/stored_keys/{flag}")
+
+        self.indexes = dict(concurrently(self.spark, index, layouts))
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        # The calendar and the number of hash slots bound these sets.
+        sets = [F.collect_set(index.slot).alias(flag) for flag, index in self.indexes.items()]
+        slots = batch.agg(*sets).first()
+        # Lanes keep a hot item or technician from filling one task, with no need to look for one.
+        lane = F.pmod(F.hash("upload_id"), shuffle_partitions(self.spark))
+        reports = laned = batch.withColumn("lane", lane)
+        for flag, index in self.indexes.items():
+            asked = laned.select(*index.columns, "lane").distinct()
+            found = asked.join(index.keys_in(slots[flag]), index.columns)
+            reports = reports.join(found.withColumn(flag, F.lit(True)), asked.columns, "left")
         outcome = (
             F.when(is_incomplete(), "missing_field")
             .when(F.col("has_item").isNull(), "unknown_equipment")

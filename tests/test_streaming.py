@@ -1,6 +1,7 @@
 """The streams must reach the same result however their input is cut up, ordered and interrupted."""
 
 import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -13,11 +14,11 @@ from sitewarden.sources import versioned
 from sitewarden.sources.csv_files import stream_lines
 from sitewarden.sources.parquet import stream_table
 from sitewarden.streaming import queries
-from sitewarden.streaming.ingest import IncidentFileIngest
+from sitewarden.streaming.ingest import IncidentFileIngest, UploadIngest
 from sitewarden.streaming.reports import LiveCompliance
 from sitewarden.streaming.sessions import WorkSessions
 from tests.awkward_data import awkward_rows
-from tests.support import add_file, arrow_table, assert_matches_sql, rows_of
+from tests.support import add_file, arrow_table, assert_matches_sql, final_plan, rows_of, sql_rows
 
 # For each job: the tables that it follows, and the one that it commits last in a batch.
 STREAMS = {
@@ -120,3 +121,24 @@ def test_each_incident_file_is_loaded_once_across_a_crash(spark, tmp_path, out,
         ("a.csv", 5, "header", "not a record of 6 fields"),
         ("b.csv", 2, no_severity, "empty: severity"),
     ]
+
+
+def test_a_back_dated_report_reads_only_its_own_date(spark, sample, out):
+    uploads = stream_table(spark, sample, INSPECTION_UPLOADS)
+    visits = UploadIngest(uploads, Model.read(spark, sample), out).indexes["is_stored"]
+    [days] = sql_rows(sample, "SELECT min(inspection_date), max(inspection_date) FROM inspections")
+    slots = [(day - date(1970, 1, 1)).days for day in days]
+    stored = visits.keys_in(slots)
+    assert {day for day, in rows_of(stored, "inspection_date")} == set(days)
+    plan = final_plan(stored)
+    assert re.search(r"PartitionFilters: \[folder#\w+ IN \(\d+,\d+\)\]", plan)
+    assert "PushedFilters: [In(slot, [{},{}])]".format(*slots) in plan
+
+
+def test_a_resumed_ingest_sees_tables_that_have_grown(spark, tables, out):
+    folder = tables(technicians=[{}], inspection_uploads=[{}])
+    queries.stream_upload_ingest(spark, folder, out)
+    add_file(folder, "equipment", arrow_table("equipment", [{}]))
+    add_file(folder, "inspection_uploads", arrow_table("inspection_uploads", [{}, {}]))
+    outcomes = rows_of(queries.stream_upload_ingest(spark, folder, out), "upload_id", "outcome")
+    assert outcomes == [(1, "unknown_equipment"), (2, "accepted")]
