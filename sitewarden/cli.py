@@ -26,8 +26,8 @@ _OPTION_KINDS = {
     "int": {"type": int},
     "bool": {"action": "store_true"},
     "date": {"type": _day, "metavar": "YYYY-MM-DD|today"},
-    "Sequence[str]": {"nargs": "+"},
-    "Sequence[int]": {"nargs": "+", "type": int},
+    "Sequence[str]": {"nargs": "*"},
+    "Sequence[int]": {"nargs": "*", "type": int},
 }
 
 

@@ -11,16 +11,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden import tallies
 from sitewarden.functions.ratios import blank_if_zero
 from sitewarden.functions.risk import risk_score
 from sitewarden.model import Model
+from sitewarden.operators.frames import stack, stack_labelled
 from sitewarden.operators.groups import Grains
 from sitewarden.operators.rollup import Filters, Tally, roll_up
-from sitewarden.schema import Attribute
+from sitewarden.schema import EQUIPMENT, Attribute
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ RISK_SCORE = Measure(
 KEY_MEASURES = (COMPLIANCE_RATE, OVERDUE_COUNT, AVG_DEFICIENCIES, INCIDENT_RATE, RISK_SCORE)
 
 # Plain counts that the pages show beside the key measures.
+ITEM_COUNT = Measure("item_count", (tallies.ITEM_COUNT,), lambda: blank_if_zero("total_equipment"))
 COMPLIANT_COUNT = Measure(
     "compliant_count", (tallies.COMPLIANT_COUNT,), lambda: blank_if_zero("compliant_count")
 )
@@ -76,14 +79,76 @@ def evaluate(
     *,
     filters: Filters | None = None,
     grains: Grains | None = None,
+    statuses: Sequence[str] = (),
 ) -> DataFrame:
     """The measures for each group that holds a row of any table they count.
 
     `by`, `filters` and `grains` work as in `roll_up`. An attribute that one of the counted
     tables does not lead to, such as the technician's region for the compliance rate, is refused.
-    Filtering or grouping by `status` narrows all counts of items alike.
+
+    The item's status is special. Grouping by it, or selecting some `statuses`, narrows the items
+    and their inspections, but not the counts of compliant and overdue items, whose own condition
+    takes its place. Sites and incidents lie above the items and are not narrowed either.
     """
+    _refuse_status_filter(model, filters or {})
     needed = list(dict.fromkeys(tally for measure in measures for tally in measure.tallies))
-    totals = roll_up(model, needed, by, filters=filters, grains=grains, keep_orphans=True)
-    labels = totals.columns[: -len(needed)]
-    return totals.select(*labels, *[measure.formula().alias(measure.name) for measure in measures])
+    if statuses or any(map(_is_status, by)):
+        totals = _totals_under_status(model, needed, by, filters, grains, statuses)
+    else:
+        totals = roll_up(model, needed, by, filters=filters, grains=grains, keep_orphans=True)
+    figures = [measure.formula().alias(measure.name) for measure in measures]
+    return totals.select(*_labels(by, grains), *figures)
+
+
+def _totals_under_status(
+    model: Model,
+    needed: Sequence[Tally],
+    by: Sequence[Attribute],
+    filters: Filters | None,
+    grains: Grains | None,
+    statuses: Sequence[str],
+) -> DataFrame:
+    needed = list(dict.fromkeys([*needed, tallies.ITEM_COUNT]))
+    own_status = (tallies.COMPLIANT_COUNT, tallies.OVERDUE_COUNT)
+    narrowed = [t for t in needed if t.table.reaches(EQUIPMENT) and t not in own_status]
+    unmoved = [tally for tally in needed if tally not in narrowed]
+    selected = dict(filters or {})
+    if statuses:
+        selected[EQUIPMENT] = F.col("status").isin(list(statuses)) & selected.get(EQUIPMENT, True)
+
+    def at_grain(names: Sequence[str]) -> DataFrame:
+        grouped = [attribute for attribute in by if attribute.name in names]
+        wider = [attribute for attribute in grouped if not _is_status(attribute)]
+        totals = roll_up(model, narrowed, grouped, filters=selected, keep_orphans=True)
+        if not unmoved:
+            return totals
+        # A group's wider counts are one more row beside those of its few statuses.
+        rows = stack([totals, roll_up(model, unmoved, wider, filters=filters, keep_orphans=True)])
+        if len(wider) == len(grouped):
+            sums = [F.coalesce(F.sum(t.name), F.lit(0)).alias(t.name) for t in needed]
+            return rows.groupBy(*names).agg(*sums)
+        group = Window.partitionBy(*_labels(wider))
+        spread = {t.name: F.coalesce(F.sum(t.name).over(group), F.lit(0)) for t in unmoved}
+        return rows.withColumns(spread).dropna(subset=tallies.ITEM_COUNT.name)
+
+    if grains is None:
+        return at_grain(_labels(by))
+    return stack_labelled("grain", {grain: at_grain(names) for grain, names in grains.items()})
+
+
+def _labels(by: Sequence[Attribute], grains: Grains | None = None) -> list[str]:
+    return ["grain"] * (grains is not None) + [attribute.name for attribute in by]
+
+
+def _is_status(attribute: Attribute) -> bool:
+    return isinstance(attribute.source, str) and attribute.source == "status"
+
+
+def _refuse_status_filter(model: Model, filters: Filters) -> None:
+    """A condition cannot be taken apart, so its part on the status could not be replaced."""
+    if EQUIPMENT in filters:
+        model.equipment.select(filters[EQUIPMENT])
+        try:
+            model.equipment.drop("status").select(filters[EQUIPMENT])
+        except AnalysisException:
+            raise ValueError("select statuses with `statuses`, not with a filter") from None

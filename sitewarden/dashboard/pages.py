@@ -53,13 +53,15 @@ def compliance_overview(model: Model, filters: Filters | None = None) -> DataFra
             "sliced bar": ["industry", "region"],
             "sliced cards": ["industry"],
             "unsliced bar": ["region"],
+            "unsliced cards": [],
         },
     )
     visual = F.substring_index("grain", " ", -1).alias("visual")
     grouped = _without_orphan_slice(figures).select(visual, "*").drop("grain")
     # The unsliced cards are on the page even when there is no item.
-    cards = measures.evaluate(model, shown, filters=filters).withColumn("visual", F.lit("cards"))
-    return stack([grouped, cards])
+    blank_cards = model.spark.range(1, numPartitions=1).select(F.lit("cards").alias("visual"))
+    rows = stack([grouped, blank_cards]).groupBy("visual", "industry", "region")
+    return rows.agg(*[F.max(measure.name).alias(measure.name) for measure in shown])
 
 
 def technician_workload(model: Model, filters: Filters | None = None) -> DataFrame:
@@ -85,6 +87,15 @@ def _without_orphan_slice(figures: DataFrame) -> DataFrame:
     return figures.where(F.col("grain").startswith("unsliced") | F.col("industry").isNotNull())
 
 
+def busiest_technicians(
+    model: Model, k: int = LIST_LENGTH, filters: Filters | None = None
+) -> list[int]:
+    """The ids of the `k` known technicians with the most inspections; ties go to lower ids."""
+    counts = slice_model(model, filters or {}).inspections.groupBy("technician_id").count()
+    known = counts.join(model.technicians, "technician_id", "left_semi")
+    return [row[0] for row in known.orderBy(F.desc("count"), "technician_id").limit(k).collect()]
+
+
 def technician_drillthrough(
     model: Model, technician_ids: Sequence[int], filters: Filters | None = None
 ) -> DataFrame:

@@ -9,13 +9,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.dashboard import measures, pages
+from sitewarden.dashboard import measures, pages, publication
 from sitewarden.functions.compliance import days_overdue
 from sitewarden.functions.dates import REPORT_DATE
 from sitewarden.model import Model
 from sitewarden.operators import relationships
 from sitewarden.operators.frames import stack_labelled
-from sitewarden.reports import rankings, views
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, INSPECTIONS, SITES, TABLES, TECHNICIANS
 from sitewarden.sources.workspace import output_folder
 
@@ -113,32 +112,82 @@ def compliance_status_by_region(
     return pages.compliance_status_by_region(Model.read(spark, data_dir), filters)
 
 
-def compliance_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compliance page: KPI cards and bars by region, unsliced and for each industry."""
-    return pages.compliance_overview(Model.read(spark, data_dir))
+def measures_by_status(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = ()
+) -> DataFrame:
+    """The compliance, overdue and risk measures per region, for each status and for all.
 
+    A measure's own condition on the status replaces the slicer's, so a region's overdue count is
+    the same in each of its rows, and the compliance rate of a row can exceed 1.
+    """
+    shown = [measures.OVERDUE_COUNT, measures.COMPLIANCE_RATE, measures.RISK_SCORE]
+    figures = measures.evaluate(
+        Model.read(spark, data_dir),
+        [measures.ITEM_COUNT, *shown],
+        by=[CUSTOMERS["region"], EQUIPMENT["status"]],
+        grains={"sliced": ["region", "status"], "unsliced": ["region"]},
+        statuses=statuses,
+    )
+    return figures.dropna(subset="item_count").drop("grain")
 
-def technician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The technician page: inspections and deficiencies, unsliced and for each industry."""
-    return pages.technician_workload(Model.read(spark, data_dir))
 
+def compliance_overview(
+    spark: SparkSession, data_dir: str, industries: Sequence[str] = ()
+) -> DataFrame:
+    """The compliance page: KPI cards and bars by region, in all and for each industry."""
+    return pages.compliance_overview(Model.read(spark, data_dir), pages.industry_slicer(industries))
 
-def technician_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The individual inspection records of the ten busiest technicians."""
-    model = Model.read(spark, data_dir)
-    busiest = rankings.top_technicians(views.technician_performance(model))
-    technician_ids = [row.technician_id for row in busiest.select("technician_id").collect()]
-    return pages.technician_drillthrough(model, technician_ids)
+
+def technician_workload(
+    spark: SparkSession, data_dir: str, industries: Sequence[str] = ()
+) -> DataFrame:
+    """The technician page: inspections and deficiencies, in all and for each industry."""
+    return pages.technician_workload(Model.read(spark, data_dir), pages.industry_slicer(industries))
 
 
-def incidents_by_month_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk page's trend line: all incidents per month and severity."""
-    return pages.incidents_by_month_severity(Model.read(spark, data_dir))
+def technician_drillthrough(
+    spark: SparkSession,
+    data_dir: str,
+    technician_ids: Sequence[int] = (),
+    industries: Sequence[str] = (),
+) -> DataFrame:
+    """The individual inspection records of some technicians, by default the ten busiest."""
+    model, filters = Model.read(spark, data_dir), pages.industry_slicer(industries)
+    chosen = technician_ids or pages.busiest_technicians(model, filters=filters)
+    return pages.technician_drillthrough(model, chosen, filters)
 
 
-def top_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def incidents_by_month_severity(
+    spark: SparkSession, data_dir: str, industries: Sequence[str] = ()
+) -> DataFrame:
+    """The risk page's trend line: incidents per month and severity."""
+    filters = pages.industry_slicer(industries)
+    return pages.incidents_by_month_severity(Model.read(spark, data_dir), filters)
+
+
+def top_risk_accounts(
+    spark: SparkSession, data_dir: str, industries: Sequence[str] = ()
+) -> DataFrame:
     """The risk page's table: the ten accounts with the highest risk measure, ranked."""
-    return pages.top_risk_accounts(Model.read(spark, data_dir))
+    filters = pages.industry_slicer(industries)
+    return pages.top_risk_accounts(Model.read(spark, data_dir), filters=filters)
+
+
+def publish_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    industries: Sequence[str] = ("Hospitals", "Schools"),
+    technician_ids: Sequence[int] = (),
+) -> DataFrame:
+    """Publish the data of all three pages for some industries, and list every plotted value.
+
+    Without industries nothing is sliced. Without ids the drill-through is the busiest technician's.
+    """
+    output_dir = output_folder(spark, "publish_dashboard", data_dir, output_dir)
+    model, filters = Model.read(spark, data_dir), pages.industry_slicer(industries)
+    datasets = publication.publish(model, output_dir, filters, technician_ids)
+    return publication.plotted_values(datasets)
 
 
 def with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ Totals climb the relationships one step at a time and are summed per parent key
 join. A site, customer or technician that holds a third of all rows therefore shrinks to a few
 rows inside the map tasks, and facts that meet at a parent are added up rather than joined, so
 none multiplies another and each parent is joined once.
+
+Totals by technician *and* by something above the item would hardly shrink on that way. There the
+item's attributes are looked up first, and brought down to the inspections in one salted join.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from pyspark.sql import functions as F
 from sitewarden.model import Filters, Model
 from sitewarden.operators.frames import stack
 from sitewarden.operators.groups import Grains, aggregate_grains
+from sitewarden.operators.relationships import slice_model, with_dimensions
 from sitewarden.operators.salting import SaltedJoin
 from sitewarden.schema import TABLES, Attribute, Table
 
 # Marks the key of a parent that has yet to be joined, as opposed to an attribute of that name.
 _LINK = "_link_"
+_BROUGHT = "_brought_"
 
 
 @dataclass(frozen=True)
@@ -69,6 +74,9 @@ def roll_up(
     filters = filters or {}
     for attribute in by:
         _require_ancestor(tallies, attribute.table)
+    if spanning := _spanning_two_parents(tallies[0].table, by):
+        model, filters = slice_model(model, filters), {}
+        model, by = _brought_down(model, tallies[0].table, by, spanning, keep_orphans)
     for table, condition in filters.items():
         model = model.where(table, condition)
 
@@ -105,6 +113,29 @@ def _require_ancestor(tallies: Sequence[Tally], table: Table) -> None:
             raise ValueError(f"{tally.name}: {tally.table.name} does not lead to {table.name}")
 
 
+def _spanning_two_parents(fact: Table, by: Sequence[Attribute]) -> list[Attribute]:
+    """If `by` leads through several parents, its attributes but for those beside a parent's key."""
+    through = {p: [a for a in by if p.reaches(a.table)] for p in fact.parents}
+    if sum(map(bool, through.values())) < 2:
+        return []
+    keyed = {attribute.table for attribute in by if attribute.is_key}
+    return [a for parent, attributes in through.items() if parent not in keyed for a in attributes]
+
+
+def _brought_down(
+    model: Model,
+    fact: Table,
+    by: Sequence[Attribute],
+    inherited: Sequence[Attribute],
+    keep_orphans: bool,
+) -> tuple[Model, list[Attribute]]:
+    """The model and `by`, with the inherited attributes made columns of the fact table."""
+    renamed = [attribute.alias(_BROUGHT + attribute.name) for attribute in inherited]
+    rows = with_dimensions(model, fact, renamed, keep_orphans=keep_orphans)
+    by = [Attribute(fact, a.name, _BROUGHT + a.name) if a in inherited else a for a in by]
+    return model.replace(**{fact.name: rows}), by
+
+
 def _path(tallies: Sequence[Tally], targets: Sequence[Table]) -> list[Table]:
     """The parents on the way from the facts to the targets, in the order they are joined."""
     first_steps = [parent for tally in tallies for parent in tally.table.parents]

@@ -1,3 +1,5 @@
+from datetime import date, timedelta
+
 import pytest
 
 from sitewarden import cli
@@ -26,3 +28,19 @@ def test_a_demo_model_can_be_reported_on(spark, tmp_path, out, capsys):
     slicer = ["--industries", "Industry 1", "Industry 2"]
     cli.main(["compliance_kpis", "--data-dir", data, *slicer, "--save", out, "--csv"])
     assert 0 < float(spark.read.csv(f"{out}/compliance_kpis", header=True).first()[0]) < 1
+
+
+def test_options_take_today_and_technician_ids(spark, tables, out):
+    folder = tables(
+        technicians=[{}, {}],
+        inspections=[{}, {"technician_id": 2}],
+        equipment=[{"status": "Overdue", "next_due_date": date.today() - timedelta(days=900)}],
+    )
+    cli.main(["equipment_days_overdue", "--data-dir", folder, "--as-of", "today", "--save", out])
+    [item] = spark.read.parquet(f"{out}/equipment_days_overdue.parquet").collect()
+    assert item.days_overdue in (900, 901)
+
+    chosen = ["--technician-ids", "2", "7"]
+    cli.main(["technician_drillthrough", "--data-dir", folder, *chosen, "--save", out])
+    [record] = spark.read.parquet(f"{out}/technician_drillthrough.parquet").collect()
+    assert record.technician_id == 2

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from sitewarden import Model
 from sitewarden.dashboard import measures, pages, queries
 from sitewarden.operators.relationships import slice_model
-from sitewarden.schema import CUSTOMERS, SITES, TABLES, TECHNICIANS
+from sitewarden.schema import CUSTOMERS, EQUIPMENT, SITES, TABLES, TECHNICIANS
+from sitewarden.sources.releases import published_folder
 from tests.support import assert_same_rows, rows_of
 
 
@@ -65,3 +66,59 @@ def test_the_sliced_tables_are_whole_and_slicing_them_again_changes_nothing(spar
     for table in TABLES:
         assert spark.read.parquet(f"{out}/{table.name}.parquet").schema == table.schema
     assert rows_of(queries.slice_model(spark, out)) == surviving
+
+
+@pytest.fixture
+def three_statuses(spark, tables):
+    items = [{"status": status} for status in ["Compliant"] * 3 + ["Overdue", "overdue", "overdue"]]
+    return Model.read(spark, tables(customers=[{}], sites=[{}], equipment=items, incidents=[{}]))
+
+
+def test_a_measures_own_status_replaces_the_slicers(three_statuses):
+    shown = [measures.COMPLIANCE_RATE, measures.OVERDUE_COUNT, measures.RISK_SCORE]
+    grouped = rows_of(measures.evaluate(three_statuses, shown, [EQUIPMENT["status"]]))
+    assert grouped == [("Compliant", 1, 1, 22), ("Overdue", 3, 1, 62), ("overdue", 1.5, 1, 32)]
+    for status, *figures in grouped:
+        sliced = measures.evaluate(three_statuses, shown, statuses=[status])
+        assert rows_of(sliced) == [tuple(figures)]
+
+
+def test_a_filter_that_hides_a_status_condition_is_refused(three_statuses):
+    filters = {EQUIPMENT: (F.col("status") == "Overdue") | (F.col("site_id") == 2)}
+    with pytest.raises(ValueError, match="statuses"):
+        measures.evaluate(three_statuses, [measures.OVERDUE_COUNT], filters=filters)
+
+
+def test_a_publication_replaces_the_last_and_follows_its_selection(spark, tables, out):
+    folder = tables(
+        technicians=[{}, {}],
+        customers=[{}],
+        sites=[{}],
+        equipment=[{}, {"site_id": 9, "status": "Overdue"}],
+        inspections=[{}, {}, {"equipment_id": 2, "technician_id": 2, "notes": "Worn."}],
+    )
+    sliced = queries.publish_dashboard(spark, folder, out).where("visual = 'cards'")
+    assert rows_of(sliced, "series", "value") == [("compliance_rate", 1)]
+    queries.publish_dashboard(spark, folder, out, industries=[], technician_ids=[2])
+    cards, records = (
+        spark.read.parquet(f"{published_folder(spark, out)}/{visual}.parquet")
+        for visual in ("cards", "drillthrough")
+    )
+    assert rows_of(cards) == [(0.5, 1)]
+    assert rows_of(records, "inspection_id", "notes") == [(3, "Worn.")]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        queries.compliance_overview,
+        queries.technician_workload,
+        queries.technician_drillthrough,
+        queries.incidents_by_month_severity,
+        queries.top_risk_accounts,
+    ],
+)
+def test_every_page_takes_the_industry_slicer(spark, awkward, out, page):
+    queries.slice_model(spark, awkward, out, ["Shops"])
+    expected = rows_of(page(spark, out))
+    assert rows_of(page(spark, awkward, industries=["Shops"])) == expected != []

@@ -1,5 +1,6 @@
 """Properties of the physical plans that the jobs need in order to hold up on large, skewed data."""
 
+import itertools
 import re
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sitewarden import Model
 from sitewarden.catalog import entry_points
+from sitewarden.learning.topics import note_wordings
 from tests.support import final_plan
 
 JOBS = entry_points()
@@ -78,3 +80,32 @@ def test_filters_and_column_choices_reach_the_scan(spark, skewed):
 
 def test_a_csv_line_is_split_only_once(spark, sample):
     assert final_plan(JOBS["csv_scan"](spark, sample)).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(("name", "most"), [("avg_deficiencies", 9), ("technician_workload", 10)])
+def test_a_customer_served_by_all_technicians_fills_no_task(spark, tables, configure, name, most):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    everyone = range(1, 9001)
+    folder = tables(
+        customers=[{}],
+        technicians=[{}] * 9000,
+        sites=[{}] * 9000,
+        equipment=[{"site_id": key} for key in everyone],
+        inspections=[{"equipment_id": key, "technician_id": key} for key in everyone],
+    )
+    exchanges = re.findall(r"Exchange (.*)", final_plan(JOBS[name](spark, folder)))
+    assert len(exchanges) <= most
+    assert ["_lane" in keys for keys in exchanges if "customer_id" in keys] == [True, True]
+
+
+def test_an_item_with_a_third_of_the_notes_is_salted_though_all_differ(spark, tables):
+    # The notes are made up.
+    texts = ("".join(letters) for letters in itertools.product("abcdefghijk", repeat=4))
+    notes = [{"equipment_id": n if n % 3 else 1, "notes": text} for n, text in enumerate(texts)]
+    model = Model.read(spark, tables(equipment=[{}] * len(notes), inspections=notes))
+    assert re.search(r"Exchange .*equipment_id.*_lane", final_plan(note_wordings(model)))
+
+
+def test_the_compliance_page_scans_the_equipment_once(spark, sample):
+    plan = final_plan(JOBS["compliance_overview"](spark, sample))
+    assert len(re.findall("FileScan.*status#", plan)) == 1
