@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitewarden.functions.dates import REPORT_DATE
 from sitewarden.model import Model
-from sitewarden.reports import rankings, views
+from sitewarden.reports import durable, rankings, views
+from sitewarden.sources.workspace import output_folder
 
 _INDUSTRY_DIGEST = """
 SELECT industry,
@@ -78,3 +79,18 @@ def register_views(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
     """Define the six `vw_*` views for SQL users, and sum their figures per industry in SQL."""
     views.register_views(Model.read(spark, data_dir), as_of)
     return spark.sql(_INDUSTRY_DIGEST)
+
+
+def publish_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the six views' definitions in `output_dir` for later sessions, and list them."""
+    output_dir = output_folder(spark, "publish_views", data_dir, output_dir)
+    durable.publish_views(spark, data_dir, output_dir)
+    return durable.definitions(spark, output_dir)
+
+
+def query_views(
+    spark: SparkSession, views_dir: str, sql: str, as_of: date | None = None
+) -> DataFrame:
+    """Run SQL over the `vw_*` views that were published in `views_dir`, by default as of today."""
+    durable.open_views(spark, views_dir, as_of)
+    return spark.sql(sql)
