@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitewarden.analytics import accounts, backlog, notes, reliability, timeline, training, trends
+from sitewarden.analytics import (
+    accounts,
+    backlog,
+    backtest,
+    notes,
+    reliability,
+    timeline,
+    training,
+    trends,
+)
 from sitewarden.functions.dates import PERIOD_START, REPORT_DATE
 from sitewarden.model import Model
 
@@ -117,3 +126,13 @@ def training_incident_effect(
 ) -> DataFrame:
     """Customers' incidents in the 90 days before and after their training sessions."""
     return training.training_incident_effect(Model.read(spark, data_dir), since, as_of)
+
+
+def risk_score_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2025, 12, 31),
+    as_of: date = REPORT_DATE,
+) -> DataFrame:
+    """Customers in tenths by their risk score on `cutoff`, and each tenth's incidents since."""
+    return backtest.risk_score_backtest(Model.read(spark, data_dir), cutoff, as_of)

@@ -67,7 +67,7 @@ def due_date(last_inspection: Column | str) -> Column:
 
 def status_on(due: Column, as_of: date) -> Column:
     """The status that a due date implies. An item is still compliant on the day it falls due."""
-    return F.when(due < F.lit(as_of), OVERDUE).otherwise(COMPLIANT)
+    return F.when(due < F.lit(as_of), OVERDUE).when(due.isNotNull(), COMPLIANT)
 
 
 def days_overdue(as_of: date) -> Column:
