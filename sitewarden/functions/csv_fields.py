@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Possessive quantifiers keep matching linear and off the JVM's stack, however long the field.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",\r\n]*+)'
 
 # The only spellings accepted for each type: no padding, grouping, exponent or local date form.
 _PLAIN_FORMS = {
@@ -23,11 +24,19 @@ _PLAIN_FORMS = {
 }
 
 
-def split_record(line: Column, width: int) -> Column:
-    """The line's fields, still quoted; null unless it is a record of exactly `width` fields."""
-    is_record = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(is_record, fields)
+def leading_fields(line: Column) -> Column:
+    """The line's fields, still quoted, as far as they are well formed."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def is_record(line: Column, fields: Column, width: Column | int) -> Column:
+    """Whether the line is exactly its `leading_fields`, and these are as many as `width`."""
+    return F.coalesce((F.size(fields) == width) & (F.array_join(fields, ",") == line), F.lit(False))
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether the line is the well-formed start of a record, up to inside a quoted field."""
+    return line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
 
 
 def unquote(field: Column) -> Column:
@@ -39,10 +48,13 @@ def unquote(field: Column) -> Column:
 
 
 def parse_value(text: Column, data_type: T.DataType) -> Column:
-    """The text as a value of the type; null if it is not in plain form or out of range."""
+    """The text as a value of the type; null unless it is in plain form and fits exactly."""
     if isinstance(data_type, T.StringType):
         return text
-    return F.when(text.rlike(rf"\A{_PLAIN_FORMS[type(data_type)]}\z"), text.try_cast(data_type))
+    form = _PLAIN_FORMS[type(data_type)]
+    if isinstance(data_type, T.DecimalType):
+        form = rf"(?![^.]*+\.[0-9]{{{data_type.scale}}}0*+[1-9]){form}"
+    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(data_type))
 
 
 def format_value(value: Column, data_type: T.DataType) -> Column:

@@ -28,6 +28,13 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     return updates.groupBy("equipment_id").agg(latest.alias("latest")).select("latest.*")
 
 
+def with_changes(equipment: DataFrame, updates: DataFrame) -> DataFrame:
+    """The items as they stand after the feed: replaced, added or removed by their latest change."""
+    latest = latest_changes(updates)
+    untouched = equipment.join(latest, EQUIPMENT.key, "left_anti")
+    return untouched.unionByName(latest.where(~is_delete()).select(EQUIPMENT.columns))
+
+
 def working_equipment(stored: DataFrame, output_dir: str) -> KeyedTable:
     """The equipment table in `output_dir`, which starts out as a copy of `stored`."""
     path = f"{output_dir}/{EQUIPMENT.name}"

@@ -4,89 +4,116 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.dashboard.measures import KEY_MEASURES, evaluate
 from sitewarden.functions.compliance import days_overdue
 from sitewarden.model import Model
-from sitewarden.operators.frames import stack, stack_labelled
+from sitewarden.operators.frames import stack_labelled
 from sitewarden.operators.salting import SaltedJoin
-from sitewarden.schema import CUSTOMERS, EQUIPMENT, TABLES, Table
+from sitewarden.schema import CUSTOMERS, EQUIPMENT, TABLES, TABLES_BY_NAME, Table
 from sitewarden.session import concurrently
 from sitewarden.sources.csv_files import parse_files
-from sitewarden.sources.csv_records import data_lines, parse_lines
+from sitewarden.sources.csv_records import ORIGIN, SLOTS, parse_export, typed_columns
 from sitewarden.sources.parquet import write_result, write_table
+from sitewarden.sources.workspace import materialize
 
 MALFORMED = "malformed"
 CONFLICT = "conflict"
 
+_KEY = ["table_name", "key"]
 
-def load_export(export: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the seven tables with the records of `export`, and account for every data line.
-
-    Identical records load once. Different records that share a key are all held back, because
-    nothing says which is right. Rejected lines go to `quarantine/<table>.parquet`.
-    """
-    accounts = concurrently(
-        export.sparkSession,
-        lambda table: (table.name, _load_table(data_lines(export, table), table, output_dir)),
-        TABLES,
-    )
-    return stack_labelled("table_name", dict(accounts))
 
+class SiftedExport:
+    """An export's lines, read and parsed once, as records that can load and lines that cannot.
 
-def _load_table(lines: DataFrame, table: Table, output_dir: str) -> DataFrame:
-    parsed = parse_lines(lines, table, required=[table.key])
-    is_well_formed = F.col("fault").isNull()
+    Identical records count once. Different records that share a key are all held back, because
+    nothing says which is right. Only keys are shuffled to find them, and whole records are
+    compared only where a key repeats.
+    """
 
-    # A key's records are all equal exactly if its lowest and highest are. Both combine map-side.
-    record = F.struct(*table.columns)
-    extremes = (
-        parsed.where(is_well_formed)
-        .groupBy(table.key)
-        .agg(F.min(record).alias("lowest"), F.max(record).alias("highest"))
-    )
-    agreed = extremes.where(F.col("lowest") == F.col("highest")).select("lowest.*")
-    loaded = write_table(agreed, output_dir, table)
-
-    # The text before the first comma is a cheap stand-in for the key when looking for hot ones.
-    rough_key = F.substring_index("line_text", ",", 1).try_cast("long").alias(table.key)
-    join = SaltedJoin(lines.select("line_no", rough_key), [table.key])
-    marked = join(parsed, loaded.select(table.key, F.lit(True).alias("key_loaded")), "left")
-    rejected = marked.where(~is_well_formed | F.col("key_loaded").isNull()).select(
+    def __init__(self, export: DataFrame):
+        self.lines = materialize(parse_export(export))
+        self._well_formed = self.lines.where(F.isnull("fault"))
+        self._join = SaltedJoin(self._well_formed, _KEY)
+        repeated = self._well_formed.groupBy(_KEY).count().where("count > 1")
+        contested = self._join(self._well_formed, repeated, "left_semi")
+        # A key's records are all equal exactly if its lowest and highest are.
+        record, first = F.struct(*SLOTS), F.min(F.struct(*self.lines.columns)).alias("first")
+        is_agreed = (F.min(record) == F.max(record)).alias("is_agreed")
+        self._verdicts = materialize(contested.groupBy(_KEY).agg(first, is_agreed))
+
+    def records(self, table: Table) -> DataFrame:
+        """The table's records with distinct keys, each with the `ORIGIN` of its first line."""
+        is_own = F.col("table_name") == table.name
+        verdicts = self._verdicts.where(is_own)
+        single = self._join(self._well_formed.where(is_own), verdicts.select(_KEY), "left_anti")
+        agreed = verdicts.where("is_agreed").select("first.*")
+        return single.unionByName(agreed).select(*typed_columns(table), *ORIGIN)
+
+    def rejected(self) -> DataFrame:
+        """The malformed and the conflicting lines, in the shape of `held_back`."""
+        disputes = self._verdicts.where("NOT is_agreed").select(_KEY)
+        conflicting = self._join(self._well_formed, disputes, "left_semi")
+        return held_back(self.lines, MALFORMED, F.col("fault")).union(
+            held_back(conflicting, CONFLICT, F.lit("another record has this key"))
+        )
+
+
+def held_back(lines: DataFrame, reason: str, fault: Column) -> DataFrame:
+    """The lines that have a `fault`, as a quarantine lists them."""
+    return lines.where(fault.isNotNull()).select(
+        "table_name",
         "file_name",
         "line_no",
         "line_text",
-        F.when(is_well_formed, CONFLICT).otherwise(MALFORMED).alias("reason"),
-        F.coalesce("fault", F.lit(f"another record has this {table.key}")).alias("fault"),
+        F.lit(reason).alias("reason"),
+        fault.alias("fault"),
     )
-    quarantined = write_result(rejected, f"{output_dir}/quarantine", table.name)
-    return _account(lines, loaded, quarantined)
-
-
-def _account(lines: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
-    kind = F.col("reason")
-    entries = stack(
-        [
-            lines.select(F.lit("line").alias("reason")),
-            loaded.select(F.lit("row").alias("reason")),
-            quarantined.select("reason"),
-        ]
+
+
+def load_export(export: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the seven tables with the records of `export`, and account for every data line.
+
+    The lines that cannot load go to the table `quarantine`.
+    """
+    sifted = SiftedExport(export)
+    model, quarantined = _replace_tables(sifted, output_dir)
+    loaded = stack_labelled("table_name", {table.name: model[table].select() for table in TABLES})
+    every_table = model.spark.range(1).select(F.explode(F.lit(list(TABLES_BY_NAME))))
+    kinds = {"line": sifted.lines, "row": loaded, "table": every_table.toDF("table_name")}
+    entries = stack_labelled("reason", {k: rows.select("table_name") for k, rows in kinds.items()})
+    lines, malformed, conflicts, rows = (
+        F.count_if(F.col("reason") == kind) for kind in ("line", MALFORMED, CONFLICT, "row")
     )
-    return entries.agg(
-        F.count_if(kind == "line").alias("data_lines"),
-        F.count_if(kind == MALFORMED).alias("malformed_lines"),
-        F.count_if(kind == CONFLICT).alias("conflict_lines"),
-        (F.count_if(kind == "line") - F.count_if(kind != "line")).alias("repeat_lines"),
-        F.count_if(kind == "row").alias("loaded_rows"),
+    return (
+        entries.union(quarantined.select(entries.columns))
+        .groupBy("table_name")
+        .agg(
+            lines.alias("data_lines"),
+            malformed.alias("malformed_lines"),
+            conflicts.alias("conflict_lines"),
+            (lines - malformed - conflicts - rows).alias("repeat_lines"),
+            rows.alias("loaded_rows"),
+        )
     )
 
 
+def _replace_tables(sifted: SiftedExport, output_dir: str) -> tuple[Model, DataFrame]:
+    def write(table: Table | None) -> DataFrame:
+        if table is None:
+            return write_result(sifted.rejected(), output_dir, "quarantine")
+        return write_table(sifted.records(table), output_dir, table)
+
+    spark = sifted.lines.sparkSession
+    quarantined, *_ = concurrently(spark, write, [None, *TABLES])
+    return Model.read(spark, output_dir), quarantined
+
+
 def refresh_dashboard(export: DataFrame, output_dir: str) -> DataFrame:
     """Load `export`, then replace `measures_by_industry` with the five measures over it."""
-    load_export(export, output_dir)
-    model = Model.read(export.sparkSession, output_dir)
+    model, _ = _replace_tables(SiftedExport(export), output_dir)
     figures = evaluate(model, KEY_MEASURES, by=[CUSTOMERS["industry"]])
     return write_result(figures, output_dir, "measures_by_industry")
 

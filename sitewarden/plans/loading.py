@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.compliance import is_overdue
 from sitewarden.maintenance.due_dates import with_due_status
 from sitewarden.model import Model
-from sitewarden.operators.frames import count_rows, stack_labelled
-from sitewarden.operators.rollup import with_totals
-from sitewarden.schema import EQUIPMENT, INCIDENTS, INSPECTIONS, SITES, TABLES
+from sitewarden.operators.frames import count_rows, one_row_each, stack_labelled
+from sitewarden.schema import EQUIPMENT, INCIDENTS, INSPECTIONS, SITES, TABLES, Field, Table
 from sitewarden.session import concurrently
-from sitewarden.sources.bucketed import write_bucketed
-from sitewarden.tallies import INCIDENT_COUNT, INSPECTION_COUNT, ITEM_COUNT
+from sitewarden.sources.bucketed import BucketedTable, read_bucketed, write_bucketed
 
 # The large tables, each with the key that it is most often joined on.
 JOIN_KEYS = {
@@ -40,17 +39,54 @@ def row_counts(model: Model) -> DataFrame:
     return stack_labelled("table_name", counts)
 
 
-def arrange_by_join_keys(model: Model, output_dir: str, buckets: int) -> Model:
-    """Store the large tables in equally many buckets, and return the model that reads them."""
-    written = concurrently(
-        model.spark,
-        lambda t: (t.name, write_bucketed(model[t], output_dir, t.name, JOIN_KEYS[t], buckets)),
-        JOIN_KEYS,
-    )
-    return model.replace(**dict(written))
+def column_totals(model: Model) -> DataFrame:
+    """For every column, its number of values and their exact sum, to compare two copies by.
+
+    Dates are summed as days since 1970, and texts as their lengths in code points.
+    """
+
+    def figures(field: Field) -> dict[str, Column]:
+        amount = F.length if field.is_text else F.unix_date if field.is_date else F.col
+        total = F.coalesce(F.sum(amount(field.name).cast("decimal(28,3)")), F.lit(0))
+        return {
+            "column_name": F.lit(field.name),
+            "value_count": F.count(field.name),
+            "control_total": total.cast("decimal(38,3)"),
+        }
+
+    totals = {t.name: model[t].select(one_row_each(*map(figures, t.fields))) for t in TABLES}
+    return stack_labelled("table_name", totals)
+
+
+def arrange_by_join_keys(model: Model, output_dir: str, buckets: int) -> dict[Table, BucketedTable]:
+    """Store the large tables in equally many buckets, and open them."""
 
+    def store(table: Table) -> tuple[Table, BucketedTable]:
+        key = JOIN_KEYS[table]
+        return table, write_bucketed(model[table], output_dir, table.name, key, buckets)
 
-def site_activity(model: Model) -> DataFrame:
+    return dict(concurrently(model.spark, store, JOIN_KEYS))
+
+
+def open_arranged(spark: SparkSession, folder: str) -> dict[Table, BucketedTable]:
+    """The tables that `arrange_by_join_keys` stored, for any later session."""
+    return {table: read_bucketed(spark, folder, table.name) for table in JOIN_KEYS}
+
+
+def site_activity(tables: Mapping[Table, BucketedTable]) -> DataFrame:
     """Every site with its number of items, inspections and incidents."""
-    tallies = [ITEM_COUNT, INSPECTION_COUNT, INCIDENT_COUNT]
-    return with_totals(model, SITES, tallies).select("site_id", *[t.name for t in tallies])
+    items = tables[EQUIPMENT].rows.select("equipment_id", "site_id")
+    inspected = _with_count(items, tables[INSPECTIONS], "inspections").groupBy("site_id")
+    inspections = inspected.agg(F.sum("inspections").alias("inspection_count"))
+    sites = _with_count(tables[SITES].rows.select("site_id"), tables[EQUIPMENT], "total_equipment")
+    sites = sites.join(inspections, "site_id", "left").fillna(0, "inspection_count")
+    return _with_count(sites, tables[INCIDENTS], "incident_count")
+
+
+def _with_count(parents: DataFrame, children: BucketedTable, name: str) -> DataFrame:
+    """Add each parent's number of children. Only the hot keys' partial counts are shuffled."""
+    parts = {"_ordinary": children.ordinary, "_hot": children.hot}
+    for part, rows in parts.items():
+        counts = rows.groupBy(children.key).agg(F.count("*").alias(part))
+        parents = parents.join(counts, children.key, "left")
+    return parents.withColumn(name, F.coalesce(*parts, F.lit(0))).drop(*parts)

@@ -6,6 +6,7 @@ shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewarden.functions.dates import REPORT_DATE
 from sitewarden.model import Model
 from sitewarden.operators.frames import count_rows, stack_labelled
-from sitewarden.plans import csv_ingest, loading, publishing, reporting
-from sitewarden.schema import CSV_LINES, INSPECTIONS, TABLES_BY_NAME, TRAINING_SESSIONS
+from sitewarden.plans import closing, consolidation, csv_ingest, loading, publishing, reporting
+from sitewarden.schema import (
+    CSV_LINES,
+    EQUIPMENT_UPDATES,
+    INSPECTION_UPLOADS,
+    INSPECTIONS,
+    TABLES_BY_NAME,
+    TRAINING_SESSIONS,
+)
 from sitewarden.session import shuffle_partitions
-from sitewarden.sources import csv_files, csv_records
+from sitewarden.sources import csv_files, csv_folders, csv_records
 from sitewarden.sources.jdbc import read_jdbc
-from sitewarden.sources.parquet import read_table, write_table
+from sitewarden.sources.parquet import read_table, write_result, write_table
 from sitewarden.sources.workspace import output_folder
 
 
@@ -71,10 +79,41 @@ def csv_full_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """`csv_full_load` for an export that lies in `data_dir` as files named after the tables.
 
-    A record must lie on one line. The pieces of one that does not are quarantined.
+    Columns are matched by each file's header, and quoted text may span lines. A file without a
+    usable header loads nothing, and is listed in the table `refused_files`.
     """
     output_dir = output_folder(spark, "load_csv_folder", data_dir, output_dir)
-    return csv_ingest.load_export(csv_files.read_export(spark, data_dir), output_dir)
+    export = csv_folders.read_export(spark, data_dir)
+    write_result(export.refused_files, output_dir, "refused_files")
+    return csv_ingest.load_export(export.records, output_dir)
+
+
+def branch_consolidation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the stored tables with a branch office's export added, and map its keys to theirs."""
+    output_dir = output_folder(spark, "branch_consolidation", data_dir, output_dir)
+    export = read_table(spark, data_dir, CSV_LINES)
+    return consolidation.absorb_branch(Model.read(spark, data_dir), export, output_dir)
+
+
+def month_end_close(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORT_DATE,
+    deliveries_dir: str | None = None,
+) -> DataFrame:
+    """Apply the month's changes and field reports, and publish new tables, checks and views.
+
+    The deliveries lie beside the stored tables, unless they have a folder of their own.
+    """
+    output_dir = output_folder(spark, "month_end_close", data_dir, output_dir)
+    updates, uploads = (
+        read_table(spark, deliveries_dir or data_dir, delivery)
+        for delivery in (EQUIPMENT_UPDATES, INSPECTION_UPLOADS)
+    )
+    return closing.close_month(Model.read(spark, data_dir), updates, uploads, output_dir, as_of)
 
 
 def csv_scan(spark: SparkSession, data_dir: str, table: str = TRAINING_SESSIONS.name) -> DataFrame:
@@ -84,9 +123,19 @@ def csv_scan(spark: SparkSession, data_dir: str, table: str = TRAINING_SESSIONS.
     return csv_records.parse_lines(lines, declared).where("fault IS NULL").select(declared.columns)
 
 
-def read_database_table(spark: SparkSession, url: str, table: str) -> DataFrame:
-    """One table, read in parallel from the database at the JDBC `url` instead of from files."""
-    return read_jdbc(spark, url, TABLES_BY_NAME[table])
+def read_database_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    source: str | None = None,
+    properties: Sequence[str] = (),
+) -> DataFrame:
+    """One table, read in parallel from the database at the JDBC `url` instead of from files.
+
+    `source` is its name there, such as 'dbo.Sites', and `properties` are pairs like 'user=reports'.
+    """
+    settings = dict(pair.split("=", 1) for pair in properties)
+    return read_jdbc(spark, url, TABLES_BY_NAME[table], source=source, properties=settings)
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from sitewarden.reports import rankings
 from sitewarden.reports.views import VIEW_PREFIX, all_views, register_views
 from sitewarden.schema import TABLES, Table
 from sitewarden.session import concurrently
-from sitewarden.sources.csv_files import write_csv
+from sitewarden.sources.csv_files import read_csv, write_csv
 from sitewarden.sources.parquet import write_result
 
 # For each view, the column whose sum ties it back to the tables.
@@ -56,7 +56,8 @@ def export_csv(model: Model, output_dir: str, as_of: date) -> DataFrame:
     frames |= {VIEW_PREFIX + name: view for name, view in all_views(model, as_of).items()}
 
     def export(name: str) -> tuple[str, DataFrame]:
-        return name, write_csv(frames[name], output_dir, name)
+        path = write_csv(frames[name], output_dir, name)
+        return name, read_csv(model.spark, path, frames[name].schema)
 
     read_back = dict(concurrently(model.spark, export, frames))
     return stack_labelled("table_name", {t.name: _contents(read_back[t.name], t) for t in TABLES})
@@ -80,18 +81,19 @@ def validate_and_report(model: Model, output_dir: str, as_of: date) -> DataFrame
     """Check the tables, then define and export the views and their top-ten lists.
 
     Findings are written first, as `checks`, and remove nothing from the reports. Each view is
-    computed once: its list and its row count come from the exported files. The `run_report` is
-    written last and returned.
+    computed once and stored as Parquet, from which its export, its list and its row count are
+    taken. The `run_report` is written last and returned.
     """
     issues = {check.name: check.count(model).toDF("amount") for check in SUITE}
     findings = write_result(stack_labelled("name", issues), output_dir, "checks")
     views = register_views(model, as_of)
 
     def export(name: str) -> tuple[str, DataFrame]:
-        exported = write_csv(views[name], output_dir, VIEW_PREFIX + name)
+        stored = write_result(views[name], output_dir, VIEW_PREFIX + name)
+        write_csv(stored, output_dir, VIEW_PREFIX + name)
         if top_ten := _RANKINGS.get(name):
-            write_csv(top_ten(exported), output_dir, top_ten.__name__)
-        return name, count_rows(exported, "amount")
+            write_csv(top_ten(stored), output_dir, top_ten.__name__)
+        return name, count_rows(stored, "amount")
 
     sizes = stack_labelled("name", dict(concurrently(model.spark, export, views)))
     report = stack_labelled("stage", {"check": findings, "view": sizes})

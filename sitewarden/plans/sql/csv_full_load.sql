@@ -19,7 +19,7 @@ WITH layouts (table_name, kinds) AS (
                     THEN try_cast(raw AS BIGINT)::VARCHAR
                 WHEN kinds[nth] = 'n' AND regexp_full_match(raw, '[+-]?[0-9]+')
                     THEN try_cast(raw AS INTEGER)::VARCHAR
-                WHEN kinds[nth] = 'r' AND regexp_full_match(raw, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+                WHEN kinds[nth] = 'r' AND regexp_full_match(raw, '[+-]?(\d+\.?|\d*\.\d{1,3}0*)')
                     THEN try_cast(raw AS DECIMAL(4, 3))::VARCHAR
                 WHEN kinds[nth] = 'd' AND length(raw) = 10 AND try_cast(raw AS DATE)::VARCHAR = raw
                     THEN raw END AS parsed

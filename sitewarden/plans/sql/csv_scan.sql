@@ -12,7 +12,7 @@ SELECT try_cast(digits[1] AS BIGINT) AS session_id,
        CASE WHEN length(raw[4]) = 10 AND try_cast(raw[4] AS DATE)::VARCHAR = raw[4]
             THEN try_cast(raw[4] AS DATE) END AS session_date,
        try_cast(digits[5] AS INTEGER) AS attendee_count,
-       try_cast(regexp_extract(raw[6], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') AS DECIMAL(4, 3))
+       try_cast(regexp_extract(raw[6], '^[+-]?(\d+\.?|\d*\.\d{1,3}0*)$') AS DECIMAL(4, 3))
            AS pass_rate
 FROM records
 WHERE (session_id IS NOT NULL OR coalesce(raw[1], '') = '')

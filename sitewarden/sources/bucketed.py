@@ -1,31 +1,71 @@
-"""Tables stored by their join key, which does for Spark what an index does for a database."""
+"""Tables stored by their join key, which does for Spark what an index does for a database.
+
+The layout is recorded beside the data, so any session can use it without a shared catalog.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewarden.operators.salting import hot_values
+from sitewarden.sources.filesystem import qualified_path, read_text, write_text
 from sitewarden.sources.parquet import table_path
 
-# A bucket is lopsided if it has more rows than this, and this many times its even share.
-_SMALL_BUCKET_ROWS = 100_000
-_EVEN_SHARES = 2
+_LAYOUT_FILE = "_layout.json"
 
 
-def write_bucketed(rows: DataFrame, folder: str, name: str, key: str, buckets: int) -> DataFrame:
-    """Replace the table with the rows bucketed and sorted by `key`, and return the best scan of it.
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table's `rows`, which join and aggregate on `key` without a shuffle.
 
-    The catalog knows the layout under `<name>_by_<key>`. Joins and aggregations on the key that
-    go through that name need no shuffle, but read each bucket in one task. If a hot key has made
-    a bucket lopsided, the scan returned is therefore one of the plain files, which Spark splits.
+    One task reads each bucket, however large. Work that must not wait for a hot key takes the
+    same rows in two parts: the `ordinary` ones by bucket, and the `hot` ones in even splits. The
+    files are sorted by key, so each part skips most row groups of the other.
     """
-    spark, path, catalog_name = rows.sparkSession, table_path(folder, name), f"{name}_by_{key}"
+
+    key: str
+    rows: DataFrame
+    ordinary: DataFrame
+    hot: DataFrame
+
+
+def write_bucketed(
+    rows: DataFrame, folder: str, name: str, key: str, buckets: int
+) -> BucketedTable:
+    """Replace the table with the rows, bucketed and sorted by `key`, and open it."""
+    spark, path = rows.sparkSession, table_path(folder, name)
+    layout = {"columns": rows.schema.toDDL(), "key": key, "buckets": buckets}
+    hot_keys = [value for value in hot_values(rows.select(key)) if value is not None]
     # Rebalancing gives an ordinary bucket one writer and one file, and a large bucket several.
     writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(catalog_name, format="parquet", mode="overwrite", path=path)
+    writer.saveAsTable(_catalog_name(spark, path, layout), "parquet", "overwrite", path=path)
+    write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps({**layout, "hot_keys": hot_keys}))
+    return read_bucketed(spark, folder, name)
+
 
+def read_bucketed(spark: SparkSession, folder: str, name: str) -> BucketedTable:
+    """Open a table of `write_bucketed`, entering it in the session's catalog if need be."""
+    path = qualified_path(spark, table_path(folder, name))
+    layout = json.loads(read_text(spark, f"{path}/{_LAYOUT_FILE}"))
+    key, hot_keys = layout["key"], layout.pop("hot_keys")
+    entry, location = _catalog_name(spark, path, layout), json.dumps(path, ensure_ascii=False)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {entry} ({layout['columns']}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout['buckets']} BUCKETS "
+        f"LOCATION {location}"
+    )
+    spark.catalog.refreshTable(entry)
+    rows, is_hot = spark.table(entry), F.isnull(key) | F.col(key).isin(hot_keys)
     files = spark.read.schema(rows.schema).parquet(path)
-    sizes = files.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    is_lopsided = largest > max(_SMALL_BUCKET_ROWS, _EVEN_SHARES * total / buckets)
-    return files if is_lopsided else spark.table(catalog_name)
+    return BucketedTable(key, rows, ordinary=rows.where(~is_hot), hot=files.where(is_hot))
+
+
+def _catalog_name(spark: SparkSession, path: str, layout: dict) -> str:
+    """A name that no other folder has, nor the same folder under another layout."""
+    identity = json.dumps([qualified_path(spark, path), layout])
+    return f"bucketed_{hashlib.sha256(identity.encode()).hexdigest()[:32]}"

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitewarden.functions.csv_fields import format_value
-from sitewarden.operators.frames import named
-from sitewarden.schema import TABLES, Table
+from sitewarden.schema import Table
+from sitewarden.session import concurrently
 from sitewarden.sources.csv_records import parse_lines
+from sitewarden.sources.filesystem import file_size, list_names, rename, write_text
 from sitewarden.sources.parquet import DEFAULT_BATCH_BYTES, NEVER_TOO_OLD
 from sitewarden.sources.workspace import materialize
 
@@ -20,27 +21,35 @@ from sitewarden.sources.workspace import materialize
 _ROWS_PER_TASK = 2**33
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the export `name` in `folder` with the rows, and return them as they read back.
+def write_csv(rows: DataFrame, folder: str, name: str, *, header: bool = True) -> str:
+    """Replace the export `name` in `folder` with the rows, and return its path.
 
     Text is always quoted and null is a bare empty field, so null, empty and all-space text stay
-    apart. Every task writes a `part-*.txt` file with its own header. The first may hold nothing
-    else, which is what gives an empty table a header too.
+    apart. Every task writes a `part-*.csv` file with its own header. An empty table is one file
+    with just the header.
     """
-    path = f"{folder}/{name}"
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    heading = ",".join(rows.columns) + "\n" if header else ""
     fields = [format_value(rows[field.name], field.dataType) for field in rows.schema]
-    no_record = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("line"))
-    lines = no_record.union(rows.select(F.concat_ws(",", *fields)))
-    header = F.when(F.monotonically_increasing_id() % _ROWS_PER_TASK == 0, ",".join(rows.columns))
-    writer = lines.select(F.concat_ws("\n", header, "line")).write.mode("overwrite")
-    writer.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep="\n")
-    return read_csv(rows.sparkSession, path, rows.schema)
+    opening = F.when(F.monotonically_increasing_id() % _ROWS_PER_TASK == 0, heading)
+    writer = rows.select(F.concat_ws("", opening, F.concat_ws(",", *fields))).write
+    writer.mode("overwrite").option("maxRecordsPerFile", 0).text(path, "none", lineSep="\n")
+
+    # Spark's text writer cannot be given another extension.
+    def finish(part: str) -> None:
+        if file_size(spark, part) == 0:
+            write_text(spark, part, heading)
+        rename(spark, part, part.removesuffix(".txt") + ".csv")
+
+    parts = [f"{path}/{part}" for part in list_names(spark, path) if part.endswith(".txt")]
+    concurrently(spark, finish, parts)
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
     """Read trusted files by column position, failing at the first value that does not fit.
 
-    Quoted text may span lines, so a file is read by one task. Use `read_lines` and `parse_files`
+    Quoted text may span lines, so a file is read by one task. Use `csv_folders.read_export`
     for very large files, and for those that may be faulty.
     """
     # Spark turns any text that equals its null marker into null, so it gets one that cannot occur.
@@ -69,17 +78,23 @@ def stream_lines(
     return _with_origin(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    line = F.col("value")
-    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def line_origin() -> list[Column]:
+    """For a scan of text files: each line's `file_name`, `file_path` and `split_start`."""
     # Spark reports names as in a URI, where '+' is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
+    return [
         name.alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        without_cr.alias("line_text"),
-    )
+    ]
+
+
+def without_cr(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(*line_origin(), without_cr(F.col("value")).alias("line_text"))
 
 
 def parse_files(lines: DataFrame, table: Table, required: Sequence[str] = ()) -> DataFrame:
@@ -93,25 +108,8 @@ def parse_files(lines: DataFrame, table: Table, required: Sequence[str] = ()) ->
     return _with_line_numbers(parsed).where(is_data).drop("file_path")
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of an export's files in the shape of a `csv_lines` delivery, less the `line_id`.
-
-    A file belongs to the table that its name, or else its folder's, spells in any case and with
-    or without underscores and a part number: 'TrainingSessions.csv', 'sites_002.csv', 'sites/a'.
-    """
-    lines = read_lines(spark, folder)
-    steps = F.split(F.lower(F.regexp_replace("file_path", r"[_\d-]|\.[^/]*", "")), "/")
-    owners = [
-        F.when(F.try_element_at(steps, F.lit(step)) == table.name.replace("_", ""), table.name)
-        for step in (-1, -2)
-        for table in TABLES
-    ]
-    numbered = _with_line_numbers(lines, per_file={"table_name": F.coalesce(*owners)})
-    return numbered.select("file_name", "line_no", "table_name", "line_text")
-
-
-def _with_line_numbers(lines: DataFrame, per_file: Mapping[str, Column] | None = None) -> DataFrame:
-    """Add `line_no` to rows that are still in reading order, and any columns of `per_file`.
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add `line_no` to rows that are still in reading order.
 
     A large file is read in several splits. Only one summary row per split is shuffled, to work
     out how many lines come before it.
@@ -126,7 +124,7 @@ def _with_line_numbers(lines: DataFrame, per_file: Mapping[str, Column] | None =
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shift = (last_line_no - F.col("last_position")).alias("shift")
     return (
-        lines.join(materialize(splits.select("split", shift, *named(per_file or {}))), "split")
+        lines.join(materialize(splits.select("split", shift)), "split")
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .drop("split_start", "split", "position", "shift")
     )

@@ -2,14 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
-from sitewarden.functions.csv_fields import parse_value, split_record, unquote
+from sitewarden.functions.csv_fields import is_record, leading_fields, parse_value, unquote
 from sitewarden.operators.frames import one_row_each
-from sitewarden.schema import Field, Table
+from sitewarden.schema import TABLES, TABLES_BY_NAME, Field, Table
+
+
+def _slot(index: int, field: Field) -> str:
+    return f"{field.data_type.typeName()}_{index}" if index else "key"
+
+
+def _slots() -> dict[str, tuple[int, DataType, dict[str, str]]]:
+    """Each slot's position and type, and the column that it is in each table that has it."""
+    slots = {}
+    for table in TABLES:
+        for index, field in enumerate(table.fields):
+            *_, names = slots.setdefault(_slot(index, field), (index, field.data_type, {}))
+            names[table.name] = field.name
+    return dict(sorted(slots.items(), key=lambda slot: slot[1][0]))
+
+
+ORIGIN = ("line_no", "file_name", "table_name", "line_text")
+SLOTS = _slots()
 
 
 def data_lines(export: DataFrame, table: Table | None = None) -> DataFrame:
@@ -20,11 +39,15 @@ def data_lines(export: DataFrame, table: Table | None = None) -> DataFrame:
 
 def split_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Add `is_record`, and the fields of `line_text` as text under the table's column names."""
-    # Filters are not pushed through a generator, so they cannot repeat the split for each column.
-    fields = split_record(F.col("line_text"), len(table.fields))
-    split = lines.select("*", one_row_each({"_fields": fields}))
     texts = {name: unquote(F.get("_fields", index)) for index, name in enumerate(table.columns)}
-    return split.withColumns({"is_record": F.col("_fields").isNotNull(), **texts}).drop("_fields")
+    return _with_fields(lines, len(table.fields)).withColumns(texts).drop("_fields")
+
+
+def _with_fields(lines: DataFrame, width: Column | int) -> DataFrame:
+    # Filters are not pushed through a generator, so they cannot repeat the split for each column.
+    line = F.col("line_text")
+    split = lines.select("*", one_row_each({"_fields": leading_fields(line)}))
+    return split.withColumn("is_record", is_record(line, F.col("_fields"), width))
 
 
 def conform_types(texts: DataFrame, table: Table, *, use_defaults: bool = True) -> DataFrame:
@@ -60,14 +83,60 @@ def parse_lines(lines: DataFrame, table: Table, required: Sequence[str] = ()) ->
     texts = split_lines(lines, table)
     empty = [F.when(_is_empty(column), column) for column in required]
     texts = texts.withColumn("empty_columns", F.concat_ws(",", *empty))
-    bad_columns, empty_columns = F.col("bad_columns"), F.col("empty_columns")
-    fault = (
-        F.when(~F.col("is_record"), f"not a record of {len(table.fields)} fields")
+    fault = _fault(F.lit(len(table.fields)), F.col("bad_columns"), F.col("empty_columns"))
+    typed = conform_types(texts, table, use_defaults=False)
+    return typed.withColumn("fault", fault).drop("is_record", "bad_columns", "empty_columns")
+
+
+def parse_export(export: DataFrame) -> DataFrame:
+    """The data lines of all seven tables in one pass: their `ORIGIN`, `fault` and `SLOTS`.
+
+    A slot holds the values of one type at one position, whatever their table; `typed_columns`
+    gives them their names back. A line needs its key. If `export` has a column `places`, it tells
+    for each of the table's columns where in the line it stands.
+    """
+    table_name = F.col("table_name")
+
+    def by_table(values: Mapping[str, object]) -> Column:
+        return F.get(F.lit(list(values.values())), _place_in(list(values), table_name))
+
+    def text_at(index: int) -> Column:
+        place = F.get("places", index) if "places" in export.columns else index
+        return unquote(F.get("_fields", place))
+
+    width = by_table({table.name: len(table.fields) for table in TABLES})
+    lines = _with_fields(data_lines(export).where(table_name.isin(list(TABLES_BY_NAME))), width)
+    positions = range(max(len(table.fields) for table in TABLES))
+    unquoted = one_row_each({f"_{index}": text_at(index) for index in positions})
+    texts = lines.select(*ORIGIN, "is_record", unquoted)
+
+    values, misfits = {}, []
+    for slot, (index, data_type, names) in SLOTS.items():
+        text = F.when(table_name.isin(list(names)), F.col(f"_{index}"))
+        values[slot] = parse_value(text, data_type)
+        if not isinstance(data_type, StringType):
+            misfits.append(F.when((text != "") & F.isnull(slot), by_table(names)))
+    empty_key = F.when(_is_empty("_0"), by_table({table.name: table.key for table in TABLES}))
+    typed = texts.select("*", one_row_each(values))
+    fault = _fault(width, F.concat_ws(",", *misfits), empty_key)
+    return typed.select(*ORIGIN, fault.alias("fault"), *SLOTS)
+
+
+def typed_columns(table: Table) -> list[Column]:
+    """The table's columns, from the slots of `parse_export`."""
+    return [F.col(_slot(at, field)).alias(field.name) for at, field in enumerate(table.fields)]
+
+
+def _place_in(names: list[str], name: Column) -> Column:
+    return F.array_position(F.lit(names), name).cast("int") - 1
+
+
+def _fault(width: Column, bad_columns: Column, empty_columns: Column) -> Column:
+    return (
+        F.when(~F.col("is_record"), F.format_string("not a record of %d fields", width))
         .when(bad_columns != "", F.concat(F.lit("wrong type: "), bad_columns))
         .when(empty_columns != "", F.concat(F.lit("empty: "), empty_columns))
     )
-    typed = conform_types(texts, table, use_defaults=False)
-    return typed.withColumn("fault", fault).drop("is_record", "bad_columns", "empty_columns")
 
 
 def _is_empty(text: str) -> Column:

@@ -1,22 +1,28 @@
 """CSV in and out. The lines here, including the corrupted ones, are made up for the tests."""
 
 import csv
+import itertools
 import random
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from sitewarden import Model
 from sitewarden.functions.dates import REPORT_DATE
-from sitewarden.plans import queries
+from sitewarden.plans import csv_ingest, queries
 from sitewarden.reports.views import all_views
-from sitewarden.schema import TABLES
-from sitewarden.sources.csv_files import read_csv, read_export, write_csv
-from tests.support import rows_of, sql_rows
+from sitewarden.schema import CSV_LINES, SITES, TABLES
+from sitewarden.sources.csv_files import parse_files, read_csv, read_lines, write_csv
+from sitewarden.sources.csv_folders import read_export
+from sitewarden.sources.csv_records import parse_export
+from sitewarden.sources.parquet import read_table
+from tests.support import final_plan, rows_of, sql_rows
 
 
 def data_files(folder):
-    return sorted(Path(folder).glob("part-*"))
+    return sorted(Path(folder).glob("*.csv"))
 
 
 def export_lines(table, *texts):
@@ -32,7 +38,7 @@ def test_any_text_survives_the_round_trip(spark, out):
     texts = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3000)] + [None] * 50
     rows = [tuple(draw.choices(texts, k=3)) for _ in range(5000)]
     frame = spark.createDataFrame(rows, "first string, middle string, last string")
-    assert rows_of(write_csv(frame, out, "texts")) == rows_of(frame)
+    assert rows_of(read_csv(spark, write_csv(frame, out, "texts"), frame.schema)) == rows_of(frame)
 
 
 def test_written_form_quotes_text_and_leaves_null_bare(spark, out):
@@ -43,6 +49,11 @@ def test_written_form_quotes_text_and_leaves_null_bare(spark, out):
     assert "".join(text.partition("\n")[2] for text in contents) == '0,"a b","",,"""",2026-01-02\n'
 
 
+def test_an_empty_table_is_one_file_with_a_header(spark, out):
+    [file] = data_files(write_csv(spark.range(0), out, "nothing"))
+    assert file.read_text() == "id\n"
+
+
 def test_export_replaces_the_last_one_and_reads_back_unchanged(spark, sample, awkward, out):
     queries.csv_export(spark, sample, out)
     queries.csv_export(spark, awkward, out)
@@ -82,13 +93,13 @@ def test_full_load_accounts_for_every_line(spark, tables, awkward, out):
         (1, 7, "Drill", date(2025, 1, 2), 5, Decimal("0.9")),
         (2, None, "", None, None, None),
     ]
-    quarantine = rows_of(spark.read.parquet(f"{out}/quarantine/training_sessions.parquet"))
+    quarantine = rows_of(spark.read.parquet(f"{out}/quarantine.parquet").drop("table_name"))
     assert [row[:3] for row in quarantine] == [
         ("export.csv", line["line_no"], line["line_text"]) for line in lines[4:9]
     ]
     assert [row[3:] for row in quarantine] == [
-        ("conflict", "another record has this session_id"),
-        ("conflict", "another record has this session_id"),
+        ("conflict", "another record has this key"),
+        ("conflict", "another record has this key"),
         ("malformed", "wrong type: session_date,pass_rate"),
         ("malformed", "empty: session_id"),
         ("malformed", "not a record of 6 fields"),
@@ -120,21 +131,80 @@ def test_equipment_files_lose_only_their_first_line(spark, tmp_path, out):
     ]
 
 
-def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
-    sizes = {"Sites.csv": 3000, "sites_2.csv": 5, "TrainingSessions.csv": 5, "vw_Sites.csv": 5}
-    for name, size in sizes.items():
-        (tmp_path / name).write_text("".join(f"{number + 1}\n" for number in range(size)))
-    lines = read_export(spark, str(tmp_path))
-    assert lines.where("line_no != int(line_text)").isEmpty()
-    counts = rows_of(lines.groupBy("table_name").count())
-    assert counts == [(None, 5), ("sites", 3005), ("training_sessions", 5)]
+def test_a_rate_that_would_lose_digits_does_not_load(spark, tables, out):
+    rates = [(1, "0.9001"), (1, "0.9004"), (2, "0.90000"), (3, ".0000001")]
+    lines = export_lines("training_sessions", *[f"{key},7,Drill,,5,{rate}" for key, rate in rates])
+    report = queries.csv_full_load(spark, tables(csv_lines=lines), out)
+    assert rows_of(report.where("data_lines > 0")) == [("training_sessions", 4, 3, 0, 0, 1)]
+
+
+@pytest.mark.parametrize("job", [csv_ingest.load_export, csv_ingest.refresh_dashboard])
+def test_an_export_is_scanned_and_split_only_once(spark, awkward, out, job):
+    scanned = spark.sparkContext.accumulator(0)
 
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
 
-def test_an_export_loads_back_into_the_same_tables(spark, tables, tmp_path, out):
-    rows = {table.name: [{}, {}] for table in TABLES} | {"customers": [{"customer_name": '"a", b'}]}
-    folder, export = tables(**rows), str(tmp_path / "export")
-    queries.csv_export(spark, folder, export)
+    export = read_table(spark, awkward, CSV_LINES)
+    job(export.mapInArrow(counted, export.schema), out).collect()
+    assert scanned.value == export.count()
+    assert final_plan(parse_export(export)).count("regexp_extract_all") == 1
+
+
+@pytest.fixture
+def small_splits(configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+
+
+def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, small_splits):
+    sizes = {"Sites.csv": 3000, "sites_2.csv": 5, "vw_Sites.csv": 5}
+    for name, size in sizes.items():
+        lines = [",".join(SITES.columns), *map(str, range(2, size + 1))]
+        (tmp_path / name).write_text("\n".join(lines))
+    records = read_export(spark, str(tmp_path)).records
+    assert rows_of(records.groupBy("table_name").count()) == [("sites", 3005)]
+    for lines in (records, parse_files(read_lines(spark, str(tmp_path)), SITES)):
+        assert lines.where("line_no != try_cast(line_text AS int)").isEmpty()
+
+
+def test_quoted_line_breaks_survive_the_splits_of_a_large_file(spark, tmp_path, small_splits):
+    draw, pieces = random.Random(5), ['"', ",", "\n", "\n", "\r\n", "a", '",', "1,2,"]
+    names = ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(1000)]
+    names[500] = "long\n" * 2000
+    records = ['1,1,"{0}","{0}"'.format(name.replace('"', '""')) for name in names]
+    records.insert(0, ",".join(SITES.columns))
+    (tmp_path / "sites.csv").write_bytes("".join(f"{record}\r\n" for record in records).encode())
+    first_lines = itertools.accumulate((record.count("\n") + 1 for record in records), initial=1)
+    found = rows_of(read_export(spark, str(tmp_path)).records, "line_no", "line_text")
+    assert found == list(zip(first_lines, records, strict=False))
+
+
+def test_columns_are_found_by_header_and_a_stray_quote_stays_local(spark, tmp_path, out):
+    files = {
+        "Sites.csv": '\N{BOM}Province,"SITE_NAME",CustomerID,SiteID\nA,x"y,7,1\nB,"two\nlines",8,2',
+        "sites_2.csv": "3,9,headless,C\n4,9,headless,C\n",
+        "sites_3.csv": "site_id,site_id,site_name,province\n5,9,twice,C\n",
+        "sites_4.csv": "site_id,customer_id,site_name,province,more\n6,9,wide,C,x\n",
+        "readme.csv": "Hello\n",
+    }
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, text in files.items():
+        (inbox / name).write_bytes(text.encode())
+    queries.load_csv_folder(spark, str(inbox), out)
+    assert rows_of(Model.read(spark, out).sites) == [(2, 8, "two\nlines", "B")]
+    quarantine = spark.read.parquet(f"{out}/quarantine.parquet")
+    assert rows_of(quarantine, "line_no", "line_text") == [(2, 'A,x"y,7,1')]
+    refused = rows_of(spark.read.parquet(f"{out}/refused_files.parquet"))
+    assert [Path(path).name for path, _ in refused] == sorted(files.keys() - {"Sites.csv"})
+
+
+def test_an_export_loads_back_into_the_same_tables(spark, awkward, tmp_path, out):
+    export = str(tmp_path / "export")
+    queries.csv_export(spark, awkward, export)
     queries.load_csv_folder(spark, export, out)
+    assert sql_rows(awkward, "FROM inspections WHERE contains(notes, chr(10))")
     for table in TABLES:
-        assert sql_rows(out, f"FROM {table.name}") == sql_rows(folder, f"FROM {table.name}")
+        assert sql_rows(out, f"FROM {table.name}") == sql_rows(awkward, f"FROM {table.name}")

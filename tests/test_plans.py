@@ -7,6 +7,7 @@ from sitewarden.plans import publishing, queries
 from sitewarden.reports import queries as reports
 from sitewarden.schema import EQUIPMENT, TABLES
 from sitewarden.sources.csv_files import read_csv
+from sitewarden.sources.releases import ReleaseRejected, published_folder
 from tests.support import rows_of, sql_rows
 
 
@@ -47,7 +48,7 @@ def test_a_stopped_reporting_run_has_its_checks_and_is_completed(spark, awkward,
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr("sitewarden.sources.csv_files.read_csv", stop)
+        patch.setattr("sitewarden.plans.reporting.write_csv", stop)
         queries.validate_and_report(spark, awkward, out)
     assert spark.read.parquet(f"{out}/checks.parquet").count() == 5
 
@@ -60,7 +61,7 @@ def test_a_stopped_reporting_run_has_its_checks_and_is_completed(spark, awkward,
 
 def test_a_release_splits_the_input_and_is_itself_clean(spark, awkward, out):
     queries.validated_publish(spark, awkward, out)
-    folder = publishing.published_folder(spark, out)
+    folder = published_folder(spark, out)
     for table in TABLES:
         held = spark.read.parquet(f"{folder}/../quarantine/{table.name}.parquet")
         assert held.where("reason IS NULL").isEmpty()
@@ -74,7 +75,7 @@ def test_a_stopped_or_faulty_release_does_not_replace_the_current_one(
     spark, tables, out, stop_before_commit, monkeypatch
 ):
     with pytest.raises(FileNotFoundError):
-        publishing.published_folder(spark, out)
+        published_folder(spark, out)
     queries.validated_publish(spark, tables(customers=[{}]), out)
     later = tables(customers=[{}, {}, {"customer_name": " "}])
 
@@ -86,6 +87,97 @@ def test_a_stopped_or_faulty_release_does_not_replace_the_current_one(
         return model[table].selectExpr("*", "string(NULL) AS reason")
 
     monkeypatch.setattr(publishing, "_with_own_fault", overlook_faults)
-    with pytest.raises(publishing.ReleaseRejected, match="Customers Missing Name"):
+    with pytest.raises(ReleaseRejected, match="Customers Missing Name"):
         queries.validated_publish(spark, later, out)
-    assert Model.read(spark, publishing.published_folder(spark, out)).customers.count() == 1
+    assert Model.read(spark, published_folder(spark, out)).customers.count() == 1
+
+
+def test_the_close_gives_each_report_a_row_or_a_reason(spark, tables, out):
+    june = {"inspection_date": date(2026, 6, 30), "deficiencies_found": None}
+    folder = tables(
+        technicians=[{}],
+        equipment=[{}, {}],
+        inspections=[{"inspection_id": 40}],
+        equipment_updates=[
+            {"equipment_id": 2, "change_type": "delete"},
+            {"equipment_id": 3, "install_date": None},
+        ],
+        inspection_uploads=[
+            june,
+            june,
+            {},
+            {"equipment_id": 2},
+            {"technician_id": 2},
+            {"result": None},
+            {"inspection_date": date(2026, 7, 1)},
+            june | {"upload_id": 1},
+        ],
+    )
+    assert rows_of(queries.month_end_close(spark, folder, out)) == [(None, None, 2, 0, 1, 0)]
+    closed = published_folder(spark, out)
+    held = spark.read.parquet(f"{closed}/../quarantine/inspection_uploads.parquet")
+    assert [reason for _, reason in rows_of(held, "upload_id", "reason")] == [
+        "saved_twice",
+        "already_stored",
+        "unknown_equipment",
+        "unknown_technician",
+        "missing_field",
+        "future_date",
+    ]
+    found = sql_rows(closed, "SELECT inspection_id, deficiencies_found FROM inspections")
+    assert found == [(40, 0), (41, 0)]
+    schedules = sql_rows(closed, "SELECT equipment_id, next_due_date, status FROM equipment")
+    assert schedules == [(1, date(2027, 6, 30), "Compliant"), (3, None, None)]
+
+
+def test_a_stopped_close_shows_nothing_and_a_second_one_changes_nothing(
+    spark, awkward, out, stop_before_commit
+):
+    queries.month_end_close(spark, awkward, out)
+    closed = published_folder(spark, out)
+    assert spark.read.parquet(f"{closed}/checks.parquet").count() == 5
+    stored_view = spark.read.parquet(f"{closed}/vw_overdue_equipment.parquet")
+    assert rows_of(stored_view) == rows_of(reports.overdue_equipment(spark, closed))
+
+    stop_before_commit("out")
+    with pytest.raises(RuntimeError, match="stopped"):
+        queries.month_end_close(spark, closed, out, date(2030, 1, 1), deliveries_dir=awkward)
+    assert published_folder(spark, out) == closed
+    queries.month_end_close(spark, closed, out, deliveries_dir=awkward)
+    for everything in (f"FROM {table.name}" for table in TABLES):
+        assert sql_rows(published_folder(spark, out), everything) == sql_rows(closed, everything)
+
+
+def test_a_branch_is_rekeyed_and_a_refusal_reaches_all_that_lies_below(spark, tables, out):
+    # The export is made up. Site 2 names a customer that only the stored tables have.
+    export = [
+        ("technicians", "5,T,North,Level 1,2020-01-01"),
+        ("customers", '9,"",Shops,North,Annual'),
+        ("customers", "8,,Shops,North,Annual"),
+        ("sites", "7,9,Good,Coast"),
+        ("sites", "2,1,Stray,Coast"),
+        ("equipment", "4,7,Hose,2020-01-01,,2021-01-01,Overdue"),
+        ("equipment", "3,2,Hose,2020-01-01,,2021-01-01,Overdue"),
+        ("inspections", "1,4,5,2025-01-01,Pass,,"),
+        ("inspections", "2,3,5,2025-01-01,Pass,,"),
+    ]
+    lines = [{"table_name": table, "line_text": text} for table, text in export]
+    folder = tables(customers=[{}], equipment=[{"equipment_id": 30}], csv_lines=lines)
+    for _ in range(2):
+        assert rows_of(queries.branch_consolidation(spark, folder, out)) == [
+            ("customers", 9, 2, None, None),
+            ("equipment", 4, 31, 1, None),
+            ("inspections", 1, 1, 31, 1),
+            ("sites", 7, 1, 2, None),
+            ("technicians", 5, 1, None, None),
+        ]
+    combined = published_folder(spark, out)
+    assert sql_rows(combined, "FROM inspections") == [(1, 31, 1, date(2025, 1, 1), "Pass", 0, None)]
+    assert sql_rows(combined, "SELECT customer_name FROM customers") == [("",), ("Customer",)]
+    held = spark.read.parquet(f"{combined}/../quarantine/csv_lines.parquet")
+    assert rows_of(held, "table_name", "fault") == [
+        ("customers", "empty: customer_name"),
+        ("equipment", "no accepted record: site_id"),
+        ("inspections", "no accepted record: equipment_id"),
+        ("sites", "no accepted record: customer_id"),
+    ]

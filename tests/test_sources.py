@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewarden.plans import queries
-from sitewarden.schema import TABLES
+from sitewarden.plans.loading import open_arranged
+from sitewarden.schema import EQUIPMENT, SITES, TABLES
 from sitewarden.sources import versioned, workspace
 from sitewarden.sources.bucketed import write_bucketed
+from sitewarden.sources.filesystem import list_names
 from sitewarden.sources.jdbc import read_jdbc
 from sitewarden.sources.parquet import read_table
 from sitewarden.sources.versioned import AppendTable, KeyedTable
@@ -37,7 +39,7 @@ def test_upserts_replace_add_and_delete_across_snapshots(spark, keyed, out, monk
     for rows, expected in steps:
         keyed.upsert(values(spark, rows))
         assert rows_of(keyed.read()) == list(expected.items())
-    assert [version.number for version in versioned.versions(spark, f"{out}/snapshots")] == [0, 3]
+    assert [own.number for own in versioned.newest_first(spark, f"{out}/snapshots")] == [3, 0]
     assert dict(rows_of(keyed.read(before=3))) == steps[1][1]
 
 
@@ -61,6 +63,33 @@ def test_a_version_is_written_only_once(spark, out):
         table.append(spark.range(1), version=4)
 
 
+def test_after_many_appends_few_folders_are_read_and_listed(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "_PARTS_PER_MERGE", 4)
+    monkeypatch.setattr(versioned, "_MARKERS_PER_SHELF", 10)
+    table = AppendTable(spark, out, "id long")
+    for number in range(51):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    for before in (None, 1, 17, 48):
+        assert rows_of(table.read(before)) == [(number,) for number in range(before or 51)]
+    assert len({os.path.dirname(file) for file in table.read().inputFiles()}) == 6
+
+    listed = []
+    monkeypatch.setattr(versioned, "list_names", lambda *at: listed.append(at) or list_names(*at))
+    assert (versioned.next_version(spark, out), len(listed)) == (51, 2)
+
+
+def test_a_stop_before_a_merge_loses_nothing(spark, out, monkeypatch, stop_before_commit):
+    monkeypatch.setattr(versioned, "_PARTS_PER_MERGE", 2)
+    table = AppendTable(spark, out, "id long")
+    table.append(spark.range(1), version=1)
+    stop_before_commit("merged")
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.append(spark.range(2), version=2)
+    for version, rows in [(2, 3), (3, 5), (4, 7)]:
+        table.append(spark.range(2), version)
+        assert table.read().count() == rows
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     with workspace.scratch_scope(spark):
         file = workspace.materialize(spark.range(1)).inputFiles()[0].removeprefix("file://")
@@ -81,19 +110,32 @@ def test_a_job_refuses_to_overwrite_its_input(spark, tables):
         queries.model_rebuild(spark, folder, f"file:{folder}/")
 
 
-def test_bucketed_tables_join_without_a_shuffle(spark, out, configure):
+def test_a_session_with_an_empty_catalog_joins_bucketed_folders_without_a_shuffle(
+    spark, sample, awkward, tmp_path, configure
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = spark.range(1000).selectExpr("id", "nullif(id % 100, 0) AS site_id")
-    left, right = (write_bucketed(rows, out, name, "site_id", 4) for name in ("left", "right"))
-    assert rows_of(left) == rows_of(rows)
-    assert len(left.inputFiles()) == 4
-    assert "Exchange" not in final_plan(left.join(right, "site_id"))
-
-
-def test_a_lopsided_bucket_is_not_read_by_one_task(spark, out):
-    rows = spark.range(400_000).selectExpr("id", "if(id % 3 = 0, 1, id) AS site_id")
-    counts = write_bucketed(rows, out, "hot", "site_id", 8).groupBy("site_id").count()
-    assert "Exchange hashpartitioning(site_id" in final_plan(counts.where("count > 1"))
+    folders = {sample: str(tmp_path / "one's copy"), awkward: str(tmp_path / "other")}
+    for data_dir, folder in folders.items():
+        queries.bucketed_load(spark, data_dir, folder, buckets=4)
+    for entry in spark.sql("SHOW TABLES LIKE 'bucketed*'").collect():
+        spark.sql(f"DROP TABLE {entry.tableName}")
+
+    opened = {data_dir: open_arranged(spark, folder) for data_dir, folder in folders.items()}
+    for data_dir, arranged in opened.items():
+        sites, equipment = arranged[SITES].rows, arranged[EQUIPMENT].rows
+        assert rows_of(equipment) == rows_of(read_table(spark, data_dir, EQUIPMENT))
+        assert len(equipment.inputFiles()) == 4
+        assert "Exchange" not in final_plan(sites.join(equipment, "site_id"))
+
+
+def test_a_hot_key_of_a_bucketed_table_is_read_in_even_splits(spark, out):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 1, nullif(id, 2)) AS site_id")
+    table = write_bucketed(rows, out, "lopsided", "site_id", 8)
+    ordinary, hot = (part.groupBy("site_id").count() for part in (table.ordinary, table.hot))
+    assert rows_of(hot) == [(None, 1), (1, 20_001)]
+    assert rows_of(ordinary.groupBy("count").sum("count")) == [(1, 39_998)]
+    assert "Exchange" not in final_plan(ordinary)
+    assert "Bucketed: true" not in final_plan(hot)
 
 
 @pytest.fixture
@@ -113,6 +155,14 @@ def test_database_tables_read_back_unchanged(spark, awkward, database, table):
     assert rows_of(read_back) == rows_of(rows)
 
 
+def test_a_database_table_may_have_another_name_and_need_settings(spark, awkward, database):
+    rows = read_table(spark, awkward, SITES)
+    rows.write.jdbc(database, "dbo.Locations")
+    for source, settings in [("dbo.Locations", []), ("Locations", ["user=dbo"])]:
+        read_back = queries.read_database_table(spark, database, "sites", source, settings)
+        assert rows_of(read_back) == rows_of(rows)
+
+
 def test_uneven_keys_are_read_in_bounded_ranges(spark, tables, database):
     table = TABLES[2]
     keys = [None, -(2**63), *range(100), 2**63 - 1]
