@@ -77,7 +77,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     vectors are all orthogonal to some non-zero one. Masks are signed, as Spark's integers are.
     """
     free = [bit for bit in range(_BITS) if not fixed >> bit & 1]
-    vectors = range(1, 2 ** (radius + 1))
+    # With the unit vectors first, every mask keeps a further bit while over `radius` are free.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     masks = set()
     for vector in vectors:
         is_odd = [(vector & own).bit_count() % 2 for own in vectors]
@@ -96,10 +97,10 @@ def close_fingerprints(
     bits in which its members can still differ, which loses no pair. Each level fixes about half
     of the bits that are left, so there are only a few.
     """
-    # No mask fixes a further bit for certain once this few are left, so such buckets must fit.
-    bucket_size = max(bucket_size, 2 ** min(2**radius - 1, _BITS - 2))
-    members, parents, links = fingerprints.select("fingerprint", F.lit(0).alias("mask")), {0}, []
-    while True:
+    # A bucket with only `radius` bits left cannot be split, and has at most this many members.
+    bucket_size = max(bucket_size, 2**radius)
+    members, parents, links = fingerprints.select("fingerprint", F.lit(0).alias("mask")), [0], []
+    while parents:
         families = {parent: covering_masks(radius, parent) for parent in parents}
         family = F.map_from_arrays(_longs(families), F.array(*map(_longs, families.values())))
         members = members.withColumn("mask", F.explode(family[F.col("mask")])).withColumn(
@@ -114,10 +115,9 @@ def close_fingerprints(
                 lambda batches: _close_pairs(batches, radius), "node long, neighbour long"
             )
         )
-        if crowded.isEmpty():
-            return stack(links)
-        members = materialize(members.join(crowded, keys, "left_semi").drop("bucket"))
-        parents = {mask for masks in families.values() for mask in masks}
+        if parents := crowded.agg(F.collect_set("mask")).first()[0]:
+            members = materialize(members.join(crowded, keys, "left_semi").drop("bucket"))
+    return stack(links)
 
 
 def _identity() -> Column:
