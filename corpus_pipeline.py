@@ -8,7 +8,6 @@ the folder of the corpus tables. All but the last return the columns that they w
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitewarden.llm.packing import pack_documents, piece_index
 from sitewarden.llm.pii import learn_personal_data
@@ -31,8 +30,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with placeholders for its personal data and `n_chars` to match."""
-    redacted = docs.withColumn("text", learn_personal_data(docs).redact("text"))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return learn_personal_data(docs).redact_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

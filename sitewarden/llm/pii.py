@@ -80,6 +80,16 @@ class PersonalDataModel:
             lambda spans: F.when(F.size(spans) > 0, _replaced(text, spans)).otherwise(text),
         )
 
+    def redact_documents(self, documents: DataFrame) -> DataFrame:
+        """The rows with their `text` redacted. Where it changes, so does any `n_chars`."""
+        rows = documents.select(F.struct("*").alias("row"), self.redact("text").alias("text"))
+        row = F.col("row").withField("text", F.col("text"))
+        if "n_chars" in documents.columns:
+            size = F.length("text").cast(documents.schema["n_chars"].dataType)
+            row = row.withField("n_chars", size)
+        chosen = F.when(F.col("text") != F.col("row.text"), row).otherwise(F.col("row"))
+        return rows.select(F.inline(F.array(chosen)))
+
 
 def learn_personal_data(documents: DataFrame) -> PersonalDataModel:
     """Fit the model to all candidates in the `text` column. No labels are needed.

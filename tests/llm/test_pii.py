@@ -9,6 +9,7 @@ import pytest
 
 from sitewarden.llm import queries
 from sitewarden.llm.pii import learn_personal_data
+from sitewarden.llm.pii_rules import FINDERS
 from sitewarden.llm.weak_supervision import estimate_reliabilities, soft_labels
 from tests.llm.corpus import stored, values_of
 from tests.support import final_plan, rows_of
@@ -108,8 +109,15 @@ def test_labelers_add_what_the_rules_miss_and_leave_the_rest(documents):
 
 
 def test_a_model_learned_from_nothing_still_applies_to_odd_rows(odd_documents):
-    redacted = learn_personal_data(odd_documents.limit(0)).redact("text")
-    assert rows_of(odd_documents.withColumn("text", redacted)) == rows_of(odd_documents)
+    redacted = learn_personal_data(odd_documents.limit(0)).redact_documents(odd_documents)
+    assert rows_of(redacted) == rows_of(odd_documents)
+
+
+def test_a_length_follows_only_a_changed_text_which_is_searched_once(spark, model, out):
+    spark.sql("FROM VALUES ('a@b.c', 5L), ('clean', 99L) AS t(text, n_chars)").write.parquet(out)
+    redacted = model.redact_documents(spark.read.parquet(out))
+    assert rows_of(redacted) == [("[EMAIL]", 7), ("clean", 99)]
+    assert final_plan(redacted).count("regexp_extract_all") == len(FINDERS)
 
 
 def test_reliabilities_are_recovered_without_labels_and_beat_a_majority():
