@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.operators.groups import join_groups
 from sitewarden.session import shuffle_partitions
+from sitewarden.sources.filesystem import input_files_hash
 
 _LANE = "_lane"
 
@@ -37,7 +38,7 @@ def hot_values(column: DataFrame) -> dict[Hashable, float]:
     There are at most four for each shuffle partition. The same files are probed only once.
     """
     spark = column.sparkSession
-    source = spark, column.semanticHash(), hash(tuple(column.inputFiles()))
+    source = spark, column.semanticHash(), input_files_hash(column)
     return _probe(_Probe(column, source, shuffle_partitions(spark), _PROBED_SHARE))
 
 

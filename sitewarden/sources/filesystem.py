@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -59,6 +59,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def input_files_hash(frame: DataFrame) -> int:
+    """A hash of the names of the files that a frame reads, without fetching them one by one."""
+    return getattr(frame.sparkSession._jvm, "java.util.Arrays").hashCode(frame._jdf.inputFiles())
+
+
 def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same place."""
     return qualified_path(spark, first) == qualified_path(spark, second)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +9,11 @@ from pyspark.sql import functions as F
 
 from sitewarden.sources.versioned import latest_version, new_version
 
+_FILE_STAMP = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
 
 class KeyIndex:
-    """The distinct rows of `keys`, in the order of the whole number `slot`.
+    """The distinct rows of `keys`, which are read from files, ordered by the whole number `slot`.
 
     Each folder holds `slots_per_folder` neighbouring slots. A lookup opens only the folders of its
     slots, and Parquet's statistics then lead it to their pages. The index is kept under `path`
@@ -22,8 +23,8 @@ class KeyIndex:
     def __init__(self, keys: DataFrame, slot: Column, slots_per_folder: int, path: str):
         self.columns, self.slot, self._per_folder = keys.columns, slot, slots_per_folder
         spark = keys.sparkSession
-        files = hashlib.sha256("\n".join(sorted(keys.inputFiles())).encode())
-        path = f"{path}/{files.hexdigest()[:32]}"
+        stamps = keys.select(F.xxhash64(*_FILE_STAMP).alias("stamp")).distinct()
+        path = f"{path}/files_{stamps.agg(F.hex(F.bit_xor('stamp'))).first()[0]}"
         place = {"folder": F.floor(slot / slots_per_folder), "slot": slot}
         entries = keys.dropna().distinct().withColumns(place)
         if latest_version(spark, path) is None:
