@@ -103,9 +103,11 @@ def close_fingerprints(
     while parents:
         families = {parent: covering_masks(radius, parent) for parent in parents}
         family = F.map_from_arrays(_longs(families), F.array(*map(_longs, families.values())))
-        members = members.withColumn("mask", F.explode(family[F.col("mask")])).withColumn(
-            "bucket", F.col("fingerprint").bitwiseAND(F.col("mask"))
-        )
+        members = members.withColumn("mask", F.explode(family[F.col("mask")]))
+        if len(parents) > 1:
+            # Two families can share a mask, under which a fingerprint must count only once.
+            members = members.distinct()
+        members = members.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
         keys = ["mask", "bucket"]
         crowded = materialize(members.groupBy(keys).count().where(F.col("count") > bucket_size))
         buckets = members.join(crowded, keys, "left_anti").groupBy(keys)
