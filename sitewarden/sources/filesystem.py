@@ -61,7 +61,8 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 def input_files_hash(frame: DataFrame) -> int:
     """A hash of the names of the files that a frame reads, without fetching them one by one."""
-    return getattr(frame.sparkSession._jvm, "java.util.Arrays").hashCode(frame._jdf.inputFiles())
+    arrays = getattr(frame.sparkSession._jvm, "org.apache.commons.lang3.ArrayUtils")
+    return arrays.hashCode(frame._jdf.inputFiles())
 
 
 def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
