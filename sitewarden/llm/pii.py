@@ -94,7 +94,7 @@ class PersonalDataModel:
 def learn_personal_data(documents: DataFrame) -> PersonalDataModel:
     """Fit the model to all candidates in the `text` column. No labels are needed.
 
-    The driver receives one count for each combination of a finder's tests that occurs, so at most
+    One count is collected for each combination of a finder's tests that occurs, which is at most
     a few thousand. Every row counts, repeated or not. Where a finder has no candidates, as in an
     empty table, its labelers keep the trust that they start with.
     """

@@ -81,7 +81,7 @@ def train_toxicity(
 
     At most `max_examples` labelled ids are used, chosen by hash, each with its whole text. Spark
     counts all their terms and keeps the `max_terms` that lean most clearly towards toxic texts.
-    Only the counts of these come to the driver, where the weights are fitted. Terms never get a
+    Only the counts of these are collected, and the weights fitted to them. Terms never get a
     negative weight, so abuse cannot be offset by polite words around it.
 
     Null ids and labels are left out, and an id with both labels is toxic. Repeated rows, copies
