@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.llm import chat, fingerprints, licenses, neighbours, packing, simhash, warc
-from sitewarden.llm.expressions import or_empty
 from sitewarden.llm.pii import learn_personal_data
 from sitewarden.llm.sentence_pieces import SentencePieces
 from sitewarden.llm.tables import (
@@ -43,12 +42,9 @@ def encode_documents(
     """Give each document its SentencePiece ids, and tell whether they decode to its text."""
     pieces = SentencePieces(spark, tokenizer_file(SENTENCE_PIECE_FILE, tokenizer_dir))
     documents = read_corpus_table(spark, data_dir, "documents")
-    return documents.select("doc_id", "text", pieces.encode("text").alias("ids")).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (pieces.decode("ids") == or_empty("text")).alias("round_trips"),
-    )
+    encoded = documents.select("doc_id", pieces.encode_verified("text").alias("encoded"))
+    n_tokens = F.size("encoded.ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "encoded.ids", n_tokens, "encoded.round_trips")
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:

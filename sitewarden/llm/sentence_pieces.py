@@ -64,6 +64,24 @@ class SentencePieces:
 
         return piece_text(ids)
 
+    def encode_verified(self, text: Column | str) -> Column:
+        """A text's `ids`, and as `round_trips` whether decoding them gives the text back.
+
+        Composed from `encode` and `decode`, this would make Spark encode every text twice.
+        """
+        encoder, decoder = self._encoder, self._decoder
+
+        def verified(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            decoded = pa.array(decoder.value.decode(ids.values, ids.offsets.to_numpy()), texts.type)
+            return pc.make_struct(ids, pc.equal(decoded, texts), field_names=["ids", "round_trips"])
+
+        @F.arrow_udf("ids array<int>, round_trips boolean")
+        def verified_ids(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([verified(some) for some in text_slices(texts)])
+
+        return verified_ids(text)
+
 
 class _Encoder:
     def __init__(self, model: PieceModel, content: bytes):
