@@ -29,7 +29,8 @@ MAX_TERMS = 1_000
 THRESHOLD = 0.5
 
 _TYPICAL_WORDS = 250
-_EVIDENCE_BY_LUCK = 12.0
+# About so many new terms come with each toxic text, and any of them may lean its way by luck.
+_TERMS_PER_TEXT = 200
 _PRIOR_VARIANCE = 9.0
 _SWEEPS, _SETTLED = 200, 1e-3
 _SCREENING_BYTES = 2**20
@@ -148,7 +149,8 @@ def _toxic_leaning_terms(examples: DataFrame, most: int) -> list[Row]:
                 is_toxic = is_toxic[len(texts) :]
 
     counts = examples.mapInArrow(uses_per_term, "term string, toxic long, total long")
-    share = examples.agg((F.count_if("is_toxic") + 0.5) / (F.count("*") + 1)).first()[0]
+    toxic_texts, texts = examples.agg(F.count_if("is_toxic") + 0.5, F.count("*") + 1).first()
+    share, by_luck = toxic_texts / texts, float(np.log(_TERMS_PER_TEXT * toxic_texts))
     toxic, total = F.sum("toxic"), F.sum("total")
 
     def surprise(seen: Column, expected: Column) -> Column:
@@ -156,7 +158,7 @@ def _toxic_leaning_terms(examples: DataFrame, most: int) -> list[Row]:
 
     evidence = surprise(toxic, total * share) + surprise(total - toxic, total * (1 - share))
     lift = F.log((toxic / share + 1) / ((total - toxic) / (1 - share) + 1))
-    terms = counts.groupBy("term").agg(evidence.alias("evidence"), lift.alias("lift"))
+    terms = counts.groupBy("term").agg((evidence - by_luck).alias("evidence"), lift.alias("lift"))
     order = [F.desc("evidence"), F.length(F.replace("term", F.lit("*"))).desc(), "term"]
     return terms.where("lift > 0").orderBy(order).limit(most).collect()
 
@@ -173,7 +175,7 @@ def _priors(ranked: Sequence[Row]) -> dict[str, tuple[float, float]]:
     for term, evidence, lift in ranked:
         stems = {f"{term[:length]}*" for length in range(len(term))}
         if term not in outdone:
-            is_real = sigmoid(evidence - _EVIDENCE_BY_LUCK)
+            is_real = sigmoid(evidence)
             mean = is_real * lift / np.log(2) if stems.isdisjoint(priors) else 0
             priors[term] = mean, is_real * _PRIOR_VARIANCE
         outdone |= stems
@@ -238,14 +240,15 @@ def _fit(
     features.append((everyone, _length_feature(found.words_per_text)))
     # Without evidence the intercept stays on the side of keeping a text.
     prior, variances = np.array([*priors, (-3, _PRIOR_VARIANCE), (0, _PRIOR_VARIANCE)]).T
-    curvature = 2 * np.pad(penalty, (0, 2)) + np.diag(1 / variances)
+    stiffness = 2 * np.pad(penalty, (0, 2))
     weights, logits = prior.copy(), np.full(len(is_toxic), prior[size])
     for _ in range(_SWEEPS):
         before = weights.copy()
         for at, (rows, values) in enumerate(features):
             estimates = sigmoid(logits[rows])
-            slope = (estimates - is_toxic[rows]) @ values + curvature[at] @ (weights - prior)
-            bend = (estimates * (1 - estimates)) @ values**2 + curvature[at, at]
+            pull = stiffness[at] @ weights + (weights[at] - prior[at]) / variances[at]
+            slope = (estimates - is_toxic[rows]) @ values + pull
+            bend = (estimates * (1 - estimates)) @ values**2 + stiffness[at, at] + 1 / variances[at]
             step = max(-slope / bend, -weights[at]) if at < size else -slope / bend
             step = min(max(step, -0.5), 0.5)
             weights[at] += step

@@ -64,7 +64,7 @@ def test_stored_groups_equal_a_comparison_of_all_pairs(spark, sample, out, many_
     texts = stored(sample, "documents", "doc_id", "text")
     texts += [(-1000 * n - doc_id, text + " more" * n) for doc_id, text in texts for n in (1, 2)]
     spark.createDataFrame(texts, ["doc_id", "text"]).write.parquet(f"{out}/documents.parquet")
-    prints = {doc_id: plain_simhash(text) for doc_id, text in texts}
+    prints = {doc_id: plain_simhash(text) for doc_id, text in sorted(texts)}
     pairs = itertools.combinations(prints, 2)
     lowest = lowest_connected(pair for pair in pairs if distance(*map(prints.get, pair)) <= 2)
     assert any(prints[doc_id] != prints[first] for doc_id, first in lowest.items())
