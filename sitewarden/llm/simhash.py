@@ -63,10 +63,15 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, that with the lowest id, unchanged."""
-    firsts = _grouped(documents, shingle_words, radius).where("identity = first").select("identity")
-    rows = documents.select(_identity().alias("identity"), F.struct("*").alias("row"))
-    kept = rows.join(materialize(firsts), "identity", "left_semi")
-    return top_per_group(kept, ["identity"], ["identity"], 1, "copy").select("row.*")
+
+    # Under a flat key, the shuffle of the join also serves to drop a first row's repeats.
+    def as_key(identity: Column) -> Column:
+        return F.concat_ws(":", identity["doc_id"], identity["content"]).alias("key")
+
+    firsts = _grouped(documents, shingle_words, radius).where("identity = first")
+    rows = documents.select(as_key(_identity()), F.struct("*").alias("row"))
+    kept = rows.join(materialize(firsts.select(as_key(F.col("first")))), "key", "left_semi")
+    return top_per_group(kept, ["key"], ["key"], 1, "copy").select("row.*")
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
