@@ -24,7 +24,7 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `size` bytes, with nulls as empty texts. No text is cut."""
-    texts = texts.fill_null("")
+    texts = texts.fill_null("") if texts.null_count else texts
     return _slices(texts, pc.binary_length(texts).to_numpy(), size)
 
 
@@ -37,7 +37,10 @@ def list_slices(lists: pa.Array, size: int = 2**20) -> Iterator[tuple[pa.Array,
 
 def _slices(values: pa.Array, sizes: np.ndarray, size: int) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // size)) + 1
-    return (values[start:end] for start, end in pairwise([0, *cuts, len(values)]))
+    for start, end in pairwise([0, *cuts, len(values)]):
+        yield values[start:end]
+    # A worker outlives its task, and Arrow would keep the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
