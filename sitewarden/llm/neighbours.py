@@ -69,7 +69,7 @@ def build_index(
     dealt = _one_task_each(rows.withColumn("shard", _dealt_into(shards)), "shard", shards)
     schema = (
         "shard long, dimensions int, node int, "
-        "vec_ids array<long>, vector array<double>, edges array<int>"
+        f"vec_ids array<long>, vector {dict(rows.dtypes)['vector']}, edges array<int>"
     )
     return materialize(dealt.groupBy("shard", "dimensions").applyInArrow(graph_of, schema))
 
@@ -168,7 +168,8 @@ class _Shard:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda part: part != 0)
     return embeddings.where(is_usable).select(
@@ -181,9 +182,9 @@ def _dealt_into(parts: int) -> Column:
 
 
 def _one_task_each(rows: DataFrame, key: str, keys: int) -> DataFrame:
-    """Partition by the key. Spark would merge such partitions, as they are small but costly."""
+    """Partition as the groups need it. Left to Spark, these small but costly ones are merged."""
     most = _MOST_TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return rows.repartition(min(4 * keys, most), key)
+    return rows.repartition(min(4 * keys, most), key, "dimensions")
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
@@ -195,5 +196,5 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
