@@ -13,8 +13,11 @@ NO_NODE = -1
 
 _ENTRY_POINTS = 32
 _POINTS_AT_ONCE = 512
+_PRUNED_AT_ONCE = 96
 _EMPTY_SLOT = np.iinfo(np.int64).max
-_LARGEST_SQUARED_DISTANCE = 4.0
+
+# While pruning, a candidate is free (0), waiting (1) or dropped.
+_DROPPED = 2
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
@@ -27,7 +30,7 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
     while built < len(points):
         new = np.arange(built, min(built + min(built // 4 + 1, _POINTS_AT_ONCE), len(points)))
         proposed = beam_search(points[:built], edges[:built], points[new], beam)
-        edges[new] = robust_prune(points, new, proposed, degree, alpha)
+        _set_edges(points, edges, new, proposed, alpha)
         _link_back(points, edges, new, alpha)
         built += len(new)
     following = np.roll(np.arange(len(points), dtype=np.int32), -1)[:, None]
@@ -49,13 +52,15 @@ def beam_search(
     active = np.arange(len(queries))
     reached = np.tile(np.arange(min(_ENTRY_POINTS, len(points))), (len(queries), 1))
     while len(active):
-        rows, columns = np.nonzero(~is_seen[active[:, None], reached])
-        nodes, searches = reached[rows, columns], active[rows]
-        is_seen[searches, nodes] = True
-        offsets = points[nodes] - queries[searches]
+        marks = active[:, None] * is_seen.shape[1] + reached
+        fresh = np.flatnonzero(~is_seen.take(marks))
+        is_seen.put(marks.take(fresh), True)
+        nodes = reached.take(fresh)
+        offsets = points.take(nodes, axis=0)
+        offsets -= queries.take(active[fresh // reached.shape[1]], axis=0)
         distances = np.einsum("ij,ij->i", offsets, offsets).view(np.int32).astype(np.int64)
         met = np.full(reached.shape, _EMPTY_SLOT)
-        met[rows, columns] = distances << 32 | nodes << 1
+        met.put(fresh, distances << 32 | nodes << 1)
         best = np.sort(np.hstack([slots[active], met]), axis=1)[:, :beam]
 
         nearest_open = np.arange(len(active)), (best & 1).argmin(axis=1)
@@ -76,19 +81,23 @@ def robust_prune(
     as a search gets there through that neighbour. One that is merely closer has to wait until no
     other is left.
     """
-    offsets = points[candidates] - points[nodes, None]
-    products, rows = offsets @ offsets.transpose(0, 2, 1), np.arange(len(nodes))
-    to_node = np.einsum("ijj->ij", products).astype(float)
-    to_chosen = np.where(candidates == NO_NODE, -np.inf, np.inf)
-    chosen = np.full((len(nodes), degree), NO_NODE, np.int32)
+    offsets = points.take(candidates, axis=0)
+    offsets -= points[nodes, None]
+    to_node = np.einsum("ijk,ijk->ij", offsets, offsets)
+    # How much further, in squares, each candidate is from each other one than from the node.
+    detours = offsets @ (-2 * offsets).transpose(0, 2, 1)
+    detours += to_node[:, :, None]
+    is_covered = detours < (alpha**-2 - 1) * to_node[:, None, :]
+    effects = (detours < 0).view(np.uint8) + is_covered
+
+    rows, nearness = np.arange(len(nodes)), to_node.argsort().argsort().astype(np.int32)
+    states = np.where(candidates == NO_NODE, _DROPPED, 0).astype(np.uint8)
+    chosen = np.empty((len(nodes), degree), np.int32)
     for slot in range(degree):
-        turn = to_node + 2 * _LARGEST_SQUARED_DISTANCE * (to_chosen < to_node)
-        turn[alpha**2 * to_chosen < to_node] = np.inf
-        best = turn.argmin(axis=1)
-        chosen[:, slot] = np.where(turn[rows, best] < np.inf, candidates[rows, best], NO_NODE)
-        to_best = to_node + to_node[rows, best, None] - 2 * products[rows, best]
-        np.minimum(to_chosen, to_best, out=to_chosen)
-        to_chosen[rows, best] = -np.inf
+        best = (states * np.int32(candidates.shape[1]) + nearness).argmin(axis=1)
+        chosen[:, slot] = np.where(states[rows, best] == _DROPPED, NO_NODE, candidates[rows, best])
+        np.maximum(states, effects[rows, best], out=states)
+        states[rows, best] = _DROPPED
     return chosen
 
 
@@ -106,7 +115,14 @@ def _link_back(points: np.ndarray, edges: np.ndarray, new: np.ndarray, alpha: fl
         merged = -np.sort(-np.hstack([edges[nodes], incoming]), axis=1)
         edges[nodes], sizes = merged[:, :degree], (merged != NO_NODE).sum(axis=1)
         full = sizes.argsort()[np.count_nonzero(sizes <= degree) :]
-        for start in range(0, len(full), _POINTS_AT_ONCE):
-            some = full[start : start + _POINTS_AT_ONCE]
-            candidates = merged[some, : sizes[some[-1]]]
-            edges[nodes[some]] = robust_prune(points, nodes[some], candidates, degree, alpha)
+        _set_edges(points, edges, nodes[full], merged[full], alpha)
+
+
+def _set_edges(
+    points: np.ndarray, edges: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, alpha: float
+) -> None:
+    """Prune the nodes' candidates, so few at a time that their distances stay in the cache."""
+    for start in range(0, len(nodes), _PRUNED_AT_ONCE):
+        some, own = (rows[start : start + _PRUNED_AT_ONCE] for rows in (nodes, candidates))
+        own = own[:, (own != NO_NODE).any(axis=0)]
+        edges[some] = robust_prune(points, some, own, edges.shape[1], alpha)
