@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sitewarden.llm.batches import encode_by_word, flat_bytes, offsets_of
+from sitewarden.llm.batches import binary_spans, encode_by_word, flat_bytes, offsets_of
 
 _REMEMBERED_BYTES = 32 * 2**20
 _WORDS_AT_ONCE = 2048
@@ -40,12 +40,15 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. There must be no nulls."""
         if not self._goes_by_word:
-            return pa.array([self._ids_of([text]) for text in texts.to_pylist()], _ID_LISTS)
+            return pa.array([self._ids_of(text) for text in texts.to_pylist()], _ID_LISTS)
         data, offsets = flat_bytes(texts)
+        return encode_by_word(data, offsets, self._cuts(data), self._look_up)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
         is_cut = (data[1:] == ord(" ")) | (data[1:] == ord("\n"))
         ends = np.flatnonzero(is_cut)
         is_cut[ends[self._ends_in_space[data[ends - 1], data[ends]]]] = False
-        return encode_by_word(data, offsets, is_cut, self._look_up)
+        return is_cut
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         met = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -59,16 +62,18 @@ class WordTokenizer:
         return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words in each call, and part their ids again by the bytes they stand for."""
-        texts = words.cast(pa.large_string())
-        calls = (texts[at : at + _WORDS_AT_ONCE] for at in range(0, len(texts), _WORDS_AT_ONCE))
-        ids = np.fromiter(chain.from_iterable(self._ids_of(c.to_pylist()) for c in calls), np.int32)
-        offsets = offsets_of(self._token_bytes[ids]).searchsorted(flat_bytes(words)[1])
-        return pa.ListArray.from_arrays(offsets, ids)
-
-    def _ids_of(self, parts: list[str]) -> list[int]:
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        return self._tokenizer.encode_batch_fast([parts], **options)[0].ids
+        """Encode runs of words as one text, and part their ids by the bytes they stand for."""
+        data, offsets = flat_bytes(words)
+        ends_run = np.ones(len(offsets), bool)
+        ends_run[1:-1] = ~self._cuts(data)[offsets[1:-1] - 1]
+        ends_run[::_WORDS_AT_ONCE] = True
+        runs = binary_spans(data, offsets[ends_run]).cast(pa.large_string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, runs)), np.int32)
+        places = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+        return pa.ListArray.from_arrays(places, ids)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
