@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 * 2**20
 
+WordEncoder = Callable[[pa.Array], pa.ListArray]
+
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where each of consecutive items starts, followed by where the last one ends."""
@@ -54,23 +56,28 @@ def binary_spans(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def _once_each(words: pa.Array, encode_words: WordEncoder) -> pa.ListArray:
+    distinct = words.dictionary_encode()
+    return encode_words(distinct.dictionary).take(distinct.indices)
+
+
 def encode_by_word(
     data: np.ndarray,
     text_offsets: np.ndarray,
     is_cut: np.ndarray,
-    encode_words: Callable[[pa.Array], pa.ListArray],
+    encode_words: WordEncoder,
+    look_up: Callable[[pa.Array, WordEncoder], pa.ListArray] = _once_each,
 ) -> pa.ListArray:
     """The ids of each text, found by encoding each distinct word once.
 
     `data` holds the texts end to end, and `is_cut[i]` tells whether a word ends with `data[i]`
-    and another starts with the element after it.
+    and another starts with the element after it. `look_up` decides which words need encoding.
     """
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = is_cut
     is_bound[text_offsets] = True
     bounds = np.flatnonzero(is_bound)
-    words = binary_spans(data, bounds).dictionary_encode()
-    ids = encode_words(words.dictionary).take(words.indices)
+    ids = look_up(binary_spans(data, bounds), encode_words)
     return pa.ListArray.from_arrays(ids.offsets.take(bounds.searchsorted(text_offsets)), ids.values)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +12,25 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from sitewarden.llm.batches import binary_spans, encode_by_word, flat_bytes, offsets_of
+from sitewarden.llm.byte_merges import ByteMerges, byte_letters
+from sitewarden.llm.word_memory import WordMemory
 
-_REMEMBERED_BYTES = 32 * 2**20
 _WORDS_AT_ONCE = 2048
 _ID_LISTS = pa.list_(pa.int32())
 
+# In such a word, tokens merge within the letters and their space, and nowhere else. The letters
+# are those below U+0800, which are the same for every regex engine.
+_MARKS = ".,;:!?"
+_SIMPLE_WORD = rf"\A(?:\n\n|\n| )?[^\PL\x{{800}}-\x{{10FFFF}}]+[{_MARKS}]?\z"
+_SIMPLE_WORD_BYTES = 32
+
 
 class WordTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for whole texts.
 
     A plain byte-level tokenizer never lets a token run from anything else on into white space.
     Texts are cut there, and the words met first, which include the frequent ones, are remembered.
+    New words of plain letters are merged all at once, and the tokenizer encodes the rest.
     Any other tokenizer is handed each text as it is.
     """
 
@@ -29,20 +38,23 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._goes_by_word = _is_plain_byte_level(json.loads(self._tokenizer.to_str()))
+        settings, self._merges = json.loads(self._tokenizer.to_str()), None
+        if _is_plain_byte_level(settings):
+            self._merges = ByteMerges(settings["model"]["vocab"], settings["model"]["merges"])
         vocabulary = self._tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.size, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._ends_in_space = _white_space_endings()
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
+        self._memory = WordMemory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. There must be no nulls."""
-        if not self._goes_by_word:
+        if self._merges is None:
             return pa.array([self._ids_of(text) for text in texts.to_pylist()], _ID_LISTS)
         data, offsets = flat_bytes(texts)
-        return encode_by_word(data, offsets, self._cuts(data), self._look_up)
+        is_cut = self._cuts(data)
+        return encode_by_word(data, offsets, is_cut, self._encode_words, self._memory.ids_of)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         is_cut = (data[1:] == ord(" ")) | (data[1:] == ord("\n"))
@@ -50,43 +62,50 @@ class WordTokenizer:
         is_cut[ends[self._ends_in_space[data[ends - 1], data[ends]]]] = False
         return is_cut
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        met = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        if ids.nbytes + self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode runs of words as one text, and part their ids by the bytes they stand for."""
+        """Encode the words end to end, and part their ids by the bytes they stand for."""
+        is_short = pc.less_equal(pc.binary_length(words), _SIMPLE_WORD_BYTES)
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), _SIMPLE_WORD)
+        is_simple = pc.and_(is_short, is_plain).to_numpy(zero_copy_only=False)
+        order, simple = (~is_simple).argsort(kind="stable"), is_simple.sum()
+        words = words.take(order)
+        ids = np.concatenate([self._by_merging(words[:simple]), self._in_runs(words[simple:])])
+        places = offsets_of(self._token_bytes[ids]).searchsorted(flat_bytes(words)[1])
+        return pa.ListArray.from_arrays(places, ids).take(order.argsort(kind="stable"))
+
+    def _by_merging(self, words: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(words)
+        is_bound = np.append(np.isin(data, list(_MARKS.encode())), True)
+        is_bound[1:] |= data == ord("\n")
+        is_bound[offsets] = True
+        return self._merges.encode(data, np.flatnonzero(is_bound))
+
+    def _in_runs(self, words: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(words)
         ends_run = np.ones(len(offsets), bool)
         ends_run[1:-1] = ~self._cuts(data)[offsets[1:-1] - 1]
         ends_run[::_WORDS_AT_ONCE] = True
         runs = binary_spans(data, offsets[ends_run]).cast(pa.large_string()).to_pylist()
-        ids = np.fromiter(chain.from_iterable(map(self._ids_of, runs)), np.int32)
-        places = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
-        return pa.ListArray.from_arrays(places, ids)
+        return np.fromiter(chain.from_iterable(map(self._ids_of, runs)), np.int32)
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    variations = ("continuing_subword_prefix", "end_of_word_suffix", "dropout", "ignore_merges")
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("continuing_subword_prefix")
-        and not settings["model"].get("end_of_word_suffix")
+        and model["type"] == "BPE"
+        and not any(map(model.get, variations))
+        and model["vocab"].keys() >= set(byte_letters())
         and all(
             all("!" <= letter <= "~" for letter in token["content"])
+            and token["content"].strip(ascii_letters + _MARKS)
             and not (token["lstrip"] or token["rstrip"])
             for token in settings["added_tokens"]
         )

@@ -13,6 +13,7 @@ from sitewarden.llm.byte_bpe import WordTokenizer
 from sitewarden.llm.hilbert import hilbert_keys
 from sitewarden.llm.packing import pack_documents
 from sitewarden.llm.tables import BYTE_BPE_FILE, tokenizer_file
+from sitewarden.llm.word_memory import WordMemory
 from tests.llm.corpus import ODD_TEXTS, stored
 from tests.support import rows_of
 
@@ -37,6 +38,44 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
         assert found.to_pylist() == library_ids(batch, name)
 
 
+def test_merging_many_words_at_once_gives_the_ids_of_the_library():
+    draw = random.Random(1)
+    parts = [*"aaaeeelnostZéßøжиΩאب", "the", "ing", "tion", "aaaa"]
+    leads, marks = ["", " ", " ", "\n", "\n\n", "\n\n\n", " \n"], ["", "", "...", *".,;:!?'"]
+    words = [
+        "".join([draw.choice(leads), *draw.choices(parts, k=size % 24), draw.choice(marks)])
+        for size in range(12_000)
+    ]
+    around_each_letter = [f" th{chr(point)}e.\n{chr(point)}," for point in range(0x900)]
+    texts = [*words, "".join(words), *around_each_letter]
+    found = WordTokenizer(tokenizer_file(BYTE_BPE_FILE)).encode(pa.array(texts))
+    assert found.to_pylist() == library_ids(texts)
+
+
+def test_an_added_token_of_plain_letters_is_kept_whole(tmp_path):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file(BYTE_BPE_FILE)), "a dry standpipe. Or two"
+    tokenizer.add_tokens(["standpipe."])
+    tokenizer.save(path := str(tmp_path / "extended.json"))
+    assert WordTokenizer(path).encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
+
+
+@pytest.mark.parametrize(
+    ("most_bytes", "slot_bits", "forgets"), [(2**20, 22, False), (2**20, 1, True), (0, 22, True)]
+)
+def test_a_full_or_colliding_memory_only_encodes_words_again(most_bytes, slot_bits, forgets):
+    words = [b"", b"a", b"a\0", b"a", b"eight by", b"nine byte", b"the same ends, the same ends"]
+    memory, asked = WordMemory(most_bytes, slot_bits), []
+
+    def as_bytes(new):
+        asked.append(new.to_pylist())
+        return pa.array(map(list, asked[-1]), pa.list_(pa.int32()))
+
+    for batch in (words, words[::-1], [b"the same ENDS, the same ends"], []):
+        found = memory.ids_of(pa.array(batch, pa.large_binary()), as_bytes)
+        assert found.to_pylist() == [list(word) for word in batch]
+    assert (len(asked[0]), bool(asked[1])) == (5, forgets)
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 5), (3, 3), (4, 3)])
 def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     cells = np.array(list(itertools.product(range(2**bits), repeat=dimensions)))
