@@ -26,7 +26,7 @@ from sitewarden.schema import (
 from sitewarden.session import shuffle_partitions
 from sitewarden.sources import csv_files, csv_folders, csv_records
 from sitewarden.sources.jdbc import read_jdbc
-from sitewarden.sources.parquet import read_table, write_result, write_table
+from sitewarden.sources.parquet import read_on_all_cores, read_table, write_result, write_table
 from sitewarden.sources.workspace import output_folder
 
 
@@ -73,7 +73,7 @@ def bucketed_load(
 def csv_full_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV export into seven typed tables, accounting for every line."""
     output_dir = output_folder(spark, "csv_full_load", data_dir, output_dir)
-    return csv_ingest.load_export(read_table(spark, data_dir, CSV_LINES), output_dir)
+    return csv_ingest.load_export(read_on_all_cores(spark, data_dir, CSV_LINES), output_dir)
 
 
 def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def branch_consolidation(
 ) -> DataFrame:
     """Publish the stored tables with a branch office's export added, and map its keys to theirs."""
     output_dir = output_folder(spark, "branch_consolidation", data_dir, output_dir)
-    export = read_table(spark, data_dir, CSV_LINES)
+    export = read_on_all_cores(spark, data_dir, CSV_LINES)
     return consolidation.absorb_branch(Model.read(spark, data_dir), export, output_dir)
 
 
@@ -158,7 +158,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Load the delivered CSV export and evaluate the five measures per industry on it."""
     output_dir = output_folder(spark, "dashboard_refresh", data_dir, output_dir)
-    return csv_ingest.refresh_dashboard(read_table(spark, data_dir, CSV_LINES), output_dir)
+    return csv_ingest.refresh_dashboard(read_on_all_cores(spark, data_dir, CSV_LINES), output_dir)
 
 
 def materialize_views(

@@ -93,7 +93,8 @@ def parse_export(export: DataFrame) -> DataFrame:
 
     A slot holds the values of one type at one position, whatever their table; `typed_columns`
     gives them their names back. A line needs its key. If `export` has a column `places`, it tells
-    for each of the table's columns where in the line it stands.
+    for each of the table's columns where in the line it stands. Store the result before filtering
+    it, as a filter that is pushed down repeats the conversions.
     """
     table_name = F.col("table_name")
 
@@ -107,8 +108,7 @@ def parse_export(export: DataFrame) -> DataFrame:
     width = by_table({table.name: len(table.fields) for table in TABLES})
     lines = _with_fields(data_lines(export).where(table_name.isin(list(TABLES_BY_NAME))), width)
     positions = range(max(len(table.fields) for table in TABLES))
-    unquoted = one_row_each({f"_{index}": text_at(index) for index in positions})
-    texts = lines.select(*ORIGIN, "is_record", unquoted)
+    texts = lines.select(*ORIGIN, "is_record", *[text_at(at).alias(f"_{at}") for at in positions])
 
     values, misfits = {}, []
     for slot, (index, data_type, names) in SLOTS.items():
@@ -117,7 +117,7 @@ def parse_export(export: DataFrame) -> DataFrame:
         if not isinstance(data_type, StringType):
             misfits.append(F.when((text != "") & F.isnull(slot), by_table(names)))
     empty_key = F.when(_is_empty("_0"), by_table({table.name: table.key for table in TABLES}))
-    typed = texts.select("*", one_row_each(values))
+    typed = texts.withColumns(values)
     fault = _fault(width, F.concat_ws(",", *misfits), empty_key)
     return typed.select(*ORIGIN, fault.alias("fault"), *SLOTS)
 

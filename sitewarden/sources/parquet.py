@@ -22,6 +22,13 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(folder, table.name))
 
 
+def read_on_all_cores(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """`read_table` for work that is costly per row. Files with enough splits are not shuffled."""
+    rows, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
+    leaves_most_idle = 2 * rows.rdd.getNumPartitions() < cores
+    return rows.repartition(cores, table.key) if leaves_most_idle else rows
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: Table, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
