@@ -61,6 +61,22 @@ def number_rows(
     )
 
 
+def running_max(
+    rows: DataFrame, name: str, value: str, order_by: Sequence[Column | str]
+) -> DataFrame:
+    """Add the column `name`, the highest `value` up to each row in an order without ties."""
+    sliced = slice_in_order(rows, order_by)
+    peaks = sliced.groupBy(SLICE).agg(F.max(value).alias("_peak"))
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = peaks.select(SLICE, F.max("_peak").over(earlier).alias("_carried"))
+    in_slice = F.max(value).over(Window.partitionBy(SLICE).orderBy(PLACE))
+    return (
+        sliced.join(materialize(carried), SLICE)
+        .withColumn(name, F.greatest(in_slice, "_carried"))
+        .drop(SLICE, PLACE, "_carried")
+    )
+
+
 def with_each(rows: DataFrame, values: DataFrame) -> DataFrame:
     """Repeat every row with each of the distinct `values`, to fill the gaps of a report's grid.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitewarden.functions.compliance import FAIL, PASS, PASS_WITH_DEFICIENCY, due_date, status_on
 from sitewarden.functions.dates import days_between
 from sitewarden.model import Model
-from sitewarden.operators.ordering import number_rows
+from sitewarden.operators.ordering import number_rows, running_max
 from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.salting import SaltedJoin
 from sitewarden.schema import EQUIPMENT, INSPECTIONS, TECHNICIANS
@@ -72,8 +72,9 @@ def late_entries(inspections: DataFrame, grace_days: int = 7) -> DataFrame:
     """Per technician id, the inspections that were entered more than `grace_days` late.
 
     No entry date is stored, but ids rise in order of entry. So an inspection was entered no
-    earlier than the median date of itself and the twenty entries before it. A few mistyped dates
-    do not move that median.
+    earlier than the median date of itself and the twenty entries before it. Nor does the day of
+    entry go back: a date that eleven such neighbours have reached holds for all later ids, so a
+    backlog of any length is late. A few mistyped dates move neither bound.
     """
     entries = number_rows(
         inspections.select("inspection_id", "technician_id", "inspection_date"),
@@ -86,10 +87,18 @@ def late_entries(inspections: DataFrame, grace_days: int = 7) -> DataFrame:
     neighbours = Window.partitionBy("block").orderBy("place").rowsBetween(-_NEIGHBOURS, 0)
     dates = F.sort_array(F.collect_list("inspection_date").over(neighbours))
     lower_median = F.get("dates", F.shiftright(F.size("dates") - 1, 1))
-    delay = F.greatest(days_between("inspection_date", lower_median), F.lit(0))
-    return (
+    # The median of a full window. That of a shorter one may be a single mistyped date.
+    confirmed = F.get("dates", F.size("dates") - 1 - _NEIGHBOURS // 2)
+    medians = (
         blocks.withColumn("dates", dates)
         .where(F.col("block") == home)
+        .withColumns({"median": lower_median, "confirmed": confirmed})
+        .select("place", "technician_id", "inspection_date", "median", "confirmed")
+    )
+    entry_day = F.greatest("median", "latest_confirmed")
+    delay = F.greatest(days_between("inspection_date", entry_day), F.lit(0))
+    return (
+        running_max(medians, "latest_confirmed", "confirmed", ["place"])
         .groupBy("technician_id")
         .agg(
             F.count("*").alias("inspection_count"),

@@ -267,6 +267,13 @@ def test_a_far_future_date_changes_only_its_own_finding_of_lateness(run, monkeyp
     assert run("late_entries", inspections=entries) == expected
 
 
+def test_a_backlog_of_any_length_is_late_to_its_last_entry(run, monkeypatch, many_partitions):
+    monkeypatch.setattr(consistency, "_BLOCK_ENTRIES", 30)
+    on_time, backlog = visit(1, 100, technician_id=1), visit(1, 60, technician_id=2)
+    entries = [on_time] * 30 + [backlog] * 500 + [on_time] * 5
+    assert run("late_entries", inspections=entries) == [(1, 35, 0, 0), (2, 500, 500, 40)]
+
+
 def test_the_backtest_scores_on_the_cutoff_and_counts_the_half_year_after(run):
     cutoff = date(2025, 12, 31)
     seen = {1: -365, 2: -366, 3: 1}
