@@ -14,7 +14,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.llm.batches import offsets_of, owners_of, text_slices
@@ -25,7 +25,6 @@ from sitewarden.llm.terms import TermCounts, count_terms
 from sitewarden.sources.workspace import materialize, scratch_scope
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
 THRESHOLD = 0.5
 
 _TYPICAL_WORDS = 250
@@ -33,10 +32,15 @@ _TYPICAL_WORDS = 250
 _TERMS_PER_TEXT = 200
 _PRIOR_VARIANCE = 9.0
 _SWEEPS, _SETTLED = 200, 1e-3
+# With less evidence than this, which is far below 0, a text moves a weight by under `_SETTLED`.
+_NO_EVIDENCE = float(np.log(_SETTLED / _PRIOR_VARIANCE))
 _SCREENING_BYTES = 2**20
 _PAIRS_AT_ONCE = 2048
 _SHINGLE_WORDS, _SKETCH_HASHES = 5, 8
 
+# A sparse matrix: its cells in order, each as `row << 32 | column`, and their values.
+_Sparse = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -74,14 +78,13 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     swap_penalty: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the `text` of the documents for whose `doc_id` the labels have `toxic`, 0 or 1.
 
     At most `max_examples` labelled ids are used, chosen by hash, each with its whole text. Spark
-    counts all their terms and keeps the `max_terms` that lean most clearly towards toxic texts.
+    counts all their terms and keeps those that lean towards toxic texts, however many they are.
     Only the counts of these are collected, and the weights fitted to them. Terms never get a
     negative weight, so abuse cannot be offset by polite words around it.
 
@@ -91,9 +94,10 @@ def train_toxicity(
     """
     with scratch_scope(documents.sparkSession):
         examples = _without_copies(materialize(_examples(documents, labels, max_examples)))
-        priors = _priors(_toxic_leaning_terms(examples, max_terms))
+        priors = _priors(_without_outdone_stems(materialize(_toxic_leaning_terms(examples))))
         vocabulary = pa.array(list(priors), pa.string())
-        penalty = swap_penalty * _swap_changes(examples, vocabulary, IdentitySwaps(identity_terms))
+        cells, changes = _swap_changes(examples, vocabulary, IdentitySwaps(identity_terms))
+        penalty = cells, swap_penalty * changes
         fitted = _fit(*_counted(examples, vocabulary), priors.values(), penalty)
     *weights, intercept, length_weight = fitted.tolist()
     used = {term: w for term, w in zip(priors, weights, strict=True) if w}
@@ -129,8 +133,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(originals), "doc_id", "left_semi")
 
 
-def _toxic_leaning_terms(examples: DataFrame, most: int) -> list[Row]:
-    """The terms that are used in toxic texts more than chance explains, the clearest first.
+def _toxic_leaning_terms(examples: DataFrame) -> DataFrame:
+    """The terms that lean towards toxic texts enough for the fit to move their weight.
 
     Each has its `evidence` against chance and its `lift`, both as logarithms. A text gives a term
     one vote for using it and another for using it again, so that no single rant decides.
@@ -159,50 +163,75 @@ def _toxic_leaning_terms(examples: DataFrame, most: int) -> list[Row]:
     evidence = surprise(toxic, total * share) + surprise(total - toxic, total * (1 - share))
     lift = F.log((toxic / share + 1) / ((total - toxic) / (1 - share) + 1))
     terms = counts.groupBy("term").agg((evidence - by_luck).alias("evidence"), lift.alias("lift"))
-    order = [F.desc("evidence"), F.length(F.replace("term", F.lit("*"))).desc(), "term"]
-    return terms.where("lift > 0").orderBy(order).limit(most).collect()
+    return terms.where((F.col("lift") > 0) & (F.col("evidence") > _NO_EVIDENCE))
+
+
+def _without_outdone_stems(terms: DataFrame) -> DataFrame:
+    """All words, and the stems that do better than each longer term that starts with them.
+
+    Otherwise 'wor*' would pass the blame of 'worthless' on to 'world'.
+    """
+    letters = F.replace("term", F.lit("*"))
+    lengths = F.sequence(F.lit(0), F.length(letters) - 1)
+    stems = F.transform(lengths, lambda length: F.concat(F.left(letters, length), F.lit("*")))
+    longer = terms.select(F.explode(stems).alias("term"), "evidence")
+    rivals = longer.groupBy("term").agg(F.max("evidence").alias("rival"))
+    compared = terms.join(rivals, "term", "left")
+    return compared.where("rival IS NULL OR evidence > rival").drop("rival")
 
 
-def _priors(ranked: Sequence[Row]) -> dict[str, tuple[float, float]]:
-    """The mean and variance that each term's weight has before the fit.
+def _priors(terms: DataFrame) -> dict[str, tuple[float, float]]:
+    """The mean and variance that each term's weight has before the fit, the clearest term first.
 
     Among so many terms, some lean one way by luck; these are held near 0. A clear one starts at its
-    lift, so that it counts even if it never occurred without other abuse. A stem stays only if it
-    does better than each longer term that starts with it, or 'wor*' would pass the blame of
-    'worthless' on to 'world'. Where the stem does better, the longer terms only adjust it.
+    lift, so that it counts even if it never occurred without other abuse. Where a stem does better,
+    the longer terms only adjust it.
     """
-    priors, outdone = {}, set()
-    for term, evidence, lift in ranked:
-        stems = {f"{term[:length]}*" for length in range(len(term))}
-        if term not in outdone:
-            is_real = sigmoid(evidence)
-            mean = is_real * lift / np.log(2) if stems.isdisjoint(priors) else 0
-            priors[term] = mean, is_real * _PRIOR_VARIANCE
-        outdone |= stems
+    order = [F.desc("evidence"), F.length(F.replace("term", F.lit("*"))).desc(), "term"]
+    priors = {}
+    for term, evidence, lift in terms.orderBy(order).collect():
+        has_stem = any(f"{term[:length]}*" in priors for length in range(len(term)))
+        is_real = sigmoid(evidence)
+        priors[term] = 0 if has_stem else is_real * lift / np.log(2), is_real * _PRIOR_VARIANCE
     return priors
 
 
-def _swap_changes(examples: DataFrame, vocabulary: pa.Array, swaps: IdentitySwaps) -> np.ndarray:
+def _swap_changes(examples: DataFrame, vocabulary: pa.Array, swaps: IdentitySwaps) -> _Sparse:
     """The matrix `M` for which `w @ M @ w` is the sum of the squared changes of logit by swaps."""
-    size = len(vocabulary)
 
-    def features(sentences: Sequence[str]) -> np.ndarray:
+    def features(sentences: Sequence[str], sign: int) -> _Sparse:
         found = count_terms(pa.array(sentences), vocabulary)
-        dense = np.zeros((len(sentences), size))
-        dense[found.rows, found.columns] = np.log1p(found.counts)
-        return dense
+        return found.rows << 32 | found.columns, sign * np.log1p(found.counts)
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (texts for batch in batches for texts in text_slices(batch["text"]))
-        pairs, sums = (pair for texts in slices for pair in swaps.pairs(texts)), np.zeros(size**2)
+        pairs = (pair for texts in slices for pair in swaps.pairs(texts))
         while some := list(islice(pairs, _PAIRS_AT_ONCE)):
-            changes = np.subtract(*map(features, zip(*some, strict=True)))
-            sums += (changes.T @ changes).ravel()
-        yield pa.record_batch({"cell": np.flatnonzero(sums), "product": sums[sums != 0]})
+            given, swapped = zip(*some, strict=True)
+            cells, sums = _column_products(_added(features(given, 1), features(swapped, -1)))
+            yield pa.record_batch({"cell": cells, "product": sums})
 
     cells = examples.select("text").mapInArrow(products, "cell long, product double")
-    places, sums = (part.to_numpy() for part in cells.groupBy("cell").sum("product").toArrow())
-    return np.bincount(places, sums, size**2).reshape(size, size)
+    places, sums = cells.groupBy("cell").sum("product").toArrow().sort_by("cell")
+    return places.to_numpy(), sums.to_numpy()
+
+
+def _added(*matrices: _Sparse) -> _Sparse:
+    """The sum without its zeros. The given cells may repeat, and come in any order."""
+    given, values = map(np.concatenate, zip(*matrices, strict=True))
+    cells, places = np.unique(given, return_inverse=True)
+    sums = np.bincount(places, values, len(cells)).astype(float)
+    return cells[sums != 0], sums[sums != 0]
+
+
+def _column_products(matrix: _Sparse) -> _Sparse:
+    """`matrix.T @ matrix`, from each pair of cells that share a row."""
+    cells, values = matrix
+    rows, columns = np.divmod(cells, 2**32)
+    starts, ends = rows.searchsorted(rows), rows.searchsorted(rows, "right")
+    left = np.repeat(np.arange(len(cells)), ends - starts)
+    right = starts[left] + np.arange(len(left)) - left.searchsorted(left)
+    return _added((columns[left] << 32 | columns[right], values[left] * values[right]))
 
 
 def _counted(examples: DataFrame, vocabulary: pa.Array) -> tuple[TermCounts, np.ndarray]:
@@ -229,7 +258,7 @@ def _counted(examples: DataFrame, vocabulary: pa.Array) -> tuple[TermCounts, np.
 
 
 def _fit(
-    found: TermCounts, is_toxic: np.ndarray, priors: Iterable[tuple], penalty: np.ndarray
+    found: TermCounts, is_toxic: np.ndarray, priors: Iterable[tuple], penalty: _Sparse
 ) -> np.ndarray:
     """The terms' weights, the intercept and the weight of length, by coordinate descent."""
     size, everyone = len(found.terms), np.arange(len(is_toxic))
@@ -240,15 +269,19 @@ def _fit(
     features.append((everyone, _length_feature(found.words_per_text)))
     # Without evidence the intercept stays on the side of keeping a text.
     prior, variances = np.array([*priors, (-3, _PRIOR_VARIANCE), (0, _PRIOR_VARIANCE)]).T
-    stiffness = 2 * np.pad(penalty, (0, 2))
+    tied, partners = np.divmod(penalty[0], 2**32)
+    stiffness, starts = 2 * penalty[1], tied.searchsorted(np.arange(len(features) + 1))
+    own_stiffness = np.bincount(tied, stiffness * (tied == partners), len(features))
     weights, logits = prior.copy(), np.full(len(is_toxic), prior[size])
     for _ in range(_SWEEPS):
         before = weights.copy()
         for at, (rows, values) in enumerate(features):
             estimates = sigmoid(logits[rows])
-            pull = stiffness[at] @ weights + (weights[at] - prior[at]) / variances[at]
+            ties = slice(starts[at], starts[at + 1])
+            pull = stiffness[ties] @ weights[partners[ties]]
+            pull += (weights[at] - prior[at]) / variances[at]
             slope = (estimates - is_toxic[rows]) @ values + pull
-            bend = (estimates * (1 - estimates)) @ values**2 + stiffness[at, at] + 1 / variances[at]
+            bend = (estimates * (1 - estimates)) @ values**2 + own_stiffness[at] + 1 / variances[at]
             step = max(-slope / bend, -weights[at]) if at < size else -slope / bend
             step = min(max(step, -0.5), 0.5)
             weights[at] += step

@@ -1,6 +1,7 @@
 """The labelled sentences here, including the insulting ones, are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -58,6 +59,19 @@ def test_neither_a_stem_nor_a_much_copied_text_blames_harmless_words(biased, doc
     assert max(values_of(documents(["quince jam needs sugar", "travel, tracks"]), score)) < 0.1
 
 
+def test_each_of_very_many_abusive_words_gets_a_weight(spark, documents):
+    # Random letters stand for 1,200 unrelated insults, each used twice in five toxic texts.
+    draw = random.Random(0)
+    words = ["".join(draw.choices(ascii_lowercase, k=10)) for _ in range(1200)]
+    used = [word for _ in range(5) for word in draw.sample(words, len(words))]
+    toxic = [" ".join(used[at : at + 10] * 2) for at in range(0, len(used), 10)]
+    clean = [" ".join(map(str, draw.choices(range(1000), k=20))) for _ in range(5400)]
+    labels = spark.range(6000).selectExpr("id AS doc_id", "int(id < 600) AS toxic")
+    model = train_toxicity(documents(toxic + clean), labels)
+    assert model.drop_toxic(documents([f"{word} " * 20 for word in words])).count() == 0
+    assert model.drop_toxic(documents(clean)).count() == len(clean)
+
+
 def test_odd_rows_are_kept_unchanged(model, odd_documents):
     assert rows_of(model.drop_toxic(odd_documents)) == rows_of(odd_documents)
     assert values_of(odd_documents.where("doc_id < 3"), model.score("text")) == [0, 0, 0]
