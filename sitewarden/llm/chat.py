@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.llm.expressions import bind, or_empty, running, span, substrings
+from sitewarden.operators.groups import join_groups
+from sitewarden.operators.ordering import number_rows
+from sitewarden.sources.workspace import materialize
 
 SEGMENT_TURNS = 1024
 
 _OPEN, _ROLE_END, _MORE, _CLOSE = "<turn><role>", "</role>", "<more/>", "</turn>\n"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
+_ORDER = ("is_unnumbered", "turn", "role", "text")
 
 
 def format_conversations(
@@ -30,35 +34,45 @@ def format_conversations(
     """Rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `segment`, `text`, `loss_mask`.
 
     The mask lists the spans, in code points, of the texts of `trained_roles`. A conversation is
-    one row for every `segment_turns` turn numbers, so an endless one spreads over many tasks.
-    Segments are whole turns, and can be joined end to end.
+    one row for every `segment_turns` messages, so an endless one spreads over many tasks. Its
+    segments count from 0 and, joined end to end, give the same text whatever their size: a turn
+    that goes on over a border is left open before it, and is not opened again after it.
 
     Null roles and texts are empty. Messages are ordered by turn, then role, then text; repeated
-    rows all stay, and those without a turn number form a last, null segment. Rows with a null
-    `conv_id` are one conversation. Other columns are ignored.
+    rows all stay, and those without a turn number come last. Rows with a null `conv_id` are one
+    conversation. Other columns are ignored.
     """
-    message = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    segment = segment_of(F.col("turn"), segment_turns)
-    segments = messages.groupBy("conv_id", segment.alias("segment"))
-    ordered = segments.agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    fragments = F.flatten(
-        F.transform(_merged_turns(F.col("messages")), lambda turn: _fragments(turn, trained_roles))
-    )
+    filled = [or_empty(name).alias(name) for name in ("role", "text")]
+    rows = messages.select("conv_id", F.isnull("turn").alias("is_unnumbered"), "turn", *filled)
+    long_ids = long_conversations(messages, segment_turns)
+    if long_ids.isEmpty():
+        segments = _whole(rows)
+    else:
+        short, long = (join_groups(rows, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
+        segments = _whole(short).unionByName(_in_segments(long, segment_turns))
+    turns = _merged_turns(F.col("messages"))
+    fragments = bind(turns, lambda merged: _fragments(merged, trained_roles))
     rendered = F.inline(F.transform(F.array(fragments), _text_and_mask))
-    return ordered.select("conv_id", "segment", rendered)
+    return segments.select("conv_id", "segment", rendered)
 
 
-def segment_of(turn: Column, segment_turns: int = SEGMENT_TURNS) -> Column:
-    """The segment that a turn number belongs to."""
-    return F.call_function("div", turn.cast("long"), F.lit(segment_turns))
+def long_conversations(messages: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """The `conv_id` of each conversation that takes several segments."""
+    sizes = messages.groupBy("conv_id").count()
+    return materialize(sizes.where(F.col("count") > segment_turns).select("conv_id"))
 
 
 def parse_messages(formatted: Column) -> Column:
-    """The `role` and `text` of each message of a formatted text, as they were given."""
+    """The `role` and `text` of each message of a formatted text, as they were given.
+
+    In a segment on its own, the role is null for a turn that an earlier segment opened.
+    """
 
     def messages_of(halves: Column) -> Column:
-        role = _unescape(F.get(halves, 0)).alias("role")
-        texts = F.split(F.replace(F.get(halves, 1), F.lit(_CLOSE)), _MORE)
+        is_opened, body = F.size(halves) > 1, F.element_at(halves, -1)
+        role = F.when(is_opened, _unescape(F.get(halves, 0))).alias("role")
+        said = F.when(is_opened, body).otherwise(F.substr(body, F.lit(len(_MORE) + 1)))
+        texts = F.split(F.replace(said, F.lit(_CLOSE)), _MORE)
         return F.transform(texts, lambda text: F.struct(role, _unescape(text).alias("text")))
 
     turns = F.array_remove(F.split(formatted, _OPEN), "")
@@ -70,6 +84,31 @@ def text_under_mask(formatted: Column, loss_mask: Column) -> Column:
     return _unescape(F.array_join(substrings(formatted, loss_mask), ""))
 
 
+def _whole(rows: DataFrame) -> DataFrame:
+    """Each conversation as a single segment."""
+    ordered = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("messages")
+    nobody = F.lit(None).cast("string")
+    alone = {"segment": F.lit(0).cast("long"), "role_before": nobody, "role_after": nobody}
+    return rows.groupBy("conv_id").agg(ordered).withColumns(alone)
+
+
+def _in_segments(rows: DataFrame, size: int) -> DataFrame:
+    """Every `size` ordered `messages`, with the `role_before` and the `role_after` them."""
+    # An id for each row lets even a mass of equal ones be cut into slices.
+    distinct = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+    numbered = number_rows(distinct, "place", [*_ORDER, "row_id"], within=["conv_id"], start=0)
+    previous, home, following = (F.floor((F.col("place") + n) / size) for n in (-1, 0, 1))
+    # A message at a border also goes to the segment on its other side, to give its role.
+    dealt = numbered.withColumn("segment", F.explode(F.sequence(previous, following)))
+    segment, role = F.col("segment"), F.col("role")
+    segments = dealt.groupBy("conv_id", "segment").agg(
+        F.sort_array(F.collect_list(F.when(home == segment, F.struct(*_ORDER)))).alias("messages"),
+        F.max(F.when(home < segment, role)).alias("role_before"),
+        F.max(F.when(home > segment, role)).alias("role_after"),
+    )
+    return segments.where(F.size("messages") > 0)
+
+
 def _merged_turns(messages: Column) -> Column:
     """Fold ordered messages into turns, each a role and the texts that it sent in a row."""
 
@@ -85,18 +124,26 @@ def _merged_turns(messages: Column) -> Column:
     return F.aggregate(messages, none, add)
 
 
-def _fragments(turn: Column, trained_roles: Sequence[str]) -> Column:
-    """A turn's markers and texts in order, and whether each is trained on."""
+def _fragments(turns: Column, trained_roles: Sequence[str]) -> Column:
+    """A segment's markers and texts in order, and whether each is trained on."""
 
     def fragment(text: Column, is_trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(is_trained).alias("is_trained"))
 
-    def marked(text: Column, at: Column) -> Column:
-        opening = F.concat(F.lit(_OPEN), _escape(turn["role"]), F.lit(_ROLE_END))
-        marker = fragment(F.when(at == 0, opening).otherwise(_MORE))
-        return F.array(marker, fragment(_escape(text), turn["role"].isin(list(trained_roles))))
+    def of_turn(turn: Column, number: Column) -> Column:
+        role = turn["role"]
+        is_open = (number == 0) & role.eqNullSafe(F.col("role_before"))
+        stays_open = (number == F.size(turns) - 1) & role.eqNullSafe(F.col("role_after"))
+
+        def marked(text: Column, at: Column) -> Column:
+            opening = F.concat(F.lit(_OPEN), _escape(role), F.lit(_ROLE_END))
+            marker = fragment(F.when((at == 0) & ~is_open, opening).otherwise(_MORE))
+            return F.array(marker, fragment(_escape(text), role.isin(list(trained_roles))))
+
+        closing = fragment(F.when(stays_open, "").otherwise(_CLOSE))
+        return F.concat(F.flatten(F.transform(turn["texts"], marked)), F.array(closing))
 
-    return F.concat(F.flatten(F.transform(turn["texts"], marked)), F.array(fragment(F.lit(_CLOSE))))
+    return F.flatten(F.transform(turns, of_turn))
 
 
 def _text_and_mask(fragments: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from sitewarden.llm import queries
@@ -59,7 +60,39 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
     rows = [(1, turn, "user", "x") for turn in [*range(2500), None]]
     sizes = F.size(parse_messages(F.col("text")))
     segments = rows_of(format_conversations(messages(spark, rows)), "segment", sizes)
-    assert segments == [(None, 1), (0, 1024), (1, 1024), (2, 452)]
+    assert segments == [(0, 1024), (1, 1024), (2, 453)]
+
+
+@pytest.mark.parametrize("turn", [None, 7])
+def test_null_and_repeated_turn_numbers_are_cut_into_segments_too(spark, turn):
+    formatted = format_conversations(messages(spark, [(1, turn, "user", "x")] * 2500))
+    sizes = F.size(parse_messages(F.col("text")))
+    assert rows_of(formatted, "segment", sizes) == [(0, 1024), (1, 1024), (2, 452)]
+
+
+def test_neighbours_share_a_turn_whatever_their_numbers(spark):
+    rows = [(1, turn, "user", "x") for turn in (1023, 1024, 10**9, None)]
+    assert rows_of(format_conversations(messages(spark, rows)), "text") == [
+        ("<turn><role>user</role>x<more/>x<more/>x<more/>x</turn>\n",)
+    ]
+
+
+@pytest.mark.parametrize("size", [1, 4])
+def test_text_and_mask_do_not_depend_on_the_size_of_segments(spark, many_partitions, size):
+    draw, roles = random.Random(0), ["user", "assistant", "assistant", None]
+    turns = [(conv_id, turn) for conv_id in (None, 1) for turn in [*range(40), 3, 3, None, None]]
+    rows = [(*at, draw.choice(roles), draw.choice(["", "<more/>", "🧯"])) for at in turns]
+    table = messages(spark, [*rows, (2, 0, "user", "alone")])
+
+    def joined(segment_turns):
+        formatted, whole = format_conversations(table, segment_turns=segment_turns), {}
+        for conv_id, _, text, mask in formatted.orderBy("segment").collect():
+            before, spans = whole.get(conv_id, ("", []))
+            shifted = [(len(before) + start, len(before) + end) for start, end in mask]
+            whole[conv_id] = before + text, spans + shifted
+        return whole
+
+    assert joined(size) == joined(1000)
 
 
 def test_the_stored_conversations_read_back_after_one_shuffle_without_python(spark, sample):
