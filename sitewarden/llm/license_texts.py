@@ -1,8 +1,14 @@
-"""The licences that a scan knows without being given any: short texts, and one-line notices."""
+"""The licences that a scan knows without being given any: entire texts, and one-line notices."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
+
+# Holds the long licences as published, each in a file named after its identifier.
+_LONG_TEXTS = "license_files"
+# What follows these words only explains how to apply a licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # The public wording of the short permissive licences, and of Apache's file header.
 _MIT = """
@@ -64,6 +70,14 @@ _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 """
+_APACHE_HEADER_END = """
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License
+is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License.
+"""
 
 FULL_TEXTS = {
     "MIT": _MIT,
@@ -102,12 +116,23 @@ def built_in_texts() -> Iterator[tuple[str, str]]:
     for license_id, text in FULL_TEXTS.items():
         titles = ("", f"{license_id} License", f"The {license_id} License ({license_id})")
         yield from ((license_id, f"{title}\n{text}") for title in titles)
+    yield "Apache-2.0", _APACHE_HEADER + _APACHE_HEADER_END
+    yield from _long_texts()
     for license_id, names in _names():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for name in (license_id, f"{license_id} License", *names):
             yield license_id, f"Licensed under {name}."
 
 
+def _long_texts() -> Iterator[tuple[str, str]]:
+    for file in sorted((files(__package__) / _LONG_TEXTS).iterdir(), key=lambda file: file.name):
+        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield license_id, text
+        terms, end, appendix = text.partition(_END_OF_TERMS)
+        if appendix.strip():
+            yield license_id, terms + end
+
+
 def _names() -> Iterator[tuple[str, list[str]]]:
     for license_id in ("MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "Zlib"):
         yield license_id, []

@@ -2,6 +2,9 @@
 
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from sitewarden.catalog import sql_definitions
 from sitewarden.llm import queries
@@ -34,6 +37,22 @@ def test_case_layout_copyright_lines_and_spelling_do_not_matter(documents):
     assert findings(documents([bulleted])) == [(["BSD-3-Clause"], True)]
 
 
+def test_the_long_licences_are_known_in_their_entirety(documents):
+    same = ["Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0"]
+    ids = {name: name for name in same}
+    ids |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    published = [Path("/usr/share/common-licenses", name) for name in ids]
+    if not all(path.exists() for path in published):
+        pytest.skip("this system has no copies of the common licences")
+    texts = [path.read_text() for path in published]
+    assert findings(documents(texts)) == [([name], True) for name in ids.values()]
+    terms, appendix = texts[0].split("APPENDIX")
+    header = appendix[appendix.index("Copyright [yyyy]") :]
+    assert findings(documents([terms, header])) == [(["Apache-2.0"], True)] * 2
+    altered = documents([text.replace(" not ", " ", 1) for text in texts])
+    assert not any(is_license_text for _, is_license_text in findings(altered))
+
+
 def test_any_other_change_is_another_text(documents):
     altered = [
         MIT.replace("is hereby", "is not hereby"),
