@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_ROWS_PER_TASK = 500_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer sees through, so joins with it cost nothing."""
@@ -39,3 +41,13 @@ def one_row_each(*rows: Mapping[str, Column]) -> Column:
 def count_rows(rows: DataFrame, name: str) -> DataFrame:
     """The number of rows as a one-row DataFrame."""
     return rows.agg(F.count("*").alias(name))
+
+
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to use every core, and for each to hold its share of the rows in memory.
+
+    Spark sizes tasks by compressed bytes, of which a narrow row has very few. This counts the
+    rows instead, so they should be stored rather than computed.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, -(-rows.count() // _ROWS_PER_TASK))

@@ -32,14 +32,15 @@ _LANES_PER_PARTITION = 8
 _REMEMBERED_PROBES = 256
 
 
-def hot_values(column: DataFrame) -> dict[Hashable, float]:
+def hot_values(column: DataFrame, partitions: int | None = None) -> dict[Hashable, float]:
     """The hot values of a frame's only column, with their estimated shares of its rows.
 
-    There are at most four for each shuffle partition. The same files are probed only once.
+    There are at most four for each of the `partitions`, by default the session's shuffle
+    partitions. The same files are probed only once.
     """
     spark = column.sparkSession
     source = spark, column.semanticHash(), input_files_hash(column)
-    return _probe(_Probe(column, source, shuffle_partitions(spark), _PROBED_SHARE))
+    return _probe(_Probe(column, source, partitions or shuffle_partitions(spark), _PROBED_SHARE))
 
 
 class SaltedJoin:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sitewarden.dashboard.measures import KEY_MEASURES, evaluate
 from sitewarden.functions.compliance import days_overdue
 from sitewarden.model import Model
+from sitewarden.operators.combining import combine_groups
 from sitewarden.operators.frames import stack_labelled
 from sitewarden.operators.salting import SaltedJoin
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, TABLES, TABLES_BY_NAME, Table
@@ -31,18 +32,25 @@ class SiftedExport:
     Identical records count once. Different records that share a key are all held back, because
     nothing says which is right. Only keys are shuffled to find them, and whole records are
     compared only where a key repeats.
+
+    Without `keep_text`, well-formed lines are stored with a null `line_text`. If some conflict,
+    `export` is then read a second time for theirs.
     """
 
-    def __init__(self, export: DataFrame):
-        self.lines = materialize(parse_export(export))
+    def __init__(self, export: DataFrame, *, keep_text: bool = True):
+        self._export, self._keep_text = export, keep_text
+        text = F.when(F.isnotnull("fault") | keep_text, F.col("line_text"))
+        parsed = parse_export(export).withColumn("line_text", text)
+        self.lines = materialize(parsed, compression="zstd")
         self._well_formed = self.lines.where(F.isnull("fault"))
         self._join = SaltedJoin(self._well_formed, _KEY)
-        repeated = self._well_formed.groupBy(_KEY).count().where("count > 1")
+        keys = self._well_formed.withColumn("count", F.lit(1))
+        repeated = _shortlist(combine_groups(keys, _KEY, {"count": F.sum}).where("count > 1"))
         contested = self._join(self._well_formed, repeated, "left_semi")
         # A key's records are all equal exactly if its lowest and highest are.
         record, first = F.struct(*SLOTS), F.min(F.struct(*self.lines.columns)).alias("first")
         is_agreed = (F.min(record) == F.max(record)).alias("is_agreed")
-        self._verdicts = materialize(contested.groupBy(_KEY).agg(first, is_agreed))
+        self._verdicts = _shortlist(contested.groupBy(_KEY).agg(first, is_agreed))
 
     def records(self, table: Table) -> DataFrame:
         """The table's records with distinct keys, each with the `ORIGIN` of its first line."""
@@ -56,11 +64,22 @@ class SiftedExport:
         """The malformed and the conflicting lines, in the shape of `held_back`."""
         disputes = self._verdicts.where("NOT is_agreed").select(_KEY)
         conflicting = self._join(self._well_formed, disputes, "left_semi")
+        if not self._keep_text and not disputes.isEmpty():
+            # Files in different folders may share a name, so the keys are compared again.
+            place = ["table_name", "file_name", "line_no"]
+            reread = materialize(parse_export(self._export.join(conflicting, place, "left_semi")))
+            conflicting = self._join(reread.where(F.isnull("fault")), disputes, "left_semi")
         return held_back(self.lines, MALFORMED, F.col("fault")).union(
             held_back(conflicting, CONFLICT, F.lit("another record has this key"))
         )
 
 
+def _shortlist(rows: DataFrame) -> DataFrame:
+    """Store rows of which there are often none. A join with them then reads and moves nothing."""
+    stored = materialize(rows)
+    return stored.limit(0) if stored.isEmpty() else stored
+
+
 def held_back(lines: DataFrame, reason: str, fault: Column) -> DataFrame:
     """The lines that have a `fault`, as a quarantine lists them."""
     return lines.where(fault.isNotNull()).select(
@@ -73,12 +92,12 @@ def held_back(lines: DataFrame, reason: str, fault: Column) -> DataFrame:
     )
 
 
-def load_export(export: DataFrame, output_dir: str) -> DataFrame:
+def load_export(export: DataFrame, output_dir: str, *, keep_text: bool = True) -> DataFrame:
     """Replace the seven tables with the records of `export`, and account for every data line.
 
-    The lines that cannot load go to the table `quarantine`.
+    The lines that cannot load go to the table `quarantine`. For `keep_text`, see `SiftedExport`.
     """
-    sifted = SiftedExport(export)
+    sifted = SiftedExport(export, keep_text=keep_text)
     model, quarantined = _replace_tables(sifted, output_dir)
     loaded = stack_labelled("table_name", {table.name: model[table].select() for table in TABLES})
     every_table = model.spark.range(1).select(F.explode(F.lit(list(TABLES_BY_NAME))))

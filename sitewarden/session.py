@@ -40,6 +40,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scanning_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A copy of the session that cuts the files it opens into about `tasks` splits, or more.
+
+    Every scan of them sees the same splits, also when executors come and go.
+    """
+    # `newSession` would lose the caller's settings, some of which cannot be set again.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.minPartitionNum", tasks)
+    return session
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -4,17 +4,24 @@ Quoted text may span lines, and still a file of any size is read in splits. By i
 either *flips* between being outside and inside quotes, *resets* to outside, or changes nothing. So
 a line goes on with the one before if there were an odd number of flips since the last reset, and
 one summary row per split carries that count forward. A stray quote spoils only its neighbours.
+
+The lines are counted as they stream by, and read again rather than shuffled or stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.csv_fields import is_record, leading_fields, leaves_quote_open, unquote
 from sitewarden.schema import TABLES
+from sitewarden.session import scanning_session
 from sitewarden.sources.csv_files import line_origin, without_cr
 from sitewarden.sources.workspace import materialize
 
@@ -22,7 +29,7 @@ from sitewarden.sources.workspace import materialize
 # handed on, and so quarantined, in pieces of this size.
 _MOST_LINES_PER_RECORD = 1_000_000
 
-_SPLIT = ["file_path", "split_start"]
+_SPLIT = ["split", "file_name", "file_path", "split_start"]
 
 
 class Export(NamedTuple):
@@ -43,46 +50,71 @@ def read_export(spark: SparkSession, folder: str) -> Export:
     or without underscores and a part number: 'TrainingSessions.csv', 'sites_002.csv', 'sites/a'.
     Its first line must name each of the table's columns once, as freely and in any order.
     """
-    lines = materialize(_lines_by_split(spark, folder))
-    splits = materialize(_split_summaries(lines))
-    usable = lines.join(splits.where(F.isnull("reason")), _SPLIT)
+    reader = scanning_session(spark, spark.sparkContext.defaultParallelism).read
+    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = _with_shapes(text.select(*line_origin(), "value"))
+    splits = materialize(_split_summaries(_counted(lines, ends_only=True)))
+    # The driver lists every split to plan the scan, so it can hold a row for each.
+    usable_splits = F.broadcast(splits.where(F.isnull("reason")))
+    usable = _counted(lines.drop(*_SPLIT[1:])).join(usable_splits, "split")
     refused = splits.where(F.isnotnull("reason") & (F.col("split_start") == 0))
     return Export(_records(usable), refused.select("file_path", "reason"))
 
 
-def _lines_by_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line with its `number` in its split, and what happened there before it."""
+def _with_shapes(lines: DataFrame) -> DataFrame:
+    """Add each line's `split`, and whether it `flips` or `resets`."""
     line = F.col("value")
-    flips = leaves_quote_open(line)
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        *line_origin(),
-        line,
-        F.monotonically_increasing_id().alias("number"),
-        flips.alias("flips"),
-        (~flips & ~leaves_quote_open(F.concat(F.lit('"'), line))).alias("resets"),
-    )
-    in_order = Window.partitionBy(_SPLIT).orderBy("number")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    counted = lines.withColumns(
-        {"number": F.row_number().over(in_order), "flip_count": F.count_if("flips").over(earlier)}
+    has_quote = line.contains('"')
+    ends_outside = ~leaves_quote_open(F.concat(F.lit('"'), line))
+    return (
+        lines.withColumn("split", F.xxhash64("file_path", "split_start"))
+        .withColumn("flips", has_quote & leaves_quote_open(line))
+        .withColumn("resets", has_quote & ~F.col("flips") & ends_outside)
     )
-    return counted.withColumns({name: last.over(earlier) for name, last in _landmarks().items()})
 
 
-def _landmarks() -> dict[str, Column]:
-    return {
-        "flip_count_at_reset": F.max(F.when(F.col("resets"), F.col("flip_count"))),
-        "last_flip": F.max(F.when(F.col("flips"), F.col("number"))),
-    }
+def _counted(lines: DataFrame, *, ends_only: bool = False) -> DataFrame:
+    """Lines in reading order, each with its `number` in its split and what happened there before.
 
-
-def _split_summaries(lines: DataFrame) -> DataFrame:
+    `ends_only` keeps just the first and last line that each batch has of a split.
+    """
+    names = ["number", "flip_count", "flip_count_at_reset", "last_flip"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = None
+        for batch in filter(len, batches):
+            splits = batch["split"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(splits)) + 1, len(batch)]):
+                if splits[start] != split:
+                    split, seen, flipped, at_reset, last_flip = splits[start], 0, 0, [-1], [-1]
+                run = batch.slice(start, end - start)
+                flips, resets = np.asarray(run["flips"]), np.asarray(run["resets"])
+                number = seen + 1 + np.arange(len(run))
+                flip_count = flipped + np.cumsum(flips) - flips
+                at_reset, last_flip = (
+                    np.maximum.accumulate(np.r_[at_reset[-1], np.where(resets, flip_count, -1)]),
+                    np.maximum.accumulate(np.r_[last_flip[-1], np.where(flips, number, -1)]),
+                )
+                seen, flipped = number[-1], flipped + flips.sum()
+                counts = number, flip_count, at_reset[:-1], last_flip[:-1]
+                for name, values in zip(names, counts, strict=True):
+                    run = run.append_column(name, pa.array(values, pa.int64(), mask=values < 0))
+                yield run.take([0, len(run) - 1]) if ends_only else run
+
+    added = dict.fromkeys(names, F.lit(None).cast("long"))
+    return lines.mapInArrow(count, lines.withColumns(added).schema)
+
+
+def _split_summaries(ends: DataFrame) -> DataFrame:
     """For each split, what happened in its file before it, and what the file's header says."""
-    splits = lines.groupBy(_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.count_if("flips").alias("flips"),
-        F.max(F.when(F.col("number") == 1, without_cr(F.col("value")))).alias("header"),
-        *[last.alias(name) for name, last in _landmarks().items()],
+    number, flip_count, flips = F.col("number"), F.col("flip_count"), F.col("flips")
+    at_reset = F.when(F.col("resets"), flip_count).otherwise(F.col("flip_count_at_reset"))
+    splits = ends.groupBy(_SPLIT).agg(
+        F.max(number).alias("lines"),
+        F.max(flip_count + flips.cast("long")).alias("flips"),
+        F.max(F.when(number == 1, without_cr(F.col("value")))).alias("header"),
+        F.max(at_reset).alias("flip_count_at_reset"),
+        F.max(F.when(flips, number).otherwise(F.col("last_flip"))).alias("last_flip"),
     )
     in_order = Window.partitionBy("file_path").orderBy("split_start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -59,7 +59,9 @@ def scratch_path(spark: SparkSession) -> str:
     return unique_path(_scratch_folder(spark), "table")
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, *, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once into a scratch table, and scan it in their session or in `reader`.
 
     This cuts lineage as a checkpoint does, but later steps also read only the columns they need,
@@ -67,7 +69,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

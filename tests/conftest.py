@@ -1,6 +1,6 @@
 import pytest
 
-from sitewarden.operators import salting
+from sitewarden.operators import frames, salting
 from sitewarden.session import start_session
 from sitewarden.sources import filesystem, versioned
 from tests.awkward_data import write_awkward_tables
@@ -90,6 +90,12 @@ def many_partitions(configure, monkeypatch):
     monkeypatch.setattr(salting, "_FEWEST_SIGHTINGS", 2)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Sets how many rows fill a task."""
+    return lambda rows: monkeypatch.setattr(frames, "_ROWS_PER_TASK", rows)
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Makes the next commit to a table fail after its files are written, as a crash would."""

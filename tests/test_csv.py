@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sitewarden import Model
@@ -14,6 +15,7 @@ from sitewarden.functions.dates import REPORT_DATE
 from sitewarden.plans import csv_ingest, queries
 from sitewarden.reports.views import all_views
 from sitewarden.schema import CSV_LINES, SITES, TABLES
+from sitewarden.sources import workspace
 from sitewarden.sources.csv_files import parse_files, read_csv, read_lines, write_csv
 from sitewarden.sources.csv_folders import read_export
 from sitewarden.sources.csv_records import parse_export
@@ -208,3 +210,35 @@ def test_an_export_loads_back_into_the_same_tables(spark, awkward, tmp_path, out
     assert sql_rows(awkward, "FROM inspections WHERE contains(notes, chr(10))")
     for table in TABLES:
         assert sql_rows(out, f"FROM {table.name}") == sql_rows(awkward, f"FROM {table.name}")
+
+
+def test_a_folder_loads_without_storing_the_text_of_sound_lines(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "shared"))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "sites.csv").write_text(f"{','.join(SITES.columns)}\n1,7,Depot,Coast\nbroken\n")
+    queries.load_csv_folder(spark, str(inbox), out)
+    assert rows_of(Model.read(spark, out).sites) == [(1, 7, "Depot", "Coast")]
+    scratch = [pq.read_table(file) for file in (tmp_path / "shared").rglob("*.parquet")]
+    stored = [value for rows in scratch for column in rows.columns for value in column.to_pylist()]
+    assert "broken" in stored and "1,7,Depot,Coast" not in stored
+
+
+def test_conflicts_in_files_of_one_name_keep_their_own_text(spark, tmp_path, out):
+    for folder, records in {"a": '+1,7,"x\ny",C\n2,7,x,C', "b": "3,7,x,C\n1,8,x,C"}.items():
+        file = tmp_path / "inbox" / folder / "sites.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text(f"{','.join(SITES.columns)}\n{records}")
+    queries.load_csv_folder(spark, str(tmp_path / "inbox"), out)
+    assert rows_of(Model.read(spark, out).sites, "site_id") == [(2,), (3,)]
+    quarantine = spark.read.parquet(f"{out}/quarantine.parquet")
+    assert rows_of(quarantine, "line_no", "line_text") == [(2, '+1,7,"x\ny",C'), (3, "1,8,x,C")]
+
+
+def test_open_quotes_are_carried_from_batch_to_batch(spark, tmp_path, small_splits, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    records = [",".join(SITES.columns), *['1,1,"a\n2,2,b,c\n\n",d', '3,3,"e",f'] * 200]
+    (tmp_path / "sites.csv").write_text("\n".join(records))
+    export = read_export(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    assert [text for _, text in rows_of(export.records, "line_no", "line_text")] == records

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitewarden import Model, tallies
+from sitewarden.operators.combining import combine_groups
 from sitewarden.operators.components import connected_components
 from sitewarden.operators.groups import join_groups
 from sitewarden.operators.ordering import SLICE, number_rows, slice_in_order, with_each
@@ -13,7 +14,7 @@ from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.rollup import roll_up, with_totals
 from sitewarden.operators.salting import SaltedJoin, hot_values
 from sitewarden.schema import CUSTOMERS, INCIDENTS, SITES, TECHNICIANS
-from tests.support import lowest_connected, rows_of
+from tests.support import final_plan, lowest_connected, rows_of
 
 
 @pytest.fixture
@@ -127,3 +128,13 @@ def test_tables_that_do_not_lead_to_each_other_are_refused(spark, empty):
         with_dimensions(model, SITES, [INCIDENTS["severity"]])
     with pytest.raises(KeyError, match="no column"):
         roll_up(model, [tallies.ITEM_COUNT], [SITES["region"]])
+
+
+@pytest.mark.parametrize("spread_by", [[], ["group"]])
+def test_combined_groups_equal_a_plain_aggregate(lopsided, many_partitions, small_tasks, spread_by):
+    rows, keys = lopsided.withColumn("count", F.lit(1)), ["group", "weight"]
+    small_tasks(30)
+    combined = combine_groups(rows, keys, {"count": F.sum, "id": F.min}, spread_by=spread_by)
+    assert rows_of(combined) == rows_of(rows.groupBy(keys).agg(F.count("*"), F.min("id")))
+    assert combined.rdd.getNumPartitions() >= 100
+    assert "Union" in final_plan(combined)
