@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.model import Model
+from sitewarden.operators.combining import combine_groups
 from sitewarden.operators.frames import stack, stack_labelled
 from sitewarden.operators.ordering import next_free_key, number_rows
 from sitewarden.operators.salting import SaltedJoin
@@ -77,16 +78,27 @@ def _keys(records: DataFrame, table: Table) -> DataFrame:
 
 def _confirm(written: Model, key_map: DataFrame) -> None:
     """Refuse written tables that have a repeated key, or an added row with a broken reference."""
-    faults = {}
-    for table in TABLES:
-        holders = written[table].groupBy(table.key).count()
-        faults[f"repeated {table.key}"] = holders.where("count > 1")
-        new_keys = key_map.where(F.col("table_name") == table.name).select("new_id").toDF(table.key)
-        added = written[table].join(new_keys, table.key, "left_semi")
-        for parent in table.parents:
-            references = added.groupBy(parent.key).count()
-            broken = references.join(written[parent], parent.key, "left_anti")
-            faults[f"unknown {parent.key} in {table.name}"] = broken
-    found = stack_labelled("fault", {name: rows.select("count") for name, rows in faults.items()})
-    if issues := dict(found.groupBy("fault").sum("count").collect()):
+    # New keys lie above all stored ones, so the lowest tells the added rows from the others.
+    first_keys = dict(key_map.groupBy("table_name").min("new_id").collect())
+    added = {
+        table: written[table].where(F.col(table.key) >= first_keys[table.name])
+        for table in TABLES
+        if table.name in first_keys
+    }
+    found = concurrently(written.spark, lambda t: _key_faults(written[t], t, added).first(), TABLES)
+    if issues := {fault: count for row in found for fault, count in row.asDict().items() if count}:
         raise ReleaseRejected(f"the combined tables were not published: {issues}")
+
+
+def _key_faults(rows: DataFrame, table: Table, added: dict[Table, DataFrame]) -> DataFrame:
+    """One row: how many of a table's rows share a key, and how many added ones name none."""
+    children = {child.name: added[child] for child in added if table in child.parents}
+    sources = {"holders": rows, **children}
+    mentions = stack(frame.select(table.key, F.lit(1).alias(by)) for by, frame in sources.items())
+    holders = F.col("holders")
+    faults = {f"repeated {table.key}": F.when(holders > 1, holders)}
+    is_unknown = holders.isNull() | F.isnull(table.key)
+    for child in children:
+        faults[f"unknown {table.key} in {child}"] = F.when(is_unknown, F.col(child))
+    per_key = combine_groups(mentions, [table.key], dict.fromkeys(sources, F.sum))
+    return per_key.agg(*[F.sum(count).alias(fault) for fault, count in faults.items()])

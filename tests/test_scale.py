@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from sitewarden import Model
 from sitewarden.catalog import entry_points
 from sitewarden.learning.topics import note_wordings
+from sitewarden.plans import consolidation
+from sitewarden.schema import INSPECTIONS
+from sitewarden.sources.releases import ReleaseRejected
 from tests.support import final_plan
 
 JOBS = entry_points()
@@ -109,3 +112,33 @@ def test_an_item_with_a_third_of_the_notes_is_salted_though_all_differ(spark, ta
 def test_the_compliance_page_scans_the_equipment_once(spark, sample):
     plan = final_plan(JOBS["compliance_overview"](spark, sample))
     assert len(re.findall("FileScan.*status#", plan)) == 1
+
+
+@pytest.fixture
+def tasks(spark, skewed, small_tasks):
+    """How many tasks the inspections fill, once these are made small."""
+    wanted = 2 * spark.sparkContext.defaultParallelism + 9
+    rows = Model.read(spark, skewed).inspections.count()
+    small_tasks(rows // wanted)
+    return wanted
+
+
+def fixed_shuffles(plan, key):
+    """The widths of the shuffles on `key` whose partitions Spark does not merge again."""
+    return [int(n) for n in re.findall(rf"Exchange .*{key}.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def test_consolidated_keys_are_confirmed_in_tasks_sized_by_rows(spark, skewed, tasks):
+    faults = consolidation._key_faults(Model.read(spark, skewed).inspections, INSPECTIONS, {})
+    [width] = fixed_shuffles(final_plan(faults), "inspection_id")
+    assert width >= tasks
+
+
+def test_confirmation_finds_repeated_keys_and_only_added_orphans(spark, tables):
+    sites = [{"customer_id": key} for key in (8, 1, 9, 9, None)]
+    customers = [{"customer_id": key} for key in (1, 1, None)]
+    written = Model.read(spark, tables(customers=customers, sites=sites))
+    key_map = spark.range(2, 6).selectExpr("'sites' AS table_name", "id AS new_id")
+    issues = {"repeated customer_id": 2, "unknown customer_id in sites": 3}
+    with pytest.raises(ReleaseRejected, match=re.escape(str(issues))):
+        consolidation._confirm(written, key_map)
