@@ -11,20 +11,22 @@ from sitewarden.functions.compliance import CYCLE_DAYS, is_failure, is_pass
 from sitewarden.functions.dates import days_between, month_label
 from sitewarden.functions.sketches import distinct_sketch, merged_estimate
 from sitewarden.model import Model
+from sitewarden.operators.combining import combine_groups
 from sitewarden.operators.groups import aggregate_grains
 from sitewarden.operators.relationships import with_dimensions
-from sitewarden.operators.rollup import Tally, roll_up
-from sitewarden.schema import CUSTOMERS, EQUIPMENT, INSPECTIONS, SITES, Attribute
+from sitewarden.schema import CUSTOMERS, EQUIPMENT, INSPECTIONS, SITES
 
 
 def inspection_days(inspections: DataFrame) -> DataFrame:
     """One row per item and day of inspection: whether any entry `failed`, and any `passed`.
 
     The calendar bounds an item's rows from here on, however many entries it has, which is what
-    makes a window per item safe.
+    makes a window per item safe. They lie in one task already, so it needs no shuffle.
     """
-    return inspections.groupBy("equipment_id", "inspection_date").agg(
-        F.bool_or(is_failure()).alias("failed"), F.bool_or(is_pass()).alias("passed")
+    entries = inspections.withColumns({"failed": is_failure(), "passed": is_pass()})
+    outcomes = {"failed": F.bool_or, "passed": F.bool_or}
+    return combine_groups(
+        entries, ["equipment_id", "inspection_date"], outcomes, spread_by=["equipment_id"]
     )
 
 
@@ -36,17 +38,12 @@ def inspection_intervals(model: Model) -> DataFrame:
     in_order = Window.partitionBy("equipment_id").orderBy("inspection_date")
     gap = days_between(F.lag("inspection_date").over(in_order), "inspection_date")
     intervals = inspection_days(model.inspections).select("equipment_id", gap.alias("days"))
-    histogram = roll_up(
-        model.replace(inspections=intervals.dropna(subset="days")),
-        [Tally("intervals", INSPECTIONS)],
-        by=[
-            CUSTOMERS["contract_type"],
-            EQUIPMENT["equipment_type"],
-            Attribute(INSPECTIONS, "days", "days"),
-        ],
-    )
-
     keys = ["contract_type", "equipment_type"]
+    items = with_dimensions(model, EQUIPMENT, [CUSTOMERS["contract_type"]], keep_orphans=False)
+    # Totals per item or site *and* length would hardly shrink, so the attributes come down instead.
+    labelled = intervals.dropna(subset="days").join(items, "equipment_id")
+    histogram = labelled.groupBy(*keys, "days").agg(F.count("*").alias("intervals"))
+
     group, days, count = Window.partitionBy(*keys), F.col("days"), F.col("intervals")
     past_middle = 2 * F.sum(count).over(group.orderBy(days)) - F.sum(count).over(group)
     lower_middle = F.min(F.when(F.col("past_middle") >= 0, days))

@@ -142,3 +142,9 @@ def test_confirmation_finds_repeated_keys_and_only_added_orphans(spark, tables):
     issues = {"repeated customer_id": 2, "unknown customer_id in sites": 3}
     with pytest.raises(ReleaseRejected, match=re.escape(str(issues))):
         consolidation._confirm(written, key_map)
+
+
+@pytest.mark.parametrize("name", ["inspection_intervals", "failure_episodes", "compliance_history"])
+def test_item_histories_are_built_in_tasks_sized_by_rows(spark, skewed, tasks, name):
+    [width] = fixed_shuffles(final_plan(JOBS[name](spark, skewed)), "equipment_id")
+    assert width >= tasks
