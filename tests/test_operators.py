@@ -12,7 +12,7 @@ from sitewarden.operators.ordering import SLICE, number_rows, slice_in_order, wi
 from sitewarden.operators.range_join import join_within_days
 from sitewarden.operators.relationships import with_dimensions
 from sitewarden.operators.rollup import roll_up, with_totals
-from sitewarden.operators.salting import SaltedJoin, hot_values
+from sitewarden.operators.salting import SaltedJoin, SizedJoin, hot_values
 from sitewarden.schema import CUSTOMERS, INCIDENTS, SITES, TECHNICIANS
 from tests.support import final_plan, lowest_connected, rows_of
 
@@ -138,3 +138,11 @@ def test_combined_groups_equal_a_plain_aggregate(lopsided, many_partitions, smal
     assert rows_of(combined) == rows_of(rows.groupBy(keys).agg(F.count("*"), F.min("id")))
     assert combined.rdd.getNumPartitions() >= 100
     assert "Union" in final_plan(combined)
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_sized_join_matches_nulls_as_groups_do(lopsided, many_partitions, how):
+    keys = ["group", "weight"]
+    groups = lopsided.groupBy(keys).count().where("count > 1")
+    joined = SizedJoin(lopsided, keys, match_nulls=True)(lopsided, groups, how)
+    assert rows_of(joined) == rows_of(join_groups(lopsided, groups, keys, how))

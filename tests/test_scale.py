@@ -4,6 +4,7 @@ import itertools
 import re
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from sitewarden import Model
@@ -148,3 +149,18 @@ def test_confirmation_finds_repeated_keys_and_only_added_orphans(spark, tables):
 def test_item_histories_are_built_in_tasks_sized_by_rows(spark, skewed, tasks, name):
     [width] = fixed_shuffles(final_plan(JOBS[name](spark, skewed)), "equipment_id")
     assert width >= tasks
+
+
+def test_the_failure_model_is_fitted_in_tasks_sized_by_rows(
+    spark, larger_sample, tasks, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    fit, widths = LogisticRegression.fit, []
+
+    def watched(regression, examples):
+        widths.append(examples.rdd.getNumPartitions())
+        return fit(regression, examples)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    JOBS["inspection_failure_model"](spark, larger_sample)
+    assert widths[0] >= tasks * 0.75
