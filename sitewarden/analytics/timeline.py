@@ -16,10 +16,12 @@ from sitewarden.analytics.reliability import inspection_days
 from sitewarden.functions.compliance import CYCLE_DAYS
 from sitewarden.functions.dates import month_number, month_number_of, month_start
 from sitewarden.model import Model
+from sitewarden.operators.combining import combine_groups
 from sitewarden.operators.frames import one_row_each, stack
 from sitewarden.operators.rollup import Tally, roll_up
 from sitewarden.operators.salting import salted_join
 from sitewarden.schema import CUSTOMERS, EQUIPMENT, Attribute
+from sitewarden.sources.workspace import materialize
 
 STATES = ("items_installed", "items_overdue", "items_failed")
 
@@ -88,11 +90,10 @@ def compliance_at_incident(model: Model) -> DataFrame:
     """For each incident at a known site, its installed, overdue and failed items on that day."""
     site_day = ["site_id", "day"]
     incidents = model.incidents.withColumnRenamed("incident_date", "day")
-    days = (
-        stack([state_steps(model), incidents.select(*site_day, F.lit(True).alias("asked"))])
-        .groupBy(*site_day)
-        .agg(F.bool_or("asked").alias("asked"), *[F.sum(state).alias(state) for state in STATES])
-    )
+    questions = incidents.select(*site_day, F.lit(True).alias("asked"))
+    steps = stack([materialize(state_steps(model)), questions])
+    totals = {"asked": F.bool_or, **dict.fromkeys(STATES, F.sum)}
+    days = combine_groups(steps, site_day, totals, spread_by=["site_id"])
     so_far = Window.partitionBy("site_id").orderBy("day")
     counts = (
         days.withColumns({s: F.coalesce(F.sum(s).over(so_far), F.lit(0)) for s in STATES})

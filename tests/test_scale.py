@@ -164,3 +164,8 @@ def test_the_failure_model_is_fitted_in_tasks_sized_by_rows(
     monkeypatch.setattr(LogisticRegression, "fit", watched)
     JOBS["inspection_failure_model"](spark, larger_sample)
     assert widths[0] >= tasks * 0.75
+
+
+def test_site_timelines_are_summed_in_tasks_sized_by_rows(spark, skewed, tasks):
+    [width] = fixed_shuffles(final_plan(JOBS["compliance_at_incident"](spark, skewed)), "site_id")
+    assert width >= tasks
