@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.text import folded_code
 from sitewarden.model import Model
+from sitewarden.operators.combining import combine_groups
 from sitewarden.operators.frames import one_row_each, stack, stack_labelled
 from sitewarden.operators.groups import join_groups
 from sitewarden.schema import TABLES, Field, Table
@@ -38,10 +39,9 @@ def primary_keys(model: Model, export: DataFrame | None = None) -> DataFrame:
         lines = data_lines(export).where(F.col("table_name").isin(list(stored)))
         entries.append(lines.select("table_name", key, F.lit(0).alias("stored")))
 
-    per_key = (
-        stack(entries)
-        .groupBy("table_name", "key")
-        .agg(F.count("stored").alias("holders"), F.sum("stored").alias("stored_holders"))
+    weights = {"holders": F.isnotnull("stored").cast("int"), "stored_holders": F.col("stored")}
+    per_key = combine_groups(
+        stack(entries).withColumns(weights), ["table_name", "key"], dict.fromkeys(weights, F.sum)
     )
     holders, stored_holders = F.col("holders"), F.col("stored_holders")
     repeated = F.col("key").isNotNull() & (holders > 1)

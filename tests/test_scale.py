@@ -169,3 +169,8 @@ def test_the_failure_model_is_fitted_in_tasks_sized_by_rows(
 def test_site_timelines_are_summed_in_tasks_sized_by_rows(spark, skewed, tasks):
     [width] = fixed_shuffles(final_plan(JOBS["compliance_at_incident"](spark, skewed)), "site_id")
     assert width >= tasks
+
+
+def test_primary_keys_are_audited_in_tasks_sized_by_rows(spark, larger_sample, tasks):
+    [width] = fixed_shuffles(final_plan(JOBS["audit_primary_keys"](spark, larger_sample)), "key")
+    assert width >= tasks
