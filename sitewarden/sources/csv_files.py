@@ -20,20 +20,25 @@ from sitewarden.sources.workspace import materialize
 # `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 2**33
 
+# Most readers cannot split a file whose quoted text may span lines.
+_ROWS_PER_FILE = 250_000
+
 
 def write_csv(rows: DataFrame, folder: str, name: str, *, header: bool = True) -> str:
     """Replace the export `name` in `folder` with the rows, and return its path.
 
     Text is always quoted and null is a bare empty field, so null, empty and all-space text stay
-    apart. Every task writes a `part-*.csv` file with its own header. An empty table is one file
-    with just the header.
+    apart. Every task writes `part-*.csv` files of at most 250,000 rows, each with its own header.
+    An empty table is one file with just the header.
     """
     spark, path = rows.sparkSession, f"{folder}/{name}"
     heading = ",".join(rows.columns) + "\n" if header else ""
     fields = [format_value(rows[field.name], field.dataType) for field in rows.schema]
-    opening = F.when(F.monotonically_increasing_id() % _ROWS_PER_TASK == 0, heading)
+    place_in_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % _ROWS_PER_FILE
+    opening = F.when(place_in_file == 0, heading)
     writer = rows.select(F.concat_ws("", opening, F.concat_ws(",", *fields))).write
-    writer.mode("overwrite").option("maxRecordsPerFile", 0).text(path, "none", lineSep="\n")
+    writer = writer.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.text(path, "none", lineSep="\n")
 
     # Spark's text writer cannot be given another extension.
     def finish(part: str) -> None:

@@ -242,3 +242,12 @@ def test_open_quotes_are_carried_from_batch_to_batch(spark, tmp_path, small_spli
     export = read_export(spark, str(tmp_path))
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     assert [text for _, text in rows_of(export.records, "line_no", "line_text")] == records
+
+
+def test_a_large_partition_is_cut_into_files_that_each_have_a_header(spark, out):
+    rows = spark.range(0, 500_002, 1, 2)
+    path = write_csv(rows, out, "numbers")
+    files = [file.read_text().splitlines() for file in data_files(path)]
+    assert [(lines[0], len(lines) - 1) for lines in files] == [("id", 250_000), ("id", 1)] * 2
+    assert [int(line) for lines in files for line in lines[1:]] == list(range(500_002))
+    assert read_csv(spark, path, rows.schema).count() == 500_002
