@@ -37,3 +37,10 @@ def combine_groups(
         collapsed = rows.where(digest.isin(hot)).groupBy(*keys).agg(*combined)
         rows = rows.where(~digest.isin(hot)).union(collapsed)
     return rows.repartition(tasks, *spread_by).groupBy(*keys).agg(*combined)
+
+
+def duplicate_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Groups of two or more rows equal in `keys`, with their `copies` and `lowest_id`."""
+    entries = rows.withColumns({"copies": F.lit(1), "lowest_id": F.col(row_id)})
+    groups = combine_groups(entries, keys, {"copies": F.sum, "lowest_id": F.min})
+    return groups.where(F.col("copies") > 1)

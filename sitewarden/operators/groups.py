@@ -43,12 +43,6 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def duplicate_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Groups of two or more rows equal in `keys`, with their `copies` and `lowest_id`."""
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("copies"), F.min(row_id).alias("lowest_id"))
-    return groups.where(F.col("copies") > 1)
-
-
 def top_ranked(rows: DataFrame, order_by: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first `k` rows of all, numbered from 1 in a first column. Only those meet in one task."""
     position = F.row_number().over(Window.orderBy(*order_by))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.text import is_blank
 from sitewarden.model import Model
+from sitewarden.operators.combining import duplicate_groups
 from sitewarden.operators.frames import count_rows, stack_labelled
-from sitewarden.operators.groups import duplicate_groups
 from sitewarden.operators.relationships import orphans
-from sitewarden.operators.salting import salted_join
+from sitewarden.operators.salting import SizedJoin
 from sitewarden.schema import (
     CUSTOMERS,
     EQUIPMENT,
@@ -79,8 +79,8 @@ class DuplicateCheck(Check):
 
     def with_groups(self, model: Model, how: str) -> DataFrame:
         """The table's rows joined to their `groups`."""
-        rows = model[self.table]
-        return salted_join(rows, self.groups(model), self.columns, how, match_nulls=True)
+        rows, groups = model[self.table], self.groups(model).hint("shuffle_hash")
+        return SizedJoin(rows, self.columns, match_nulls=True)(rows, groups, how)
 
     def violations(self, model: Model) -> DataFrame:
         return self.with_groups(model, "left_semi")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.text import folded_name
+from sitewarden.operators.combining import duplicate_groups
 from sitewarden.operators.components import connected_components
 from sitewarden.operators.frames import one_row_each
-from sitewarden.operators.groups import duplicate_groups
 from sitewarden.operators.salting import salted_join
 from sitewarden.schema import INSPECTIONS, VISIT_COLUMNS
 from sitewarden.sources.parquet import write_result, write_table

@@ -174,3 +174,9 @@ def test_site_timelines_are_summed_in_tasks_sized_by_rows(spark, skewed, tasks):
 def test_primary_keys_are_audited_in_tasks_sized_by_rows(spark, larger_sample, tasks):
     [width] = fixed_shuffles(final_plan(JOBS["audit_primary_keys"](spark, larger_sample)), "key")
     assert width >= tasks
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("dq_violations", 3), ("dq_suite", 1)])
+def test_duplicates_are_found_in_tasks_sized_by_rows(spark, skewed, tasks, name, shuffles):
+    widths = fixed_shuffles(final_plan(JOBS[name](spark, skewed)), "inspection_date")
+    assert len(widths) == shuffles and min(widths) >= tasks
